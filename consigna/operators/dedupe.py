@@ -17,13 +17,14 @@ def distinct_lines(settlement: DataFrame, columns: Sequence[str] | None = None,
                    key: str = "rrd_id") -> DataFrame:
     """One row per settlement line id.
 
-    Copies of a line are whole-row repeats, so any copy will do. Project first: only the columns a
-    report needs travel through the shuffle on ``key``.
+    Copies of a line are whole-row repeats, so a hash ``distinct`` over the projected columns keeps
+    exactly one row per id; it combines map-side and needs no sort. Project first: only the columns a
+    report needs travel through the shuffle.
     """
-    if columns is not None:
-        wanted = [key] + [c for c in columns if c != key]
-        settlement = settlement.select(*wanted)
-    return settlement.dropDuplicates([key])
+    if columns is None:
+        return settlement.dropDuplicates([key])
+    wanted = [key] + [c for c in columns if c != key]
+    return settlement.select(*wanted).distinct()
 
 
 def latest_version(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -107,9 +107,13 @@ def period_ranges(start, end, grain: str = "month",
 
 
 def period_frame(spark: SparkSession, periods: list[Period]) -> DataFrame:
-    """One row per period: ``period_start``, ``period_end``, ``label``."""
-    return spark.createDataFrame([(p.start, p.end, p.label) for p in periods],
-                                 "period_start date, period_end date, label string")
+    """One row per period: ``period_start``, ``period_end``, ``label``.
+
+    Built from literals inside the JVM, so the optimizer knows its size and broadcasts it.
+    """
+    rows = [F.struct(F.lit(p.start).alias("period_start"), F.lit(p.end).alias("period_end"),
+                     F.lit(p.label).alias("label")) for p in periods]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def day_calendar(spark: SparkSession, periods: list[Period]) -> DataFrame:

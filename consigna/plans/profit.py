@@ -25,7 +25,7 @@ from consigna.functions.columns import ratio, safe_ratio
 from consigna.functions.constants import (COMMISSION, DEFAULT_COMPANY, DEFAULT_STORAGE_RATE,
                                           DEFAULT_WAREHOUSE, ESTIMATE_HORIZON_DAYS, ESTIMATE_RATE,
                                           LOGISTICS, OFFICE_COLUMNS, SALE, STATEMENT, WEEK_DAYS)
-from consigna.operators.costs import item_period_costs, range_average_cost
+from consigna.operators.costs import item_period_costs, period_average_cost, range_average_cost
 from consigna.operators.dedupe import distinct_lines
 from consigna.operators.items import barcode_items, resolve_items
 from consigna.operators.periods import (Period, as_date, assign_period, in_range, period_frame,
@@ -104,6 +104,21 @@ def units_by_office(summary: DataFrame, frame: DataFrame, offices=OFFICE_COLUMNS
                       *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
+def _costed_summary(summary: DataFrame, barcodes: DataFrame, ledger: DataFrame, periods: list[Period],
+                    warehouse: str, company: str) -> DataFrame:
+    """The per-(period, barcode) summary with ``unit_cost``: the period's average cost of the item
+    behind the barcode, 0 without an item or without qualifying ledger rows."""
+    items = barcode_items(barcodes)
+    costs = period_average_cost(ledger, periods, warehouse, company)
+    out = summary.join(items, "barcode", "left").join(costs, ["item_code", "period_start"], "left")
+    return out.withColumn("unit_cost", F.coalesce(F.col("avg_cost"), F.lit(0.0)))
+
+
+def _purchases():
+    return [F.sum(F.col("sale_lines") * F.col("unit_cost")).alias("amount_purchases"),
+            F.sum(F.col("total_qty") * F.col("unit_cost")).alias("corrected_purchases")]
+
+
 def period_cost_of_goods(summary: DataFrame, frame: DataFrame, barcodes: DataFrame,
                          ledger: DataFrame, periods: list[Period],
                          warehouse: str = DEFAULT_WAREHOUSE,
@@ -111,14 +126,8 @@ def period_cost_of_goods(summary: DataFrame, frame: DataFrame, barcodes: DataFra
     """Per period: ``amount_purchases`` (the period's average unit cost of the line's item, once per
     SALE line, as the report does) and ``corrected_purchases`` (times the line's quantity). Lines
     whose barcode maps to no item add 0."""
-    items = barcode_items(barcodes)
-    costs = item_period_costs(ledger, periods, warehouse, company)
-    sold = summary.filter(F.col("sale_lines") > 0).select("period_start", "barcode", "sale_lines", "total_qty")
-    costed = (sold.join(items, "barcode", "inner")
-              .join(costs, ["item_code", "period_start"], "inner"))
-    per = costed.groupBy("period_start").agg(
-        F.sum(F.col("sale_lines") * F.col("avg_cost")).alias("amount_purchases"),
-        F.sum(F.col("total_qty") * F.col("avg_cost")).alias("corrected_purchases"))
+    costed = _costed_summary(summary.filter(F.col("sale_lines") > 0), barcodes, ledger, periods, warehouse, company)
+    per = costed.groupBy("period_start").agg(*_purchases())
     out = frame.select("period_start").join(per, "period_start", "left")
     return out.select("period_start",
                       F.coalesce("amount_purchases", F.lit(0.0)).alias("amount_purchases"),
@@ -178,10 +187,20 @@ def period_pnl(settlement: DataFrame, barcodes: DataFrame, ledger: DataFrame, st
     spark = settlement.sparkSession
     frame = period_frame(spark, periods)
     summary = period_line_summary(settlement, periods, brand, subject, whole_last_day=corrected)
-    sales = period_sales_totals(summary, frame)
-    cogs = period_cost_of_goods(summary, frame, barcodes, ledger, periods, warehouse, company)
+    costed = _costed_summary(summary, barcodes, ledger, periods, warehouse, company)
+    office_names = [name for _, name in OFFICE_COLUMNS] if include_offices else []
+    per = costed.groupBy("period_start").agg(
+        *[F.sum(c).alias(c) for c in ("sales_amount", "amount_commission_wb", "supplier_remuneration",
+                                      "total_qty", "amount_logistics")],
+        *_purchases(), *[F.sum(n).alias(n) for n in office_names])
     purchases = "corrected_purchases" if corrected else "amount_purchases"
-    cogs = cogs.select("period_start", F.col(purchases).alias("amount_purchases"))
+    measures = frame.select("period_start").join(per, "period_start", "left").select(
+        "period_start",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+          for c in ("sales_amount", "amount_commission_wb", "supplier_remuneration", "amount_logistics")],
+        F.coalesce(F.col("total_qty").cast("bigint"), F.lit(0).cast("bigint")).alias("total_qty"),
+        F.coalesce(F.col(purchases), F.lit(0.0)).alias("amount_purchases"),
+        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in office_names])
     if storage == "snapshot":
         st = snapshot_storage_by_period(stocks, tariffs, periods, brand, subject)
         st = st.select("period_start", F.col("corrected_storage" if corrected else "cost_storage").alias("cost_storage"))
@@ -191,7 +210,7 @@ def period_pnl(settlement: DataFrame, barcodes: DataFrame, ledger: DataFrame, st
         st = statement_storage_by_period(headers, periods, statement_company, statement_customer)
     else:
         raise ValueError("storage must be 'snapshot' or 'statements'")
-    pnl = frame.join(sales, "period_start").join(cogs, "period_start").join(st, "period_start")
+    pnl = frame.join(measures, "period_start").join(st, "period_start")
     r = safe_ratio if corrected else ratio
     s = F.col("sales_amount")
     calc = s - F.col("amount_commission_wb") - F.col("amount_logistics") - F.col("cost_storage")
@@ -209,10 +228,7 @@ def period_pnl(settlement: DataFrame, barcodes: DataFrame, ledger: DataFrame, st
         "calculated_net_profit", r("calculated_net_profit", s).alias("calculated_net_profit_percent"),
         "total_qty",
     ]
-    if include_offices:
-        pnl = pnl.join(units_by_office(summary, frame), "period_start")
-        cols += [name for _, name in OFFICE_COLUMNS]
-    return pnl.select(*cols)
+    return pnl.select(*cols, *office_names)
 
 
 def with_total_row(report: DataFrame, measures: list[str], label_col: str = "label",
