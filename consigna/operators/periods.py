@@ -1,9 +1,9 @@
 """Reporting periods.
 
-A report covers ``[start, end]`` split into weeks, months, quarters or years. The start moves back
-to the Monday, the first of the month or the fiscal year start, so the first period can begin before
+A report covers ``[start, end]`` split into weeks, months, quarters, half years or years. The start
+moves back to the Monday, the first of the month or the fiscal year start, so the first period can begin before
 ``start``; the last period is cut at ``end``. Labels come from the period end (``Week 5 2021``,
-``Feb 2021``, ``Quarter 1 2021``, or the fiscal year's name); weeks use the ISO year, and a label
+``Feb 2021``, ``Quarter 1 2021``, ``Jan-Jun 2021``, or the fiscal year's name); weeks use the ISO year, and a label
 that repeats gets the period's start date added so every period keeps its own column.
 
 The period list is tiny (one entry per period) and is computed on the Spark driver. Facts are
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from consigna.functions.columns import midnight
 from consigna.functions.constants import MONTH_NAMES
 
-GRAINS = ("week", "month", "quarter", "year")
-_MONTHS_PER = {"month": 1, "quarter": 3, "year": 12}
+GRAINS = ("week", "month", "quarter", "half_year", "year")
+_MONTHS_PER = {"month": 1, "quarter": 3, "half_year": 6, "year": 12}
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,8 @@ def _label(grain: str, start: dt.date, end: dt.date, fiscal_start: tuple[int, in
         return f"{MONTH_NAMES[end.month - 1]} {end.year}"
     if grain == "quarter":
         return f"Quarter {(end.month - 1) // 3 + 1} {end.year}"
+    if grain == "half_year":
+        return f"{MONTH_NAMES[start.month - 1]}-{MONTH_NAMES[end.month - 1]} {end.year}"
     return fiscal_year_name(fiscal_year_start(end, *fiscal_start))
 
 

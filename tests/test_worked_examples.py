@@ -183,3 +183,14 @@ def test_overpacking_limit(spark):
     assert stray == [("PS2", "X")]
     packed = {r.item_code: (r.due, r.packed) for r in warehouse.packed_quantities(heads, lines).collect()}
     assert packed == {"I": (20, 23)}
+
+
+def test_fiscal_grains():
+    halves = period_ranges("2022-03-10", "2022-12-31", "half_year")
+    assert [(p.start, p.end, p.label) for p in halves] == [
+        (dt.date(2022, 3, 1), dt.date(2022, 8, 31), "Mar-Aug 2022"),
+        (dt.date(2022, 9, 1), dt.date(2022, 12, 31), "Sep-Dec 2022")]
+    years = period_ranges("2022-05-01", "2023-06-30", "year", fiscal_start=(4, 1))
+    assert [(p.start, p.end, p.label) for p in years] == [
+        (dt.date(2022, 4, 1), dt.date(2023, 3, 31), "2022-2023"),
+        (dt.date(2023, 4, 1), dt.date(2023, 6, 30), "2023-2024")]
