@@ -214,18 +214,17 @@ def period_pnl(settlement: DataFrame, barcodes: DataFrame, ledger: DataFrame, st
     r = safe_ratio if corrected else ratio
     s = F.col("sales_amount")
     calc = s - F.col("amount_commission_wb") - F.col("amount_logistics") - F.col("cost_storage")
-    pnl = pnl.withColumn("calculated_supplier_remuneration", calc)
-    pnl = pnl.withColumn("net_profit", F.col("supplier_remuneration") - F.col("amount_purchases"))
-    pnl = pnl.withColumn("calculated_net_profit", F.col("calculated_supplier_remuneration") - F.col("amount_purchases"))
+    net = F.col("supplier_remuneration") - F.col("amount_purchases")
+    calc_net = calc - F.col("amount_purchases")
     cols = [
         "period_start", "label", "sales_amount", "amount_commission_wb",
         r("amount_commission_wb", s).alias("commission_percent_wb"),
         "amount_logistics", r("amount_logistics", s).alias("logistics_percent_wb"),
         "cost_storage", r("cost_storage", s).alias("storage_percent_wb"),
-        "supplier_remuneration", "calculated_supplier_remuneration",
+        "supplier_remuneration", calc.alias("calculated_supplier_remuneration"),
         "amount_purchases", r("amount_purchases", s).alias("purchase_percent"),
-        "net_profit", r("net_profit", s).alias("net_profit_percent"),
-        "calculated_net_profit", r("calculated_net_profit", s).alias("calculated_net_profit_percent"),
+        net.alias("net_profit"), r(net, s).alias("net_profit_percent"),
+        calc_net.alias("calculated_net_profit"), r(calc_net, s).alias("calculated_net_profit_percent"),
         "total_qty",
     ]
     return pnl.select(*cols, *office_names)
