@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from consigna.functions.constants import DEFAULT_STORAGE_RATE
-from consigna.sources.feeds import load_stock
-from consigna.sources.schemas import STOCK_SNAPSHOTS
+from consigna.streaming.feeds import stream_feed
 
 
 def stream_stock_feed(spark: SparkSession, landing: str, store: str, checkpoint: str, tariffs: DataFrame,
@@ -20,14 +19,5 @@ def stream_stock_feed(spark: SparkSession, landing: str, store: str, checkpoint:
     extract arriving late changes nothing. Progress is checkpointed under ``checkpoint``; a
     restart continues from the files not yet processed.
     """
-    reader = spark.readStream.schema(STOCK_SNAPSHOTS).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    extracts = reader.load(f"{landing.rstrip('/')}/*")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        load_stock(batch, tariffs, store, default_rate)
-
-    writer = extracts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return stream_feed(spark, "stocks", landing, store, checkpoint, tariffs, default_rate,
+                       max_files_per_trigger, available_now, fmt)
