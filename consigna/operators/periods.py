@@ -108,6 +108,50 @@ def period_ranges(start, end, grain: str = "month",
     return periods
 
 
+FISCAL_GRAINS = {"month": 1, "quarter": 3, "half_year": 6, "year": 12}
+
+
+def fiscal_periods(year_start, year_end, grain: str = "quarter") -> list[Period]:
+    """Slices of one fiscal year of 1, 3, 6 or 12 months, as trend reports use them.
+
+    Slices start at the fiscal year's first day and step by whole months; the last one is cut at
+    ``year_end``. A slice is labelled by the abbreviated name of its first month (``Apr``), or of
+    its first and last months (``Apr-Jun``), which is unique within one fiscal year.
+    """
+    start, end = as_date(year_start), as_date(year_end)
+    if grain not in FISCAL_GRAINS:
+        raise ValueError(f"grain must be one of {tuple(FISCAL_GRAINS)}")
+    if end < start:
+        raise ValueError("the fiscal year cannot end before it starts")
+    periods, cursor = [], start
+    while cursor <= end:
+        stop = min(add_months(cursor, FISCAL_GRAINS[grain]) - dt.timedelta(days=1), end)
+        first, last = MONTH_NAMES[cursor.month - 1], MONTH_NAMES[stop.month - 1]
+        periods.append(Period(cursor, stop, first if grain == "month" else f"{first}-{last}"))
+        cursor = stop + dt.timedelta(days=1)
+    return periods
+
+
+def period_month_names(period: Period) -> list[str]:
+    """Full English names of the calendar months a period touches, in order (``April``, ...)."""
+    names, cursor = [], period.start.replace(day=1)
+    while cursor <= period.end:
+        names.append(cursor.strftime("%B"))
+        cursor = add_months(cursor, 1)
+    return names
+
+
+def assign_fiscal_periods(facts: DataFrame, date_col: str, year_start, year_end,
+                          grain: str = "quarter") -> DataFrame:
+    """Tag each fact dated inside the fiscal year with its slice: ``period_start``, ``period_end``,
+    ``label`` and ``months`` (the slice's full month names). Facts outside the year drop out."""
+    periods = fiscal_periods(year_start, year_end, grain)
+    months = F.create_map(*[x for p in periods
+                            for x in (F.lit(p.start), F.array(*[F.lit(m) for m in period_month_names(p)]))])
+    tagged = assign_period(facts, date_col, periods, whole_last_day=True)
+    return tagged.withColumn("months", months[F.col("period_start")])
+
+
 def period_frame(spark: SparkSession, periods: list[Period]) -> DataFrame:
     """One row per period: ``period_start``, ``period_end``, ``label``.
 

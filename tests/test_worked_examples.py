@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from consigna.operators.costs import latest_cost
-from consigna.operators.periods import period_ranges
+from consigna.operators.periods import assign_fiscal_periods, fiscal_periods, period_ranges
 from consigna.operators.stock import with_storage_cost
 from consigna.plans import billing, consignment, pricing, profit, replenish, warehouse
 from tests.builders import frame
@@ -194,3 +194,24 @@ def test_fiscal_grains():
     assert [(p.start, p.end, p.label) for p in years] == [
         (dt.date(2022, 4, 1), dt.date(2023, 3, 31), "2022-2023"),
         (dt.date(2023, 4, 1), dt.date(2023, 6, 30), "2023-2024")]
+
+
+def test_fiscal_year_slices(spark):
+    quarters = fiscal_periods("2022-04-01", "2023-03-31", "quarter")
+    assert [(p.start, p.end, p.label) for p in quarters] == [
+        (dt.date(2022, 4, 1), dt.date(2022, 6, 30), "Apr-Jun"),
+        (dt.date(2022, 7, 1), dt.date(2022, 9, 30), "Jul-Sep"),
+        (dt.date(2022, 10, 1), dt.date(2022, 12, 31), "Oct-Dec"),
+        (dt.date(2023, 1, 1), dt.date(2023, 3, 31), "Jan-Mar")]
+    assert [p.label for p in fiscal_periods("2022-01-01", "2022-12-31", "month")][:2] == ["Jan", "Feb"]
+    short = fiscal_periods("2022-04-01", "2022-11-15", "half_year")
+    assert [(p.start, p.end, p.label) for p in short] == [
+        (dt.date(2022, 4, 1), dt.date(2022, 9, 30), "Apr-Sep"),
+        (dt.date(2022, 10, 1), dt.date(2022, 11, 15), "Oct-Nov")]
+    facts = spark.createDataFrame([(dt.date(2022, 4, 1),), (dt.date(2022, 6, 30),), (dt.date(2023, 3, 31),),
+                                   (dt.date(2023, 4, 1),), (None,)], "d date")
+    got = sorted((r.d, r.label, list(r.months))
+                 for r in assign_fiscal_periods(facts, "d", "2022-04-01", "2023-03-31").collect())
+    assert got == [(dt.date(2022, 4, 1), "Apr-Jun", ["April", "May", "June"]),
+                   (dt.date(2022, 6, 30), "Apr-Jun", ["April", "May", "June"]),
+                   (dt.date(2023, 3, 31), "Jan-Mar", ["January", "February", "March"])]
