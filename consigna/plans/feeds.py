@@ -1,14 +1,17 @@
-"""Analytics over the marketplace feeds: sales reconciliation, weekly article sales, order
-cancellations and the current stock position."""
+"""Analytics over the marketplace feeds: sales reconciliation, weekly article sales, return rates,
+order cancellations, the current stock position and how many days of stock are left."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consigna.functions.columns import article_of, normalize_brand, week_start
+from consigna.functions.columns import article_of, is_blank, normalize_brand, week_start
 from consigna.functions.constants import RETURN, SALE
 from consigna.operators.dedupe import distinct_lines, latest_version
+from consigna.operators.periods import as_date, in_range
 from consigna.operators.stock import latest_stock_position
 from consigna.sources.tables import Tables
 
@@ -61,6 +64,56 @@ def weekly_article_sales(settlement: DataFrame, sale: str = SALE, ret: str = RET
     return agg.filter(F.col("_n") > 0).drop("_n")
 
 
+def return_rate_by_article(settlement: DataFrame, sale: str = SALE, ret: str = RETURN) -> DataFrame:
+    """Per article and month of sale: SALE units, RETURN units and their share.
+
+    The article is the text of ``sa_name`` before the first '/' (``unknown`` without a name). Each
+    settlement line counts once. ``return_rate`` is NULL for a month with returns but no sold
+    units. One aggregation per (article, month), combined map-side, so a best-selling article
+    never lands whole in one task.
+    """
+    lines = distinct_lines(settlement.filter(F.col("supplier_oper_name").isin(sale, ret)),
+                           ["supplier_oper_name", "sa_name", "sale_dt", "quantity"])
+    keyed = lines.select(F.coalesce(article_of("sa_name"), F.lit("unknown")).alias("article"),
+                         F.trunc(F.to_date("sale_dt"), "month").alias("month"),
+                         "supplier_oper_name", "quantity")
+    is_sale = F.col("supplier_oper_name") == sale
+    agg = keyed.groupBy("article", "month").agg(
+        F.coalesce(F.sum(F.when(is_sale, F.col("quantity"))), F.lit(0)).cast("bigint").alias("sold_units"),
+        F.coalesce(F.sum(F.when(~is_sale, F.col("quantity"))), F.lit(0)).cast("bigint").alias("returned_units"))
+    rate = F.when(F.col("sold_units") != 0, F.col("returned_units") / F.col("sold_units"))
+    return agg.select("article", "month", "sold_units", "returned_units", rate.alias("return_rate"))
+
+
+def stock_cover_days(stocks: DataFrame, settlement: DataFrame, as_of, window_days: int = 28,
+                     sale: str = SALE) -> DataFrame:
+    """Days of stock left per barcode at ``as_of``.
+
+    ``stock_units`` is the current position (newest snapshot of each barcode and warehouse on or
+    before ``as_of``, summed over warehouses); ``sold_units`` the SALE units of the ``window_days``
+    whole days ending on ``as_of``; ``daily_units`` their daily mean; ``cover_days`` stock over
+    daily units, NULL when nothing sold. Blank barcodes are not products and are left out. Each side
+    is reduced to one row per barcode before a full outer join, so a barcode with stock and no
+    sales (or sales and no stock) is kept.
+    """
+    if window_days < 1:
+        raise ValueError("the sales window needs at least one day")
+    day = as_date(as_of)
+    first = day - dt.timedelta(days=window_days - 1)
+    current = latest_stock_position(stocks.filter((F.col("last_change_date") <= F.lit(day)) & ~is_blank("barcode")))
+    held = current.groupBy("barcode").agg(F.sum("quantity").alias("stock_units"))
+    lines = settlement.filter((F.col("supplier_oper_name") == sale) & in_range("sale_dt", first, day, True)
+                              & ~is_blank("barcode"))
+    sold = distinct_lines(lines, ["barcode", "quantity"]).groupBy("barcode").agg(F.sum("quantity").alias("sold_units"))
+    out = held.join(sold, "barcode", "full")
+    stock_units = F.coalesce("stock_units", F.lit(0)).cast("bigint")
+    sold_units = F.coalesce("sold_units", F.lit(0)).cast("bigint")
+    out = out.select("barcode", stock_units.alias("stock_units"), sold_units.alias("sold_units"),
+                     (sold_units / F.lit(float(window_days))).alias("daily_units"))
+    cover = F.when(F.col("daily_units") > 0, F.col("stock_units") / F.col("daily_units"))
+    return out.withColumn("cover_days", cover)
+
+
 def order_cancellation_rate(orders: DataFrame) -> DataFrame:
     """Per subject and month of order: order lines, cancelled lines and their share."""
     latest = latest_orders(orders)
@@ -85,3 +138,12 @@ def run_order_cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def run_latest_stock_position(spark: SparkSession, root: str) -> DataFrame:
     return latest_stock_position(Tables(spark, root).stock_snapshots)
+
+
+def run_return_rate_by_article(spark: SparkSession, root: str) -> DataFrame:
+    return return_rate_by_article(Tables(spark, root).settlement_lines)
+
+
+def run_stock_cover_days(spark: SparkSession, root: str, as_of="2023-12-31", window_days: int = 28) -> DataFrame:
+    t = Tables(spark, root)
+    return stock_cover_days(t.stock_snapshots, t.settlement_lines, as_of, window_days)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from consigna.functions.columns import ratio, safe_ratio
+from consigna.functions.columns import normalize_brand, ratio, safe_ratio
 from consigna.functions.constants import (COMMISSION, DEFAULT_COMPANY, DEFAULT_STORAGE_RATE,
                                           DEFAULT_WAREHOUSE, ESTIMATE_HORIZON_DAYS, ESTIMATE_RATE,
                                           LOGISTICS, OFFICE_COLUMNS, SALE, STATEMENT, WEEK_DAYS)
@@ -323,6 +323,46 @@ def sale_profit(settlement: DataFrame, barcodes: DataFrame, items: DataFrame, le
                       (F.col("for_pay").cast("double") - purchases).alias("net_profit"))
 
 
+def brand_margin_trend(settlement: DataFrame, barcodes: DataFrame, ledger: DataFrame, periods: list[Period],
+                       warehouse: str = DEFAULT_WAREHOUSE, company: str = DEFAULT_COMPANY) -> DataFrame:
+    """Net profit per period and normalised brand.
+
+    ``revenue`` and ``payout`` are the SALE lines' discounted retail value and ``for_pay``;
+    ``logistics`` the LOGISTICS lines' delivery cost; ``cost_of_goods`` the SALE units times the
+    period's average unit cost of the barcode's item (0 without an item or a qualifying ledger row);
+    ``net_profit = payout - logistics - cost_of_goods`` and ``margin`` its share of revenue (NULL
+    without revenue). Sale times count over whole days, the last day of a period included.
+
+    Lines are first reduced to one row per (period, brand, barcode) map-side, so a best-selling
+    barcode is summed before any shuffle, and only that summary meets the item costs.
+    """
+    lines = settlement.filter(F.col("supplier_oper_name").isin(SALE, LOGISTICS)
+                              & window_filter("sale_dt", periods, whole_last_day=True))
+    lines = distinct_lines(lines, ["sale_dt", "supplier_oper_name", "brand_name", "barcode", "quantity",
+                                   "retail_price_withdisc_rub", "for_pay", "delivery_rub"])
+    lines = assign_period(lines.withColumn("brand", normalize_brand("brand_name")), "sale_dt", periods,
+                          whole_last_day=True)
+    is_sale = F.col("supplier_oper_name") == SALE
+    summary = lines.groupBy("period_start", "brand", "barcode").agg(
+        F.sum(F.when(is_sale, F.col("retail_price_withdisc_rub"))).alias("revenue"),
+        F.sum(F.when(is_sale, F.col("for_pay"))).alias("payout"),
+        F.sum(F.when(is_sale, F.col("quantity"))).alias("units"),
+        F.sum(F.when(~is_sale, F.col("delivery_rub"))).alias("logistics"))
+    costs = period_average_cost(ledger, periods, warehouse, company)
+    costed = summary.join(barcode_items(barcodes), "barcode", "left") \
+                    .join(costs, ["item_code", "period_start"], "left")
+    per = costed.groupBy("period_start", "brand").agg(
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("payout").cast("double"), F.lit(0.0)).alias("payout"),
+        F.coalesce(F.sum("logistics").cast("double"), F.lit(0.0)).alias("logistics"),
+        F.coalesce(F.sum(F.col("units") * F.coalesce(F.col("avg_cost"), F.lit(0.0))), F.lit(0.0))
+         .alias("cost_of_goods"))
+    net = F.col("payout") - F.col("logistics") - F.col("cost_of_goods")
+    return per.select(F.col("period_start").alias("month"), "brand", "revenue", "payout", "logistics",
+                      "cost_of_goods", net.alias("net_profit"),
+                      F.when(F.col("revenue") != 0, net / F.col("revenue")).alias("margin"))
+
+
 # Jobs over the stored tables, with the standard report setup.
 
 def _periods(start, end, grain):
@@ -411,3 +451,8 @@ def run_resolve_barcode_items(spark: SparkSession, root: str) -> DataFrame:
     lines = distinct_lines(t.settlement_lines, ["barcode"])
     return resolve_items(lines, t.item_barcodes, t.catalog_items).select(
         "rrd_id", "barcode", "item_code", "item_name")
+
+
+def run_brand_margin_trend(spark: SparkSession, root: str, start="2022-01-01", end="2022-12-31") -> DataFrame:
+    t = Tables(spark, root)
+    return brand_margin_trend(t.settlement_lines, t.item_barcodes, t.valuation_ledger, _periods(start, end, "month"))

@@ -9,6 +9,8 @@ CASES = [
     ("weekly_article_sales", feeds.run_weekly_article_sales, ["brand", "article", "week"]),
     ("order_cancellation_rate", feeds.run_order_cancellation_rate, ["subject", "month"]),
     ("latest_stock_position", feeds.run_latest_stock_position, ["barcode", "warehouse_name"]),
+    ("return_rate_by_article", feeds.run_return_rate_by_article, ["article", "month"]),
+    ("stock_cover_days", feeds.run_stock_cover_days, "barcode"),
 ]
 
 

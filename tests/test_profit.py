@@ -14,6 +14,7 @@ CASES = [
     ("storage_estimate", profit.run_storage_estimate, ["stock"]),
     ("period_pnl", profit.run_period_pnl, "period_start"),
     ("resolve_barcode_items", profit.run_resolve_barcode_items, "rrd_id"),
+    ("brand_margin_trend", profit.run_brand_margin_trend, ["month", "brand"]),
 ]
 
 
