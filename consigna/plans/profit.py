@@ -18,7 +18,7 @@ Known distortions of the report, kept by default and switched off by ``corrected
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consigna.functions.columns import normalize_brand, ratio, safe_ratio
@@ -262,6 +262,17 @@ def _scrub(label: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in label.lower())
 
 
+def _estimated_storage(stock, units) -> Column:
+    """The rough storage formula: ``(stock - units / 7 * 60) * 0.5 * 7``."""
+    return ((stock - units / WEEK_DAYS * ESTIMATE_HORIZON_DAYS) * ESTIMATE_RATE * WEEK_DAYS).cast("double")
+
+
+def _opening_stock(stocks: DataFrame, day) -> DataFrame:
+    """One row: ``stock``, the snapshot units on ``day`` (newest extract, each row once)."""
+    rows = newest_extracts(stocks.filter(F.col("last_change_date") == F.lit(as_date(day))))
+    return rows.agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("stock"))
+
+
 def storage_estimate(stocks: DataFrame, settlement: DataFrame, start, end,
                      brand: str | None = None, subject: str | None = None,
                      whole_last_day: bool = False) -> DataFrame:
@@ -269,18 +280,12 @@ def storage_estimate(stocks: DataFrame, settlement: DataFrame, start, end,
     length; it can be negative. ``stock`` is the snapshot units on ``start`` (newest extract, each
     row once), ``units`` the SALE units in the range. One row: ``stock``, ``units``, ``storage``."""
     s = _filters(stocks, "brand", "subject", brand, subject)
-    s = newest_extracts(s.filter(F.col("last_change_date") == F.lit(as_date(start))))
     lines = _filters(settlement, "brand_name", "subject_name", brand, subject)
     lines = lines.filter((F.col("supplier_oper_name") == SALE)
                          & in_range("sale_dt", start, end, whole_last_day))
-    lines = distinct_lines(lines, ["quantity"])
-    both = s.select(F.col("quantity").alias("s"), F.lit(None).cast("bigint").alias("u")).unionByName(
-        lines.select(F.lit(None).cast("bigint").alias("s"), F.col("quantity").alias("u")))
-    tot = both.agg(F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("stock"),
-                   F.coalesce(F.sum("u"), F.lit(0)).cast("bigint").alias("units"))
-    storage = ((F.col("stock") - F.col("units") / WEEK_DAYS * ESTIMATE_HORIZON_DAYS)
-               * ESTIMATE_RATE * WEEK_DAYS)
-    return tot.select("stock", "units", storage.cast("double").alias("storage"))
+    units = distinct_lines(lines, ["quantity"]).agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint"))
+    tot = _opening_stock(s, start).select("stock", units.scalar().alias("units"))
+    return tot.select("stock", "units", _estimated_storage(F.col("stock"), F.col("units")).alias("storage"))
 
 
 def sale_profit(settlement: DataFrame, barcodes: DataFrame, items: DataFrame, ledger: DataFrame,
@@ -295,32 +300,36 @@ def sale_profit(settlement: DataFrame, barcodes: DataFrame, items: DataFrame, le
     ``corrected=True`` adds them and multiplies the cost by quantity. Storage is the rough estimate
     unless ``storage_total`` (a one-row frame with ``cost_storage``) is given. No SALE lines, no rows.
 
-    The three range totals are scalar subqueries: each runs once and reaches every line as a value.
+    The range totals (SALE line count, logistics, SALE units) come from one aggregation over the
+    same de-duplicated lines, and the per-line overhead from that one row is a single scalar
+    subquery referenced once: it runs once and reaches every line as a value, so the range is read
+    twice (lines and totals) and no line is paired with another.
     """
     window = in_range("sale_dt", start, end, corrected)
     lines = settlement.filter(F.col("supplier_oper_name").isin(SALE, LOGISTICS) & window)
     lines = distinct_lines(lines, ["supplier_oper_name", "barcode", "quantity", "for_pay", "sale_dt",
                                    "delivery_rub"])
-    sales = lines.filter(F.col("supplier_oper_name") == SALE)
-    n = sales.agg(F.count(F.lit(1))).scalar()
-    logistics = lines.agg(F.coalesce(F.sum(F.when(F.col("supplier_oper_name") == LOGISTICS,
-                                                  F.col("delivery_rub"))), F.lit(0)).cast("double")).scalar()
+    is_sale = F.col("supplier_oper_name") == SALE
+    totals = lines.agg(
+        F.count(F.when(is_sale, F.lit(1))).alias("n"),
+        F.coalesce(F.sum(F.when(~is_sale, F.col("delivery_rub"))), F.lit(0)).cast("double").alias("logistics"),
+        F.coalesce(F.sum(F.when(is_sale, F.col("quantity"))), F.lit(0)).cast("bigint").alias("units"))
     if storage_total is None:
-        storage = storage_estimate(stocks, settlement, start, end, whole_last_day=corrected) \
-            .select("storage").scalar()
+        storage = _estimated_storage(_opening_stock(stocks, start).select("stock").scalar(), F.col("units"))
     else:
         storage = storage_total.select(F.col("cost_storage").cast("double")).scalar()
+    n = F.col("n")
+    overhead = totals.select(F.try_divide(F.col("logistics"), n) + F.try_divide(storage, n)).scalar()
     costs = range_average_cost(ledger, start, end, warehouse, company)
-    out = resolve_items(sales, barcodes, items).join(costs, "item_code", "left")
+    out = resolve_items(lines.filter(is_sale), barcodes, items).join(costs, "item_code", "left")
     cost = F.coalesce(F.col("avg_cost"), F.lit(0.0))
     if corrected:
         cost = cost * F.col("quantity")
-    overhead = F.try_divide(logistics, n) + F.try_divide(storage, n)
-    purchases = cost + overhead if corrected else cost - overhead
+    purchases = cost + F.col("_overhead") if corrected else cost - F.col("_overhead")
+    out = out.withColumn("_overhead", overhead).withColumn("amount_purchases", purchases)
     return out.select("rrd_id", "barcode", "item_code", "item_name", "quantity",
-                      F.col("for_pay").cast("double").alias("for_pay"), "sale_dt",
-                      purchases.alias("amount_purchases"),
-                      (F.col("for_pay").cast("double") - purchases).alias("net_profit"))
+                      F.col("for_pay").cast("double").alias("for_pay"), "sale_dt", "amount_purchases",
+                      (F.col("for_pay").cast("double") - F.col("amount_purchases")).alias("net_profit"))
 
 
 def brand_margin_trend(settlement: DataFrame, barcodes: DataFrame, ledger: DataFrame, periods: list[Period],

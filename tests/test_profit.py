@@ -15,6 +15,7 @@ CASES = [
     ("period_pnl", profit.run_period_pnl, "period_start"),
     ("resolve_barcode_items", profit.run_resolve_barcode_items, "rrd_id"),
     ("brand_margin_trend", profit.run_brand_margin_trend, ["month", "brand"]),
+    ("sale_profit", profit.run_sale_profit, "rrd_id"),
 ]
 
 
