@@ -136,12 +136,21 @@ def period_cost_of_goods(summary: DataFrame, frame: DataFrame, barcodes: DataFra
 
 def snapshot_storage_by_period(stocks: DataFrame, tariffs: DataFrame, periods: list[Period],
                                brand: str | None = None, subject: str | None = None,
-                               default_rate: float = DEFAULT_STORAGE_RATE) -> DataFrame:
+                               default_rate: float = DEFAULT_STORAGE_RATE,
+                               first_days_only: bool = False) -> DataFrame:
     """Per period: ``cost_storage`` of the snapshot taken on the period's first day, and
-    ``corrected_storage`` summed over every snapshot day of the period. 0 when none."""
+    ``corrected_storage`` summed over every snapshot day of the period. 0 when none.
+
+    With ``first_days_only`` only the periods' first days are read (the day list reaches the
+    Parquet scan), and ``corrected_storage`` is left out: a caller that needs the first-day figure
+    alone then reads one snapshot day per period instead of every day of the range.
+    """
     first, last = periods[0].start, periods[-1].end
     rows = _filters(stocks, "brand", "subject", brand, subject)
-    rows = rows.filter(F.col("last_change_date").between(F.lit(first), F.lit(last)))
+    if first_days_only:
+        rows = rows.filter(F.col("last_change_date").isin(*[p.start for p in periods]))
+    else:
+        rows = rows.filter(F.col("last_change_date").between(F.lit(first), F.lit(last)))
     rows = with_storage_cost(newest_extracts(rows), tariffs, default_rate)
     rows = assign_period(rows.select("last_change_date", "cost_storage"), "last_change_date", periods)
     per = rows.groupBy("period_start").agg(
@@ -149,9 +158,8 @@ def snapshot_storage_by_period(stocks: DataFrame, tariffs: DataFrame, periods: l
         F.sum("cost_storage").alias("corrected_storage"))
     frame = period_frame(stocks.sparkSession, periods)
     out = frame.select("period_start").join(per, "period_start", "left")
-    return out.select("period_start",
-                      F.coalesce("cost_storage", F.lit(0.0)).alias("cost_storage"),
-                      F.coalesce("corrected_storage", F.lit(0.0)).alias("corrected_storage"))
+    cols = ["cost_storage"] if first_days_only else ["cost_storage", "corrected_storage"]
+    return out.select("period_start", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in cols])
 
 
 def statement_storage_by_period(headers: DataFrame, periods: list[Period], company: str | None = None,
@@ -202,7 +210,7 @@ def period_pnl(settlement: DataFrame, barcodes: DataFrame, ledger: DataFrame, st
         F.coalesce(F.col(purchases), F.lit(0.0)).alias("amount_purchases"),
         *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in office_names])
     if storage == "snapshot":
-        st = snapshot_storage_by_period(stocks, tariffs, periods, brand, subject)
+        st = snapshot_storage_by_period(stocks, tariffs, periods, brand, subject, first_days_only=not corrected)
         st = st.select("period_start", F.col("corrected_storage" if corrected else "cost_storage").alias("cost_storage"))
     elif storage == "statements":
         if headers is None:

@@ -37,3 +37,12 @@ def test_settlement_filters_reach_the_scan(spark, root, capsys):
     schema = [line for line in scan.splitlines() if line.startswith("ReadSchema")][0]
     assert "supplier_oper_name" in pushed and "sale_dt" in pushed
     assert "nm_id" not in schema and "sa_name" not in schema
+
+
+def test_first_day_storage_reads_only_period_starts(spark, root, capsys):
+    plan = _plan(profit.run_period_pnl(spark, root), capsys)
+    blocks = [b for b in plan.split("\n\n") if "Scan parquet" in b and "stock_snapshots" in b]
+    assert blocks
+    for scan in blocks:
+        pushed = [line for line in scan.splitlines() if line.startswith("PushedFilters")][0]
+        assert "In(last_change_date" in pushed
