@@ -27,14 +27,23 @@ def distinct_lines(settlement: DataFrame, columns: Sequence[str] | None = None,
     return settlement.select(*wanted).distinct()
 
 
-def latest_version(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_version(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """Keep, per ``key``, the row that is greatest by the ``order`` columns.
 
-    Remaining ties go to the greatest whole row, so the result does not depend on the input order.
+    Remaining ties go to the greatest kept row, so the result does not depend on the input order.
     One struct ``max`` per key: a partial aggregate, not a sort of every key's history.
+
+    ``columns`` names what the caller reads from the kept row; the key and order columns are always
+    kept. Only those columns travel through the shuffle, and column pruning reaches the scan. Without
+    it every column is kept.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cols = df.columns
+    if columns is None:
+        cols = df.columns
+    else:
+        wanted = set(keys) | set(order) | set(columns)
+        cols = [c for c in df.columns if c in wanted]
     ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                       F.struct(*cols).alias("_row"))
     best = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.max(ranked).alias("_best"))

@@ -16,21 +16,23 @@ from consigna.operators.stock import latest_stock_position
 from consigna.sources.tables import Tables
 
 
-def latest_sales(sales: DataFrame) -> DataFrame:
-    """The newest version of every sale: greatest change time, a reversal winning a tie."""
-    return latest_version(sales, "sale_id", ["last_change_date_and_time", "is_storno"])
+def latest_sales(sales: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The newest version of every sale: greatest change time, a reversal winning a tie. With
+    ``columns``, only those (and the key and order columns) are kept."""
+    return latest_version(sales, "sale_id", ["last_change_date_and_time", "is_storno"], columns)
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """The newest state of every order line: greatest change time, a cancellation winning a tie."""
-    return latest_version(orders, "odid", ["last_change_date_and_time", "is_cancel"])
+def latest_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The newest state of every order line: greatest change time, a cancellation winning a tie.
+    With ``columns``, only those (and the key and order columns) are kept."""
+    return latest_version(orders, "odid", ["last_change_date_and_time", "is_cancel"], columns)
 
 
 def sale_settlement_reconciliation(sales: DataFrame, settlement: DataFrame) -> DataFrame:
     """Units sold per barcode and month as the sales feed reports them (latest version, sales
     only, no reversals) against the settled SALE lines, and the difference. Both sides are
     aggregated to (barcode, month) before a full outer join."""
-    feed = (latest_sales(sales)
+    feed = (latest_sales(sales, ["barcode", "date", "quantity"])
             .filter(F.col("sale_id").startswith("S") & (F.col("is_storno") == 0) & F.col("barcode").isNotNull())
             .groupBy("barcode", F.trunc("date", "month").alias("month"))
             .agg(F.sum("quantity").alias("feed_units")))
@@ -116,7 +118,7 @@ def stock_cover_days(stocks: DataFrame, settlement: DataFrame, as_of, window_day
 
 def order_cancellation_rate(orders: DataFrame) -> DataFrame:
     """Per subject and month of order: order lines, cancelled lines and their share."""
-    latest = latest_orders(orders)
+    latest = latest_orders(orders, ["subject", "date"])
     agg = latest.groupBy("subject", F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("is_cancel"), 1)).alias("cancelled"))
     return agg.select("subject", "month", F.col("orders").cast("bigint"), F.col("cancelled").cast("bigint"),

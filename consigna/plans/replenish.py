@@ -42,7 +42,8 @@ def demand_base(items: DataFrame, barcodes: DataFrame, sales: DataFrame, stocks:
         sellable = sellable.filter(F.col("brand") == brand)
     sellable = sellable.select("item_code", "item_name", "stock_uom")
     links = barcodes.filter(F.col("barcode").isNotNull()).select(F.col("parent").alias("item_code"), "barcode").distinct()
-    sold = (latest_version(sales, "sale_id", ["last_change_date_and_time", "is_storno"])
+    sold = (latest_version(sales, "sale_id", ["last_change_date_and_time", "is_storno"],
+                           ["barcode", "date", "quantity"])
             .filter(in_range("date", first, as_of, whole_last_day))
             .groupBy("barcode").agg(F.sum("quantity").alias("_sold")))
     stock = (newest_extracts(stocks.filter(F.col("last_change_date") == F.lit(first)))
