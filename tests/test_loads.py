@@ -78,6 +78,10 @@ def test_replace_day_and_empty_batch(spark):
     assert sorted((r.sale_id, r.last_change_date) for r in out.collect()) == [("S2", d2), ("S3", d1)]
     out = replace_day(batch.limit(0), store, d1, SALE_FEED)
     assert [r.sale_id for r in out.collect()] == ["S2"]
+    d3 = dt.date(2021, 1, 6)
+    more = _sales(spark, [("S2", d2, Decimal("2.00")), ("S4", d2, Decimal("4.00")), ("S5", d3, Decimal("5.00"))])
+    out = replace_day(more, store, d1, SALE_FEED)
+    assert sorted((r.sale_id, r.last_change_date) for r in out.collect()) == [("S2", d2), ("S4", d2), ("S5", d3)]
 
 
 def test_restate_window_empties_absent_days(spark):
