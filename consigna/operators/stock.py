@@ -36,20 +36,26 @@ def with_storage_cost(stock: DataFrame, tariffs: DataFrame,
                  .drop("_subject", "_rate")
 
 
-def latest_stock_position(stocks: DataFrame) -> DataFrame:
-    """Current stock per barcode and warehouse from the newest snapshot of each pair.
-
-    Per pair, the greatest snapshot day and within it the greatest extract; whole repeated rows
-    count once. Output: ``barcode``, ``warehouse_name``, ``as_of``, ``quantity``, ``quantity_full``.
-    """
+def current_stock_rows(stocks: DataFrame) -> DataFrame:
+    """The stock rows of the newest snapshot of each barcode and warehouse: per pair the greatest
+    snapshot day and within it the greatest extract; whole repeated rows count once; rows without
+    a barcode are left out. The newest (day, extract) is one struct ``max`` per pair, joined back."""
     rows = stocks.filter(F.col("barcode").isNotNull()).distinct()
     newest = rows.groupBy("barcode", "warehouse_name").agg(
         F.max(F.struct("last_change_date", "extract_date")).alias("_n"))
     newest = newest.select("barcode", "warehouse_name",
                            F.col("_n.last_change_date").alias("last_change_date"),
                            F.col("_n.extract_date").alias("extract_date"))
-    cur = rows.join(newest, ["barcode", "warehouse_name", "last_change_date", "extract_date"], "inner")
-    return cur.groupBy("barcode", "warehouse_name").agg(
+    return rows.join(newest, ["barcode", "warehouse_name", "last_change_date", "extract_date"], "inner")
+
+
+def latest_stock_position(stocks: DataFrame) -> DataFrame:
+    """Current stock per barcode and warehouse from the newest snapshot of each pair.
+
+    Per pair, the greatest snapshot day and within it the greatest extract; whole repeated rows
+    count once. Output: ``barcode``, ``warehouse_name``, ``as_of``, ``quantity``, ``quantity_full``.
+    """
+    return current_stock_rows(stocks).groupBy("barcode", "warehouse_name").agg(
         F.first("last_change_date").alias("as_of"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("quantity_full").cast("bigint").alias("quantity_full"))

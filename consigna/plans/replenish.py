@@ -25,16 +25,21 @@ from consigna.functions.columns import is_blank
 from consigna.functions.constants import SALE
 from consigna.operators.dedupe import distinct_lines, latest_version
 from consigna.operators.periods import add_months, as_date, in_range
-from consigna.operators.stock import newest_extracts
+from consigna.operators.stock import current_stock_rows, newest_extracts
 from consigna.sources.tables import Tables
 
 
 def demand_base(items: DataFrame, barcodes: DataFrame, sales: DataFrame, stocks: DataFrame, as_of,
-                lookback: int, brand: str | None = None, whole_last_day: bool = False) -> DataFrame:
+                lookback: int, brand: str | None = None, whole_last_day: bool = False,
+                corrected: bool = False) -> DataFrame:
     """Per sellable item (not a template): ``item_code``, ``item_name``, ``stock_uom``, the smallest
     ``barcode``, ``sales_qty`` (units of the latest version of each sale on any of its barcodes in
     ``[as_of - lookback, as_of]``) and ``remainder_qty`` (stock on its barcodes on the window's first
-    day, newest extract, each row once)."""
+    day, newest extract, each row once).
+
+    The first day's stock is what was held before the window's sales, as the report reads it;
+    ``corrected=True`` takes the current stock at ``as_of`` instead (the newest snapshot on or before
+    ``as_of`` of each barcode and warehouse)."""
     as_of = as_date(as_of)
     first = as_of - dt.timedelta(days=lookback)
     sellable = items.filter(~F.col("has_variants"))
@@ -46,8 +51,11 @@ def demand_base(items: DataFrame, barcodes: DataFrame, sales: DataFrame, stocks:
                            ["barcode", "date", "quantity"])
             .filter(in_range("date", first, as_of, whole_last_day))
             .groupBy("barcode").agg(F.sum("quantity").alias("_sold")))
-    stock = (newest_extracts(stocks.filter(F.col("last_change_date") == F.lit(first)))
-             .groupBy("barcode").agg(F.sum("quantity").alias("_stock")))
+    if corrected:
+        held = current_stock_rows(stocks.filter(F.col("last_change_date") <= F.lit(as_of)))
+    else:
+        held = newest_extracts(stocks.filter(F.col("last_change_date") == F.lit(first)))
+    stock = held.groupBy("barcode").agg(F.sum("quantity").alias("_stock"))
     per_item = (links.join(sold, "barcode", "left").join(stock, "barcode", "left")
                 .groupBy("item_code").agg(F.min("barcode").alias("barcode"),
                                           F.sum("_sold").alias("_sold"), F.sum("_stock").alias("_stock")))

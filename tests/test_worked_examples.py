@@ -215,3 +215,34 @@ def test_fiscal_year_slices(spark):
     assert got == [(dt.date(2022, 4, 1), "Apr-Jun", ["April", "May", "June"]),
                    (dt.date(2022, 6, 30), "Apr-Jun", ["April", "May", "June"]),
                    (dt.date(2023, 3, 31), "Jan-Mar", ["January", "February", "March"])]
+
+
+def _stock_rows(spark):
+    def row(day, extract, barcode, warehouse, qty):
+        return {"last_change_date": day, "extract_date": extract, "last_change_date_and_time": f"{day} 08:00:00",
+                "barcode": barcode, "warehouse_name": warehouse, "supplier_article": "A1", "nm_id": 1,
+                "quantity": qty, "quantity_full": qty}
+    return frame(spark, "stock_snapshots", [
+        row("2022-01-03", "2022-01-03", "B1", "W1", 5),
+        row("2022-01-10", "2022-01-10", "B1", "W1", 3),
+        row("2022-01-10", "2022-01-11", "B1", "W1", 2),
+        row("2022-01-03", "2022-01-03", "B2", "W2", 4),
+        row("2022-01-03", "2022-01-03", "B2", "W2", 4),
+    ])
+
+
+def test_current_stock_instead_of_every_snapshot(spark):
+    stocks = _stock_rows(spark)
+    sales = frame(spark, "sale_feed", [])
+    listings = frame(spark, "price_listings", [{"nm_id": 1, "supplier_article": "A1/x"}])
+    kept = pricing.listing_sales_and_stock(listings, sales, stocks, "2022-01-01", "2022-01-31").first()
+    assert (kept.number_of_sales, kept.remains) == (0, 18)
+    current = pricing.listing_sales_and_stock(listings, sales, stocks, "2022-01-01", "2022-01-31", corrected=True)
+    assert current.first().remains == 6
+    items = frame(spark, "catalog_items", [{"item_code": "I1", "item_name": "I1", "stock_uom": "Nos",
+                                            "has_variants": False}])
+    barcodes = frame(spark, "item_barcodes", [{"barcode": "B1", "parent": "I1"}, {"barcode": "B2", "parent": "I1"}])
+    first_day = replenish.demand_base(items, barcodes, sales, stocks, "2022-01-12", 9).first()
+    assert (first_day.barcode, first_day.remainder_qty) == ("B1", 9)
+    now = replenish.demand_base(items, barcodes, sales, stocks, "2022-01-12", 9, corrected=True).first()
+    assert now.remainder_qty == 6
