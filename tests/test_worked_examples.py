@@ -246,3 +246,18 @@ def test_current_stock_instead_of_every_snapshot(spark):
     assert (first_day.barcode, first_day.remainder_qty) == ("B1", 9)
     now = replenish.demand_base(items, barcodes, sales, stocks, "2022-01-12", 9, corrected=True).first()
     assert now.remainder_qty == 6
+
+
+def test_missing_tariff_fails_or_flags(spark):
+    listings = frame(spark, "price_listings", [{"nm_id": 1, "subject": "Платья", "last_barcode": "B1"},
+                                               {"nm_id": 2, "subject": "Куртки", "last_barcode": "B2"}])
+    tariffs = frame(spark, "subject_tariffs", [{"subject": "Платья", "wb_percentage_remuneration": 15, "cost": 50},
+                                               {"subject": "Брюки", "wb_percentage_remuneration": 12, "cost": 40},
+                                               {"subject": "Брюки", "wb_percentage_remuneration": 14, "cost": 40}])
+    flagged = {r.nm_id: (r.fee_pct, r.missing_tariff) for r in pricing.attach_tariff(listings, tariffs).collect()}
+    assert flagged == {1: (15, False), 2: (None, True)}
+    with pytest.raises(Exception, match="barcode B2"):
+        pricing.attach_tariff(listings, tariffs, on_missing="raise").collect()
+    ambiguous = listings.filter("nm_id = 1").withColumn("subject", F.lit("Брюки"))
+    with pytest.raises(Exception, match="barcode B1"):
+        pricing.attach_tariff(ambiguous, tariffs, on_missing="raise").collect()
