@@ -145,6 +145,16 @@ def snapshot_storage_by_period(stocks: DataFrame, tariffs: DataFrame, periods: l
     Parquet scan), and ``corrected_storage`` is left out: a caller that needs the first-day figure
     alone then reads one snapshot day per period instead of every day of the range.
     """
+    per = _snapshot_storage_sums(stocks, tariffs, periods, brand, subject, default_rate, first_days_only)
+    frame = period_frame(stocks.sparkSession, periods)
+    out = frame.select("period_start").join(per, "period_start", "left")
+    cols = ["cost_storage"] if first_days_only else ["cost_storage", "corrected_storage"]
+    return out.select("period_start", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in cols])
+
+
+def _snapshot_storage_sums(stocks: DataFrame, tariffs: DataFrame, periods: list[Period], brand, subject,
+                           default_rate: float, first_days_only: bool) -> DataFrame:
+    """``period_start``, ``cost_storage``, ``corrected_storage`` for periods with snapshot rows."""
     first, last = periods[0].start, periods[-1].end
     rows = _filters(stocks, "brand", "subject", brand, subject)
     if first_days_only:
@@ -153,19 +163,23 @@ def snapshot_storage_by_period(stocks: DataFrame, tariffs: DataFrame, periods: l
         rows = rows.filter(F.col("last_change_date").between(F.lit(first), F.lit(last)))
     rows = with_storage_cost(newest_extracts(rows), tariffs, default_rate)
     rows = assign_period(rows.select("last_change_date", "cost_storage"), "last_change_date", periods)
-    per = rows.groupBy("period_start").agg(
+    return rows.groupBy("period_start").agg(
         F.sum(F.when(F.col("last_change_date") == F.col("period_start"), F.col("cost_storage"))).alias("cost_storage"),
         F.sum("cost_storage").alias("corrected_storage"))
-    frame = period_frame(stocks.sparkSession, periods)
-    out = frame.select("period_start").join(per, "period_start", "left")
-    cols = ["cost_storage"] if first_days_only else ["cost_storage", "corrected_storage"]
-    return out.select("period_start", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in cols])
 
 
 def statement_storage_by_period(headers: DataFrame, periods: list[Period], company: str | None = None,
                                 customer: str | None = None) -> DataFrame:
     """Per period: storage charged in submitted commission statements whose start and end dates both
     lie inside the period. 0 when none."""
+    per = _statement_storage_sums(headers, periods, company, customer)
+    frame = period_frame(headers.sparkSession, periods)
+    out = frame.select("period_start").join(per, "period_start", "left")
+    return out.select("period_start", F.coalesce(F.col("cost_storage").cast("double"), F.lit(0.0)).alias("cost_storage"))
+
+
+def _statement_storage_sums(headers: DataFrame, periods: list[Period], company, customer) -> DataFrame:
+    """``period_start``, ``cost_storage`` for periods with qualifying statements."""
     st = headers.filter((F.col("doc_type") == STATEMENT) & (F.col("docstatus") == 1)
                         & (F.col("agreement_type") == COMMISSION))
     if company is not None:
@@ -174,10 +188,7 @@ def statement_storage_by_period(headers: DataFrame, periods: list[Period], compa
         st = st.filter(F.col("customer") == customer)
     st = assign_period(st.select("start_date", "end_date", "amount_storage"), "start_date", periods)
     st = st.filter((F.col("end_date") >= F.col("period_start")) & (F.col("end_date") <= F.col("period_end")))
-    per = st.groupBy("period_start").agg(F.sum(F.coalesce("amount_storage", F.lit(0))).alias("cost_storage"))
-    frame = period_frame(headers.sparkSession, periods)
-    out = frame.select("period_start").join(per, "period_start", "left")
-    return out.select("period_start", F.coalesce(F.col("cost_storage").cast("double"), F.lit(0.0)).alias("cost_storage"))
+    return st.groupBy("period_start").agg(F.sum(F.coalesce("amount_storage", F.lit(0))).alias("cost_storage"))
 
 
 def period_pnl(settlement: DataFrame, barcodes: DataFrame, ledger: DataFrame, stocks: DataFrame,
@@ -202,23 +213,26 @@ def period_pnl(settlement: DataFrame, barcodes: DataFrame, ledger: DataFrame, st
                                       "total_qty", "amount_logistics")],
         *_purchases(), *[F.sum(n).alias(n) for n in office_names])
     purchases = "corrected_purchases" if corrected else "amount_purchases"
-    measures = frame.select("period_start").join(per, "period_start", "left").select(
-        "period_start",
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-          for c in ("sales_amount", "amount_commission_wb", "supplier_remuneration", "amount_logistics")],
-        F.coalesce(F.col("total_qty").cast("bigint"), F.lit(0).cast("bigint")).alias("total_qty"),
-        F.coalesce(F.col(purchases), F.lit(0.0)).alias("amount_purchases"),
-        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in office_names])
     if storage == "snapshot":
-        st = snapshot_storage_by_period(stocks, tariffs, periods, brand, subject, first_days_only=not corrected)
-        st = st.select("period_start", F.col("corrected_storage" if corrected else "cost_storage").alias("cost_storage"))
+        st = _snapshot_storage_sums(stocks, tariffs, periods, brand, subject, DEFAULT_STORAGE_RATE,
+                                    first_days_only=not corrected)
+        st = st.select("period_start", F.col("corrected_storage" if corrected else "cost_storage").alias("_storage"))
     elif storage == "statements":
         if headers is None:
             raise ValueError("statement storage needs the trade document headers")
-        st = statement_storage_by_period(headers, periods, statement_company, statement_customer)
+        st = _statement_storage_sums(headers, periods, statement_company, statement_customer)
+        st = st.select("period_start", F.col("cost_storage").alias("_storage"))
     else:
         raise ValueError("storage must be 'snapshot' or 'statements'")
-    pnl = frame.join(measures, "period_start").join(st, "period_start")
+    # One row per period: both period-sized aggregates join the period list, empty periods give 0.
+    pnl = frame.join(per, "period_start", "left").join(st, "period_start", "left").select(
+        "period_start", "label",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+          for c in ("sales_amount", "amount_commission_wb", "supplier_remuneration", "amount_logistics")],
+        F.coalesce(F.col("total_qty").cast("bigint"), F.lit(0).cast("bigint")).alias("total_qty"),
+        F.coalesce(F.col(purchases), F.lit(0.0)).alias("amount_purchases"),
+        F.coalesce(F.col("_storage").cast("double"), F.lit(0.0)).alias("cost_storage"),
+        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in office_names])
     r = safe_ratio if corrected else ratio
     s = F.col("sales_amount")
     calc = s - F.col("amount_commission_wb") - F.col("amount_logistics") - F.col("cost_storage")
