@@ -49,14 +49,15 @@ def sale_settlement_reconciliation(sales: DataFrame, settlement: DataFrame) -> D
 def weekly_article_sales(settlement: DataFrame, sale: str = SALE, ret: str = RETURN) -> DataFrame:
     """Per normalised brand, article and Monday week of sale: SALE ``units`` and ``revenue``, and
     ``returns``, the number of return lines of the same key. Keys come from SALE lines."""
-    lines = settlement.filter(F.col("supplier_oper_name").isin(sale, ret))
-    lines = distinct_lines(lines, ["supplier_oper_name", "brand_name", "sa_name", "sale_dt", "quantity",
-                                   "retail_price_withdisc_rub"])
-    keyed = lines.select(
+    # Copies of a line are whole-row repeats, so keys derived from the row are equal across copies
+    # too: de-duplicating the derived keys is exact and keeps long article names out of the shuffle.
+    keyed = settlement.filter(F.col("supplier_oper_name").isin(sale, ret)).select(
+        "rrd_id",
         normalize_brand("brand_name").alias("brand"),
         F.coalesce(article_of("sa_name"), F.lit("unknown")).alias("article"),
         week_start(F.to_date("sale_dt")).alias("week"),
         "supplier_oper_name", "quantity", "retail_price_withdisc_rub")
+    keyed = distinct_lines(keyed, keyed.columns)
     is_sale = F.col("supplier_oper_name") == sale
     agg = keyed.groupBy("brand", "article", "week").agg(
         F.count(F.when(is_sale, 1)).alias("_n"),
@@ -74,11 +75,10 @@ def return_rate_by_article(settlement: DataFrame, sale: str = SALE, ret: str = R
     units. One aggregation per (article, month), combined map-side, so a best-selling article
     never lands whole in one task.
     """
-    lines = distinct_lines(settlement.filter(F.col("supplier_oper_name").isin(sale, ret)),
-                           ["supplier_oper_name", "sa_name", "sale_dt", "quantity"])
-    keyed = lines.select(F.coalesce(article_of("sa_name"), F.lit("unknown")).alias("article"),
-                         F.trunc(F.to_date("sale_dt"), "month").alias("month"),
-                         "supplier_oper_name", "quantity")
+    keyed = settlement.filter(F.col("supplier_oper_name").isin(sale, ret)).select(
+        "rrd_id", F.coalesce(article_of("sa_name"), F.lit("unknown")).alias("article"),
+        F.trunc(F.to_date("sale_dt"), "month").alias("month"), "supplier_oper_name", "quantity")
+    keyed = distinct_lines(keyed, keyed.columns)
     is_sale = F.col("supplier_oper_name") == sale
     agg = keyed.groupBy("article", "month").agg(
         F.coalesce(F.sum(F.when(is_sale, F.col("quantity"))), F.lit(0)).cast("bigint").alias("sold_units"),
