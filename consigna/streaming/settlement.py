@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from consigna.functions.columns import week_start
 from consigna.plans.statements import rebuild_weeks
-from consigna.sources.feeds import load_settlement, stored_settlement
+from consigna.sources.feeds import SETTLEMENT_PARTITION, SETTLEMENT_STORED, load_settlement
+from consigna.sources.sinks import read_stored
 from consigna.sources.schemas import SETTLEMENT_LINES
 
 
@@ -20,6 +22,10 @@ def stream_settlement_statements(spark: SparkSession, landing: str, settlement_s
     Each micro-batch appends the lines whose ``rrd_id`` is not stored yet, then rebuilds whole every
     week that the batch's lines fall in, from all stored lines of those weeks. A page that arrives
     twice, or is replayed after a restart, adds no lines and rebuilds the same statements.
+
+    A week's lines lie in at most two settlement months, so only those month partitions of the
+    stored table are read; the month list (two per touched week at most) is the only thing
+    brought to the driver.
     """
     reader = spark.readStream.schema(SETTLEMENT_LINES).format(fmt)
     if max_files_per_trigger:
@@ -30,7 +36,12 @@ def stream_settlement_statements(spark: SparkSession, landing: str, settlement_s
         batch = batch.persist()
         weeks = batch.select(week_start("rr_dt").alias("week_start")).distinct()
         load_settlement(batch, settlement_store)
-        rebuild_weeks(stored_settlement(spark, settlement_store), weeks, statements_folder, company, customer)
+        months = weeks.select(F.explode(F.array(F.trunc("week_start", "month"),
+                                                F.trunc(F.date_add("week_start", 6), "month"))).alias("m")).distinct()
+        touched = [r.m for r in months.collect()]
+        stored = read_stored(spark, settlement_store, SETTLEMENT_STORED)
+        stored = stored.filter(F.col(SETTLEMENT_PARTITION).isin(*touched)).drop(SETTLEMENT_PARTITION)
+        rebuild_weeks(stored, weeks, statements_folder, company, customer)
         batch.unpersist()
 
     writer = pages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
