@@ -70,7 +70,9 @@ def load_stock(batch: DataFrame, tariffs: DataFrame, store: str,
     spark = batch.sparkSession
     checkpoint_root(spark)
     rows = prepare_stock(batch, tariffs, default_rate)
-    stored = read_stored(spark, store, STOCK_STORED)
+    # Only the batch's snapshot days (one value per calendar day) are read from the stored table.
+    days = [r[0] for r in batch.select("last_change_date").distinct().collect()]
+    stored = read_stored(spark, store, STOCK_STORED).filter(F.col("last_change_date").isin(*days))
     stored_extract = stored.groupBy("last_change_date").agg(F.max("extract_date").alias("_stored"))
     rows = (rows.join(stored_extract, "last_change_date", "left")
             .filter(F.col("_stored").isNull() | (F.col("extract_date") >= F.col("_stored")))
