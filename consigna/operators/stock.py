@@ -54,8 +54,16 @@ def latest_stock_position(stocks: DataFrame) -> DataFrame:
 
     Per pair, the greatest snapshot day and within it the greatest extract; whole repeated rows
     count once. Output: ``barcode``, ``warehouse_name``, ``as_of``, ``quantity``, ``quantity_full``.
+
+    Units are summed per snapshot (pair, day, extract) first; a second aggregation keeps, per pair,
+    the sums of the greatest (day, extract). No row is joined back, and both aggregations combine
+    map-side, so a barcode held in many snapshots is reduced before it is shuffled.
     """
-    return current_stock_rows(stocks).groupBy("barcode", "warehouse_name").agg(
-        F.first("last_change_date").alias("as_of"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("quantity_full").cast("bigint").alias("quantity_full"))
+    rows = stocks.filter(F.col("barcode").isNotNull()).distinct()
+    per_snapshot = rows.groupBy("barcode", "warehouse_name", "last_change_date", "extract_date").agg(
+        F.sum("quantity").alias("q"), F.sum("quantity_full").alias("qf"))
+    newest = per_snapshot.groupBy("barcode", "warehouse_name").agg(
+        F.max(F.struct("last_change_date", "extract_date", "q", "qf")).alias("_n"))
+    return newest.select("barcode", "warehouse_name", F.col("_n.last_change_date").alias("as_of"),
+                         F.col("_n.q").cast("bigint").alias("quantity"),
+                         F.col("_n.qf").cast("bigint").alias("quantity_full"))
