@@ -11,7 +11,8 @@ REPORTS = [
     replenish.run_purchase_plan, consignment.run_consignment_balance, billing.run_order_backlog,
     catalog.run_new_variant_items, catalog.run_variant_attribute_values, trends.run_trend_pivot,
     trends.run_territory_tree_rollup, warehouse.run_overpacked_slips, audits.run_constraint_violations,
-    feeds.run_weekly_article_sales, feeds.run_sale_settlement_reconciliation,
+    feeds.run_weekly_article_sales, feeds.run_sale_settlement_reconciliation, feeds.run_return_rate_by_article,
+    feeds.run_stock_cover_days, profit.run_brand_margin_trend,
 ]
 
 
