@@ -91,11 +91,13 @@ def _merge_latest(batch: DataFrame, store: str, schema: StructType, key: str, or
     stored = read_stored(spark, store, schema)
     keys = batch.select(key).distinct()
     touched_stored = stored.join(keys, key, "left_semi").checkpoint()
-    merged = latest_version(touched_stored.unionByName(batch), key, order)
+    merged = latest_version(touched_stored.unionByName(batch), key, order).checkpoint()
     old_days = touched_stored.select(day_col).distinct()
-    days = merged.select(day_col).union(old_days).distinct()
+    # The change days a batch touches are few (one value per calendar day); listing them lets the
+    # scan of the stored table skip every other day.
+    days = [r[0] for r in merged.select(day_col).union(old_days).distinct().collect()]
     # Rows of touched days that the batch does not change stay as they are.
-    kept = stored.join(days, day_col, "left_semi").join(keys, key, "left_anti")
+    kept = stored.filter(F.col(day_col).isin(*days)).join(keys, key, "left_anti")
     out = kept.unionByName(merged).checkpoint()
     emptied = [r[0] for r in old_days.join(out.select(day_col).distinct(), day_col, "left_anti").collect()]
     overwrite_partitions(out, store, day_col)
