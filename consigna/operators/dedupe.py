@@ -19,7 +19,9 @@ def distinct_lines(settlement: DataFrame, columns: Sequence[str] | None = None,
 
     Copies of a line are whole-row repeats, so a hash ``distinct`` over the projected columns keeps
     exactly one row per id; it combines map-side and needs no sort. Project first: only the columns a
-    report needs travel through the shuffle.
+    report needs travel through the shuffle. Columns computed from the row (a normalised brand, an
+    article cut from a long name) are equal across copies too, so a frame holding ``key`` and such
+    derived columns can be passed instead, which keeps long text out of the shuffle.
     """
     if columns is None:
         return settlement.dropDuplicates([key])
