@@ -34,6 +34,24 @@ def half_keys(line: Column) -> Column:
         (0, lambda k: F.left(line, k)), (1, lambda k: F.right(line, k)))])
 
 
+def gap_keys(line: Column, blocks: int = 8) -> Column:
+    """Keys that two lines one edit apart have in common: all of the shorter one but the block with the edit."""
+    n = F.length(line)
+
+    def key(m: Column, j: int) -> Column:
+        size = F.ceil(m / blocks).cast("int")
+        return F.xxhash64(m, F.lit(j), F.left(line, size * j), F.right(line, F.greatest(m - size * (j + 1), F.lit(0))))
+
+    return F.array(*[key(m, j) for m in (n, n - 1) for j in range(blocks)])
+
+
+def sharing(lines: DataFrame, keys: Column) -> DataFrame:
+    """Those of the distinct ``lines`` that share one of their ``keys`` with another line."""
+    placed = lines.select("at", F.explode(F.array_distinct(keys)).alias("key"))
+    shared = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    return lines.join(placed.join(shared, "key", "left_semi").select("at").distinct(), "at", "left_semi")
+
+
 def variants(lines: DataFrame) -> DataFrame:
     """The deletion neighbourhood of each line: ``at``, ``key`` and ``whole``.
 
@@ -58,10 +76,8 @@ def variants(lines: DataFrame) -> DataFrame:
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """``at`` of every line that is one edit from an earlier line. ``lines`` holds distinct lines."""
-    halves = lines.select("at", F.explode(half_keys(F.col("line"))).alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    near = halves.join(shared, "half", "left_semi").select("at").distinct()
-    found = lines.join(near, "at", "left_semi").checkpoint()
+    halves = sharing(lines, half_keys(F.col("line"))).checkpoint()
+    found = sharing(halves, gap_keys(F.col("line"))).checkpoint()
     keys = variants(found)
     # Lines that changed one character are alike both ways; shorter and longer lines only with each other.
     first = keys.groupBy("key").agg(
@@ -74,25 +90,32 @@ def near_repeats(lines: DataFrame) -> DataFrame:
             .filter(F.levenshtein("line", "other", 1) == 1).select("at").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
-    """Remove from ``text`` every line that equals an earlier line or is one edit from one.
+def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+    """Where documents repeat earlier lines: doc_id, ``version`` (a hash of the text) and the ascending
+    ``places`` (from 0) of every line that equals an earlier line or is one edit from one.
 
-    Earlier means a smaller doc_id, then a smaller place in the document. A line goes if any earlier line
-    is that close, also one that goes itself. Lines under ``min_chars`` characters stay. All rows and
-    columns are kept; ``n_removed`` is added (and replaced if present). A document may lose all its lines:
-    its text is then empty. Null texts stay null. Rows equal in doc_id and text count as one document and
-    get the same text.
+    Earlier means a smaller doc_id, then a smaller place in the document. A line counts if any earlier line
+    is that close, also one that is a repeat itself. Lines under ``min_chars`` characters do not take part.
+    Documents without repeats, null texts included, have no row. Rows equal in doc_id and text count as one
+    document.
     """
     checkpoint_root(docs.sparkSession)
     lines = split_lines(docs, min_chars)
     # Two 64-bit hashes tell lines apart at any number of lines.
-    hashed = lines.select("at", "line", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
-    first = hashed.groupBy("h", "g").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
-    firsts = first.select("first", "n", "h", "g").checkpoint()
-    again = (hashed.select("at", "h", "g").join(firsts.filter("n > 1"), ["h", "g"]).filter("at <> first").select("at"))
+    hashed = lines.select("at", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
+    firsts = hashed.groupBy("h", "g").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
+    again = hashed.join(firsts.filter("n > 1"), ["h", "g"]).filter("at <> first").select("at")
     distinct = lines.join(firsts.select(F.col("first").alias("at")), "at", "left_semi").dropDuplicates(["at"])
-    gone = again.union(near_repeats(distinct)).groupBy("at.doc_id", "at.version").agg(F.sort_array(F.collect_set("at.place")).alias("places"))
-    gone = gone.select(F.col("doc_id").alias("gone_doc"), F.col("version").alias("gone_version"), "places")
+    return again.union(near_repeats(distinct)).groupBy("at.doc_id", "at.version").agg(F.sort_array(F.collect_set("at.place")).alias("places"))
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+    """``docs`` without the lines that ``repeated_lines`` finds.
+
+    All rows and columns are kept; ``n_removed`` is added (and replaced if present). A document may lose all
+    its lines: its text is then empty. Null texts stay null.
+    """
+    gone = repeated_lines(docs, min_chars).toDF("gone_doc", "gone_version", "places")
     text = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("places", i)), "\n")
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_doc"]) & (F.xxhash64(docs["text"]) == gone["gone_version"]), "left")
     return joined.select(*[F.when(F.col("places").isNull(), docs["text"]).otherwise(text).alias("text") if c == "text" else docs[c]
@@ -100,6 +123,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
                          F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed"))
 
 
-def run_drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the lines that earlier documents hold."""
-    return drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how many of its lines repeat earlier ones and which."""
+    docs = read_table(spark, root, "documents")
+    found = repeated_lines(docs).toDF("gone_doc", "gone_version", "places")
+    keys = docs.select("doc_id", F.xxhash64("text").alias("version"))
+    return (keys.join(found, F.col("doc_id").eqNullSafe(F.col("gone_doc")) & (F.col("version") == F.col("gone_version")), "left")
+            .select("doc_id", F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_repeated"),
+                    F.coalesce("places", F.array().cast("array<int>")).alias("repeated_lines")))
