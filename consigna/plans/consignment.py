@@ -71,7 +71,7 @@ def consignment_balance(headers: DataFrame, lines: DataFrame, on_date=None, stat
         F.sum("qty").alias("sales_qty"),
         (F.sum("amount") - F.sum(F.coalesce("award", F.lit(0)))).alias("sales_amount"))
     back = returned.groupBy(*keys).agg(F.sum("qty").alias("return_qty"),
-                                       F.sum(F.abs("qty")).alias("abs_return_qty"))
+                                       F.abs(F.sum("qty")).alias("abs_return_qty"))
     out = handed.join(sold, keys, "left").join(back, keys, "left")
     z = F.lit(0.0)
     out = out.select(

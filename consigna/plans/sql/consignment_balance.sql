@@ -10,7 +10,7 @@ WITH h AS (
   SELECT l.item_code, SUM(l.qty) AS sales_qty, SUM(l.amount) - SUM(COALESCE(l.award, 0)) AS sales_amount
   FROM h JOIN trade_lines l ON l.parent = h.name WHERE h.doc_type = 'Commission Agent Report' GROUP BY l.item_code
 ), dn AS (
-  SELECT l.item_code, SUM(l.qty) AS return_qty, SUM(abs(l.qty)) AS abs_qty
+  SELECT l.item_code, SUM(l.qty) AS return_qty, abs(SUM(l.qty)) AS abs_qty
   FROM h JOIN trade_lines l ON l.parent = h.name WHERE h.doc_type = 'Delivery Note' AND h.is_return GROUP BY l.item_code
 )
 SELECT so.item_code, so.customer, so.item_name, so.stock_uom, so.handed_qty::DOUBLE AS handed_qty,

@@ -86,10 +86,10 @@ def tally_scans(scans: DataFrame, codes: DataFrame) -> DataFrame:
     ``scans``: ``slip``, ``scan_seq`` (order of scanning), ``code`` (a barcode), ``serial_no`` and
     ``batch_no`` (either may be blank). ``codes``: ``barcode``, ``item_code``. One unit per scan; per
     slip and item: ``qty``, the serials joined by newline in scan order, the last non-empty batch and
-    the last barcode scanned. Scans of unknown codes form lines with ``item_code`` NULL and
+    the last barcode scanned. A barcode of several items counts as the smallest item code. Scans of unknown codes form lines with ``item_code`` NULL and
     ``rejected`` true, so nothing is dropped silently.
     """
-    known = codes.select(F.col("barcode").alias("code"), "item_code").dropDuplicates(["code"])
+    known = codes.select(F.col("barcode").alias("code"), "item_code").groupBy("code").agg(F.min("item_code").alias("item_code"))
     s = scans.join(known, "code", "left")
     serial = F.when(F.trim(F.col("serial_no")) != "", F.struct("scan_seq", "serial_no"))
     batch = F.when(F.trim(F.col("batch_no")) != "", F.col("batch_no"))

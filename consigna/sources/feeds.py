@@ -22,6 +22,7 @@ from consigna.operators.dedupe import latest_version
 from consigna.operators.periods import as_date
 from consigna.operators.stock import newest_extracts, with_storage_cost
 from consigna.session import checkpoint_root
+from consigna.sources.marketplace import FEEDS, read_pages
 from consigna.sources.schemas import ORDER_FEED, SALE_FEED, SETTLEMENT_LINES, STOCK_SNAPSHOTS, SUBJECT_TARIFFS
 from consigna.operators.tariffs import tariff_table
 from consigna.session import fresh_folder
@@ -37,12 +38,13 @@ SETTLEMENT_STORED = StructType(SETTLEMENT_LINES.fields + [StructField(SETTLEMENT
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Landed feed files read with a declared schema. JSON pages may be multi-line arrays."""
-    reader = spark.read.schema(schema)
+    """Landed feed files read with a declared schema. JSON files are the marketplace's pages, whose own
+    field names are mapped to the schema; CSV columns are matched by their header."""
     if fmt == "json":
-        return reader.option("multiLine", True).json(path)
+        return read_pages(spark, path, next(name for name, (_, target) in FEEDS.items() if target == schema))
+    reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.option("header", True).option("enforceSchema", False).csv(path)
     return reader.parquet(path)
 
 
@@ -65,18 +67,17 @@ def prepare_stock(batch: DataFrame, tariffs: DataFrame, default_rate: float = DE
 
 def load_stock(batch: DataFrame, tariffs: DataFrame, store: str,
                default_rate: float = DEFAULT_STORAGE_RATE) -> DataFrame:
-    """Replace each snapshot day of the batch in the stored stock table, unless the day is stored
-    from a newer extract already. Returns the stored table."""
+    """Keep the newest extract of each snapshot day of the batch in the stored stock table.
+
+    A newer extract replaces the stored day, an older one changes nothing, and rows of the stored extract
+    join it, so an extract may arrive in any number of parts. Returns the stored table."""
     spark = batch.sparkSession
     checkpoint_root(spark)
-    rows = prepare_stock(batch, tariffs, default_rate)
     # Only the batch's snapshot days (one value per calendar day) are read from the stored table.
     days = [r[0] for r in batch.select("last_change_date").distinct().collect()]
     stored = read_stored(spark, store, STOCK_STORED).filter(F.col("last_change_date").isin(*days))
-    stored_extract = stored.groupBy("last_change_date").agg(F.max("extract_date").alias("_stored"))
-    rows = (rows.join(stored_extract, "last_change_date", "left")
-            .filter(F.col("_stored").isNull() | (F.col("extract_date") >= F.col("_stored")))
-            .drop("_stored").checkpoint())
+    columns = STOCK_SNAPSHOTS.fieldNames()
+    rows = prepare_stock(batch.select(*columns).unionByName(stored.select(*columns)), tariffs, default_rate).checkpoint()
     overwrite_partitions(rows, store, "last_change_date")
     return read_stored(spark, store, STOCK_STORED)
 

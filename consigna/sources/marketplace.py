@@ -56,6 +56,9 @@ FEEDS = {
     "settlement": (SETTLEMENT_KEYS, SETTLEMENT_LINES),
 }
 
+#: The column without which a page's row cannot be stored; reading such a row fails.
+KEYS = {"stocks": "nm_id", "orders": "odid", "sales": "sale_id", "settlement": "rrd_id"}
+
 
 def _json_type(target):
     name = target.typeName()
@@ -106,11 +109,19 @@ def parse_pages(pages: DataFrame, feed: str, extract_date=None) -> DataFrame:
             value = F.lit(extract_date).cast("date")
         else:
             value = F.lit(None)
-        cols.append(value.cast(dtype).alias(name))
+        value = value.cast(dtype)
+        if name == KEYS.get(feed):
+            value = F.coalesce(value, F.raise_error(F.lit(f"a {feed} page has a row without {name}")).cast(dtype))
+        cols.append(value.alias(name))
     return pages.select(*cols)
 
 
 def read_pages(spark: SparkSession, path: str, feed: str, extract_date=None) -> DataFrame:
     """Read landed JSON pages (arrays of objects, one page per file) of one feed."""
     pages = spark.read.schema(page_schema(feed)).option("multiLine", True).json(path)
-    return parse_pages(pages, feed, extract_date)
+    return parse_pages(pages, feed, extract_day() if extract_date is None else extract_date)
+
+
+def extract_day() -> Column:
+    """The day on which a landed file was written, which is when its extract was taken."""
+    return F.to_date(F.col("_metadata.file_modification_time"))

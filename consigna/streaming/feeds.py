@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from consigna.functions.constants import DEFAULT_STORAGE_RATE
 from consigna.sources.feeds import load_orders, load_sales, load_stock
+from consigna.sources.marketplace import extract_day, page_schema, parse_pages
 from consigna.sources.schemas import ORDER_FEED, SALE_FEED, STOCK_SNAPSHOTS
 
 FEED_SCHEMAS = {"stocks": STOCK_SNAPSHOTS, "orders": ORDER_FEED, "sales": SALE_FEED}
@@ -18,7 +19,8 @@ def stream_feed(spark: SparkSession, feed: str, landing: str, store: str, checkp
                 fmt: str = "parquet") -> StreamingQuery:
     """Start a stream that applies every landed file of ``feed`` to the stored table.
 
-    Stocks replace whole snapshot days from their newest extract (``tariffs`` prices the storage);
+    JSON files are the marketplace's own pages. Stocks keep each snapshot day's newest extract, however
+    many files or batches it comes in (``tariffs`` prices the storage);
     orders and sales keep the newest version of each order line or sale. Each micro-batch goes
     through the same idempotent loader as a batch load, so a replayed batch changes nothing.
     """
@@ -26,10 +28,14 @@ def stream_feed(spark: SparkSession, feed: str, landing: str, store: str, checkp
         raise ValueError(f"feed must be one of {sorted(FEED_SCHEMAS)}")
     if feed == "stocks" and tariffs is None:
         raise ValueError("the stock feed needs the tariff table")
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).format(fmt)
+    reader = spark.readStream.schema(page_schema(feed) if fmt == "json" else FEED_SCHEMAS[feed]).format(fmt)
+    if fmt == "json":
+        reader = reader.option("multiLine", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(f"{landing.rstrip('/')}/*")
+    if fmt == "json":
+        files = parse_pages(files, feed, extract_day())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if feed == "stocks":
