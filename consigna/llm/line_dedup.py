@@ -116,11 +116,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     its lines: its text is then empty. Null texts stay null.
     """
     gone = repeated_lines(docs, min_chars).toDF("gone_doc", "gone_version", "places")
-    text = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("places", i)), "\n")
+    places = gone["places"]
+    text = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~F.array_contains(places, i)), "\n")
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_doc"]) & (F.xxhash64(docs["text"]) == gone["gone_version"]), "left")
-    return joined.select(*[F.when(F.col("places").isNull(), docs["text"]).otherwise(text).alias("text") if c == "text" else docs[c]
+    return joined.select(*[F.when(places.isNull(), docs["text"]).otherwise(text).alias("text") if c == "text" else docs[c]
                            for c in docs.columns if c != "n_removed"],
-                         F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed"))
+                         F.coalesce(F.size(places), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
