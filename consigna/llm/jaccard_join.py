@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> list[np.ndarray]:
     plain = pc.ascii_lower(pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")]))
     split = pc.split_pattern(pc.replace_substring_regex(plain, r"[\x09-\x0D]", " "), " ")
     numbered = split.flatten().dictionary_encode()
-    distinct = numbered.dictionary.to_pylist()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in distinct), np.uint64, len(distinct))
     which = numbered.indices.to_numpy(zero_copy_only=False)
     real = which != (distinct.index("") if "" in distinct else -1)

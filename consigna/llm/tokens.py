@@ -113,7 +113,7 @@ class RunEncoder(ABC):
         first = starts[:-1] - starts[0]
         numbered = words.flatten().dictionary_encode()
         which = numbered.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        ids = self._known([" " + w for w in numbered.dictionary.to_pylist()])
+        ids = self._known([" " + w for w in numbered.dictionary.to_numpy(zero_copy_only=False).tolist()])
         heads = [self._slow(t) if o else self._known([h])[0] if h else b"" for t, o, h in zip(
             (t.as_py() if o else "" for t, o in zip(texts, odd)), odd, numbered.dictionary.take(pa.array(which[first])).to_pylist())]
         which[first] = len(ids) + np.arange(len(heads))

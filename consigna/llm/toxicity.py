@@ -58,7 +58,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     words = pc.split_pattern(pc.utf8_trim(plain, " "), " ")
     starts = words.offsets.to_numpy() - words.offsets[0].as_py()
     numbered = words.flatten().dictionary_encode()
-    return numbered.indices.to_numpy(zero_copy_only=False), numbered.dictionary.to_pylist(), starts
+    return numbered.indices.to_numpy(zero_copy_only=False), numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), starts
 
 
 @dataclass
