@@ -2,18 +2,18 @@
 
 Equal lines are found by hash. Lines that differ by one inserted, lost or changed character are found by
 their deletion neighbourhood: every variant of a line with one character left out becomes a hashed key, and
-lines that share a key are one edit apart. Variants are only made for lines that share their first or last
-half with another line, since one edit leaves one half intact. Each key is reduced to its earliest lines
-before anything is joined to it, so a line with very many near copies costs no more than a rare one.
+lines that share a key are one edit apart. Only lines that share their start or end with another line are
+looked at, and variants are only made inside a block around which two lines agree, since one edit leaves
+the rest intact. Each key is reduced to its earliest lines before anything is joined to it, so a line with
+very many near copies costs no more than a rare one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from consigna.session import checkpoint_root
+from consigna.session import fresh_folder
 from consigna.sources.tables import read_table
 
 
@@ -24,61 +24,83 @@ def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
             .select(F.struct("doc_id", "version", "place").alias("at"), "line"))
 
 
-def half_keys(line: Column) -> Column:
-    """Keys that two lines one edit apart have in common: the first or the last half of the shorter one.
+def end_keys(line: Column) -> Column:
+    """Keys of a line's start and end. Two lines one edit apart have one of them in common.
 
-    A line takes part with its own length and, as the longer line of a pair, with one less.
+    Start and end are up to half as long as the shorter line. Their length grows in steps of an eighth or
+    less, so most lines need no second pair of keys for the case that they are the longer one.
     """
+    def size(m: Column) -> Column:
+        step = F.greatest(F.pow(F.lit(2.0), F.floor(F.log2(m / 2)) - 2), F.lit(1.0))
+        return (F.floor(m / 2 / step) * step).cast("int")
+
     n = F.length(line)
-    return F.array(*[F.xxhash64(F.lit(side), m, part((m / 2).cast("int"))) for m in (n, n - 1) for side, part in (
-        (0, lambda k: F.left(line, k)), (1, lambda k: F.right(line, k)))])
+    return F.array_distinct(F.array(*[F.xxhash64(F.lit(side), part(line, size(m))) for m in (n, n - 1)
+                                      for side, part in ((0, F.left), (1, F.right))]))
+
 
+def gaps(line: Column) -> Column:
+    """All ways to leave out one block: a ``key`` of the rest, and where the block lies.
 
-def gap_keys(line: Column, blocks: int = 8) -> Column:
-    """Keys that two lines one edit apart have in common: all of the shorter one but the block with the edit."""
+    Two lines one edit apart share the key of the block with the edit. A line takes part with its own
+    length (``same``) and, as the longer line of a pair, with one less. Long lines have more blocks, so that
+    neither the blocks nor their number grow in proportion.
+    """
     n = F.length(line)
 
-    def key(m: Column, j: int) -> Column:
-        size = F.ceil(m / blocks).cast("int")
-        return F.xxhash64(m, F.lit(j), F.left(line, size * j), F.right(line, F.greatest(m - size * (j + 1), F.lit(0))))
+    def ways(m: Column, same: bool) -> Column:
+        size = F.ceil(m / F.greatest(F.lit(8), F.ceil(F.sqrt(m) / 4))).cast("int")
+
+        def way(j: Column) -> Column:
+            rest = F.greatest(m - size * (j + 1), F.lit(0))
+            return F.struct(F.xxhash64(m, j, F.left(line, size * j), F.right(line, rest)).alias("key"),
+                            (size * j).alias("start"), (n - rest).alias("stop"), F.lit(same).alias("same"))
+
+        return F.transform(F.sequence(F.lit(0), F.ceil(m / size).cast("int") - 1), way)
 
-    return F.array(*[key(m, j) for m in (n, n - 1) for j in range(blocks)])
+    return F.concat(ways(n, True), ways(n - 1, False))
 
 
-def sharing(lines: DataFrame, keys: Column) -> DataFrame:
-    """Those of the distinct ``lines`` that share one of their ``keys`` with another line."""
-    placed = lines.select("at", F.explode(F.array_distinct(keys)).alias("key"))
-    shared = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    return lines.join(placed.join(shared, "key", "left_semi").select("at").distinct(), "at", "left_semi")
+def variants(line: Column, gap: Column) -> Column:
+    """The deletion neighbourhood of a line inside one block: hashed keys, and whether each is of the
+    ``whole`` line (null where both lines of a pair lose a character at the same place)."""
+    block = F.substring(line, gap["start"] + 1, gap["stop"] - gap["start"])
 
+    def without(kind: int, whole: bool | None, place: bool) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(block)), lambda i: F.struct(
+            F.xxhash64(F.lit(kind), gap["key"], i if place else F.lit(0), F.concat(F.left(block, i - 1), F.right(block, F.length(block) - i))).alias("key"),
+            F.lit(whole).cast("boolean").alias("whole")))
 
-def variants(lines: DataFrame) -> DataFrame:
-    """The deletion neighbourhood of each line: ``at``, ``key`` and ``whole``.
+    itself = F.array(F.struct(F.xxhash64(F.lit(1), gap["key"], F.lit(0), block).alias("key"), F.lit(True).alias("whole")))
+    return F.when(gap["same"], F.concat(without(0, None, True), itself)).otherwise(without(1, False, False))
 
-    Two lines that share a key are one edit apart, except two that both come as longer line
-    (``whole`` false) of another. A line's hash is the exclusive or of its characters' hashes with their
-    places, so leaving out a character needs only sums up to its place.
+
+def perhaps_among(rows: DataFrame, some: DataFrame, column: str, blocks: int = 4096) -> DataFrame:
+    """Those of ``rows`` whose ``column`` may occur in ``some``; all that do are kept.
+
+    Where few do, this saves the others a shuffle. ``some`` becomes a bitmap of at most ``blocks`` rows of
+    4 kB, which is broadcast; the fuller it is, the more rows pass.
     """
-    chars = lines.select("at", F.length("line").alias("n"), F.posexplode(F.split("line", "")).alias("i", "c"))
-    chars = chars.filter(F.col("i") < F.col("n")).select("at", "n", "i", F.xxhash64("c", "i").alias("here"), F.xxhash64("c", F.col("i") - 1).alias("moved"))
-    up_to = Window.partitionBy("at").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("at")
-    seen = chars.select("at", "n", "i", F.bit_xor("here").over(up_to).alias("before"), "here",
-                        F.bit_xor("moved").over(up_to).alias("moved"), F.bit_xor("moved").over(whole).alias("all_moved"),
-                        F.bit_xor("here").over(whole).alias("all_here"))
-    rest = F.col("before").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("moved")).bitwiseXOR(F.col("all_moved"))
-    made = F.array(F.struct(F.xxhash64(F.lit(0), "n", "i", rest).alias("key"), F.lit(None).cast("boolean").alias("whole")),
-                   F.struct(F.xxhash64(F.lit(1), F.col("n") - 1, rest).alias("key"), F.lit(False).alias("whole")))
-    itself = F.array(F.struct(F.xxhash64(F.lit(1), "n", "all_here").alias("key"), F.lit(True).alias("whole")))
-    keys = F.when(F.col("i") == 0, F.concat(made, itself)).otherwise(made)
-    return seen.select("at", F.explode(keys).alias("k")).select("at", "k.key", "k.whole")
+    slot = F.pmod(F.xxhash64(column), F.lit(blocks * 32_768)) + 1
+    bits = some.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.getbit(byte, (place % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(slot) == F.col("block")) & hit, "left_semi")
+
+
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """The keys that occur more than once."""
+    return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """``at`` of every line that is one edit from an earlier line. ``lines`` holds distinct lines."""
-    halves = sharing(lines, half_keys(F.col("line"))).checkpoint()
-    found = sharing(halves, gap_keys(F.col("line"))).checkpoint()
-    keys = variants(found)
+    cut = lines.select("at", F.explode(gaps(F.col("line"))).alias("gap")).select("at", "gap", "gap.key")
+    matched = cut.join(shared_keys(cut), "key", "left_semi").groupBy("at").agg(F.collect_list("gap").alias("gaps"))
+    found = lines.join(matched, "at").checkpoint()
+    keys = (found.select("at", "line", F.explode("gaps").alias("gap"))
+            .select("at", F.explode(variants(F.col("line"), F.col("gap"))).alias("k")).select("at", "k.key", "k.whole"))
     # Lines that changed one character are alike both ways; shorter and longer lines only with each other.
     first = keys.groupBy("key").agg(
         F.min(F.when(F.coalesce("whole", F.lit(True)), F.col("at"))).alias("short"),
@@ -86,7 +108,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     earliest = F.when(F.col("whole").isNull() | ~F.col("whole"), F.col("short")).otherwise(F.col("long"))
     pairs = keys.join(first.drop("n"), "key").select("at", earliest.alias("earlier")).filter("earlier < at").distinct()
     texts = found.select(F.col("at").alias("earlier"), F.col("line").alias("other"))
-    return (pairs.join(found, "at").join(texts, "earlier")
+    return (pairs.join(found.select("at", "line"), "at").join(texts, "earlier")
             .filter(F.levenshtein("line", "other", 1) == 1).select("at").distinct())
 
 
@@ -99,14 +121,20 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     Documents without repeats, null texts included, have no row. Rows equal in doc_id and text count as one
     document.
     """
-    checkpoint_root(docs.sparkSession)
     lines = split_lines(docs, min_chars)
     # Two 64-bit hashes tell lines apart at any number of lines.
-    hashed = lines.select("at", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
-    firsts = hashed.groupBy("h", "g").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
-    again = hashed.join(firsts.filter("n > 1"), ["h", "g"]).filter("at <> first").select("at")
-    distinct = lines.join(firsts.select(F.col("first").alias("at")), "at", "left_semi").dropDuplicates(["at"])
-    return again.union(near_repeats(distinct)).groupBy("at.doc_id", "at.version").agg(F.sort_array(F.collect_set("at.place")).alias("places"))
+    hashed = lines.select("at", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"), end_keys(F.col("line")).alias("ends"))
+    path = fresh_folder(docs.sparkSession, "lines")
+    (hashed.groupBy("h", "g").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("ends").alias("ends"))
+     .write.parquet(path))
+    firsts = docs.sparkSession.read.parquet(path)
+    again = hashed.join(firsts.filter("n > 1").select("h", "g", "first"), ["h", "g"]).filter("at <> first").select("at")
+    ends = firsts.select(F.col("first").alias("at"), F.explode("ends").alias("key"))
+    likely = ends.join(shared_keys(ends), "key", "left_semi").select("at").distinct()
+    path = fresh_folder(docs.sparkSession, "likely-lines")
+    perhaps_among(lines, likely, "at").join(likely, "at", "left_semi").dropDuplicates(["at"]).write.parquet(path)
+    return (again.union(near_repeats(docs.sparkSession.read.parquet(path))).groupBy("at.doc_id", "at.version")
+            .agg(F.sort_array(F.collect_set("at.place")).alias("places")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
