@@ -4,8 +4,8 @@ Random orders of all shingles make pivots of single shingles: a document's neare
 first of its shingles there. Documents that agree on three pivots at once form a region, and every document
 is replicated to one region for each of many triples, so that two documents within the wanted distance share
 a region but for a chance below one in ten million. Inside a region one document is the pivot: its exact
-distances link the documents near it, and the triangle inequality rules out pairs whose distances to it
-differ too much. What is left unlinked joins again, pair by pair, until every region is settled.
+distances link the documents near it. Documents of a region that are not yet in one group join again on their
+rarest shingles, and the triangle inequality rules out pairs whose distances to a pivot differ too much.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from consigna.llm.tokens import in_small_slices
 from consigna.session import checkpoint_root
@@ -109,6 +110,45 @@ def measure_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long, shared long, n_a long, n_b long")
 
 
+def possible_links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``docs`` from different components that can still be linked, every linked one included.
+
+    ``docs`` has doc, component, and its nearest ``pivot`` with the distance ``far``. All sets are put in one
+    order, rare shingles first. The first shingle that two linked sets share then stands early in both, so
+    documents whose own edits fill that part meet no others. Two documents of one pivot are also ruled out
+    if their distances to it differ by more than a link's distance.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_small_slices(batches, "shingles"):
+            own = [np.frombuffer(v.as_buffer(), np.int64) for v in part["shingles"]]
+            if own:
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part["doc_id"].to_numpy(), list(map(len, own)))), pa.array(np.concatenate(own))],
+                                                 names=["doc", "shingle"])
+
+    sized = sets.join(docs.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").checkpoint()
+    every = sized.mapInArrow(spread, "doc long, shingle long")
+    common = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs")).filter("n_docs > 1")
+    own = Window.partitionBy("doc")
+    sizes = sized.select(F.col("doc_id").alias("doc"), (F.octet_length("shingles") / 8).cast("long").alias("n"))
+    # Shingles that no other document has come first; they only count towards the places of the others.
+    placed = (every.join(common, "shingle").withColumns({"n_common": F.count(F.lit(1)).over(own),
+                                                         "rank": F.row_number().over(own.orderBy("n_docs", "shingle"))})
+              .join(sizes, "doc").withColumn("left", F.col("n_common") - F.col("rank") + 1)
+              .filter(100 * F.col("left") >= percent * F.col("n"))
+              .join(docs, "doc").select("shingle", "doc", "n", "left", "component", "pivot", "far").checkpoint())
+    # Of two components at a shingle one is not its largest, so members of that one need not meet each other.
+    largest = (placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("n_components"))
+               .filter("n_components > 1").drop("n_components"))
+    met = placed.join(largest, "shingle")
+    one, two = met.filter("component <> largest").alias("x"), met.alias("y")
+    pairs = one.join(two, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                     & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.doc") < F.col("y.doc")))
+                     & ((100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n")))
+                     & ((F.col("x.pivot") != F.col("y.pivot")) | (F.abs(F.col("x.far") - F.col("y.far")) <= 1 - percent / 100 + 1e-9)))
+    return pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc`` and ``component``, the smallest document it reaches, for the documents of links (a, b).
 
@@ -161,18 +201,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = first.filter(linked).select("a", "b")
     groups = components(links)
 
-    # Members of a region that lie in different groups may still be linked, unless their distances to the
-    # region's pivot differ by more than a link's distance.
-    distance = 1 - F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
-    known = first.select(F.col("a").alias("pivot"), F.col("b").alias("doc"), distance.alias("far"))
-    own = (members.filter("doc <> pivot").join(known, ["pivot", "doc"]).join(groups, "doc", "left")
-           .select("region", "doc", "far", F.coalesce("component", "doc").alias("component")))
+    # Members of a region that lie in different groups may still be linked.
+    own = members.filter("doc <> pivot").join(groups, "doc", "left").select("region", "doc", F.coalesce("component", "doc").alias("component"))
     mixed_regions = own.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("region")
-    own = own.join(mixed_regions, "region", "left_semi").checkpoint()
-    other = own.toDF("region", "doc_b", "far_b", "component_b")
-    rest = (own.join(other, "region").filter((F.col("doc") < F.col("doc_b")) & (F.col("component") != F.col("component_b"))
-                                             & (F.abs(F.col("far") - F.col("far_b")) <= 1 - percent / 100 + 1e-9))
-            .select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct())
+    distance = 1 - F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
+    nearest = first.groupBy(F.col("b").alias("doc")).agg(F.min(F.struct(distance.alias("far"), F.col("a").alias("pivot"))).alias("cell"))
+    open_docs = (own.join(mixed_regions, "region", "left_semi").select("doc", "component").distinct()
+                 .join(nearest, "doc").select("doc", "component", "cell.*").checkpoint())
+    rest = possible_links(sets, open_docs, percent)
     more = measure_pairs(rest.join(pairs, ["a", "b"], "left_anti"), sets).filter(linked).select("a", "b").checkpoint()
     if not more.isEmpty():
         groups = components(links.union(more))
