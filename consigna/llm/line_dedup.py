@@ -89,6 +89,13 @@ def perhaps_among(rows: DataFrame, some: DataFrame, column: str, blocks: int = 4
     return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(slot) == F.col("block")) & hit, "left_semi")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and read back from a table in the shared folder."""
+    path = fresh_folder(rows.sparkSession, "lines")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def shared_keys(keyed: DataFrame) -> DataFrame:
     """The keys that occur more than once."""
     return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
@@ -96,9 +103,9 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """``at`` of every line that is one edit from an earlier line. ``lines`` holds distinct lines."""
-    cut = lines.select("at", F.explode(gaps(F.col("line"))).alias("gap")).select("at", "gap", "gap.key")
+    cut = stored(lines.select("at", F.explode(gaps(F.col("line"))).alias("gap")).select("at", "gap", "gap.key"))
     matched = cut.join(shared_keys(cut), "key", "left_semi").groupBy("at").agg(F.collect_list("gap").alias("gaps"))
-    found = lines.join(matched, "at").checkpoint()
+    found = stored(lines.join(matched, "at"))
     keys = (found.select("at", "line", F.explode("gaps").alias("gap"))
             .select("at", F.explode(variants(F.col("line"), F.col("gap"))).alias("k")).select("at", "k.key", "k.whole"))
     # Lines that changed one character are alike both ways; shorter and longer lines only with each other.
@@ -124,16 +131,12 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     lines = split_lines(docs, min_chars)
     # Two 64-bit hashes tell lines apart at any number of lines.
     hashed = lines.select("at", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"), end_keys(F.col("line")).alias("ends"))
-    path = fresh_folder(docs.sparkSession, "lines")
-    (hashed.groupBy("h", "g").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("ends").alias("ends"))
-     .write.parquet(path))
-    firsts = docs.sparkSession.read.parquet(path)
+    firsts = stored(hashed.groupBy("h", "g").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("ends").alias("ends")))
     again = hashed.join(firsts.filter("n > 1").select("h", "g", "first"), ["h", "g"]).filter("at <> first").select("at")
     ends = firsts.select(F.col("first").alias("at"), F.explode("ends").alias("key"))
     likely = ends.join(shared_keys(ends), "key", "left_semi").select("at").distinct()
-    path = fresh_folder(docs.sparkSession, "likely-lines")
-    perhaps_among(lines, likely, "at").join(likely, "at", "left_semi").dropDuplicates(["at"]).write.parquet(path)
-    return (again.union(near_repeats(docs.sparkSession.read.parquet(path))).groupBy("at.doc_id", "at.version")
+    distinct = stored(perhaps_among(lines, likely, "at").join(likely, "at", "left_semi").dropDuplicates(["at"]))
+    return (again.union(near_repeats(distinct)).groupBy("at.doc_id", "at.version")
             .agg(F.sort_array(F.collect_set("at.place")).alias("places")))
 
 
