@@ -87,7 +87,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 8_192, query_rows: int = 4_096) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 10_000, query_rows: int = 5_000) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every row that ``is_query`` marks.
 
     ``vectors`` has vec_id and vector (array<double> of whole numbers with products below 2^53); other
@@ -98,9 +98,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int =
     query, which a last window reduces to ``k``.
     """
     checkpoint_root(vectors.sparkSession)
-    rows = vectors.select("vec_id", "vector", is_query.alias("is_query")).dropDuplicates(["vec_id"])
-    blocks = vector_blocks(rows, block_rows).checkpoint()
-    queries = vector_blocks(rows.filter("is_query"), query_rows).select(
+    n_rows, n_queries = vectors.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
+
+    def gathered(rows: DataFrame, n: int, size: int) -> DataFrame:
+        """Blocks as full as they can be, since every block of queries meets every block of vectors."""
+        return vector_blocks(rows.select("vec_id", "vector").dropDuplicates(["vec_id"]).coalesce(max(1, -(-n // size))), size)
+
+    blocks = gathered(vectors, n_rows, block_rows).checkpoint()
+    queries = gathered(vectors.filter(is_query), n_queries, query_rows).select(
         F.col("vec_ids").alias("query_ids"), F.col("dims").alias("query_dims"), F.col("vectors").alias("queries"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
