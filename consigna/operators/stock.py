@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consigna.functions.constants import DEFAULT_STORAGE_RATE
-from consigna.operators.tariffs import subject_tariffs
+from consigna.operators.tariffs import tariff_table
 
 
 def newest_extracts(stocks: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def with_storage_cost(stock: DataFrame, tariffs: DataFrame,
     The rate is the subject's tariff storage rate matched on exact text. ``default_rate`` replaces a
     missing rate (no tariff row, a NULL rate, or an ambiguous subject) but not a zero rate.
     """
-    rates = subject_tariffs(tariffs).select(F.col("subject").alias("_subject"),
+    rates = tariff_table(tariffs).select(F.col("subject").alias("_subject"),
                                             F.col("cost_storage").alias("_rate"))
     joined = stock.join(rates, stock["subject"] == rates["_subject"], "left")
     rate = F.coalesce(F.col("_rate"), F.lit(float(default_rate)))

@@ -52,17 +52,19 @@ def missing_predecessors(headers: DataFrame, lines: DataFrame, so_required: bool
     return out
 
 
-def predecessor_mismatches(headers: DataFrame, lines: DataFrame, fields=MISMATCH_FIELDS) -> DataFrame:
-    """Non-commission invoices that differ from a sales order their lines name, one row per differing
-    field (NULL equals NULL only). Orders that do not exist are skipped."""
+def predecessor_mismatches(headers: DataFrame, lines: DataFrame, fields=MISMATCH_FIELDS,
+                           link: str = "sales_order") -> DataFrame:
+    """Non-commission invoices that differ from a document their lines name in ``link`` (``sales_order``
+    or ``delivery_note``), one row per differing field (NULL equals NULL only): ``invoice``, ``link``
+    under its own name, ``field``. Named documents that do not exist are skipped."""
     inv = _non_commission_invoices(headers).select(F.col("name").alias("invoice"),
                                                    *[F.col(f).alias(f"_i_{f}") for f in fields])
-    links = (lines.filter(~is_blank("sales_order")).select("parent", "sales_order").distinct())
-    orders = headers.select(F.col("name").alias("_so"), *[F.col(f).alias(f"_o_{f}") for f in fields])
+    links = (lines.filter(~is_blank(link)).select("parent", link).distinct())
+    named = headers.select(F.col("name").alias("_named"), *[F.col(f).alias(f"_o_{f}") for f in fields])
     pairs = (links.join(inv, links["parent"] == inv["invoice"], "inner")
-             .join(orders, links["sales_order"] == orders["_so"], "inner"))
+             .join(named, links[link] == named["_named"], "inner"))
     diffs = F.array(*[F.when(~F.col(f"_i_{f}").eqNullSafe(F.col(f"_o_{f}")), F.lit(f)) for f in fields])
-    out = pairs.select("invoice", "sales_order", F.explode(diffs).alias("field"))
+    out = pairs.select("invoice", link, F.explode(diffs).alias("field"))
     return out.filter(F.col("field").isNotNull())
 
 

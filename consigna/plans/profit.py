@@ -343,7 +343,7 @@ def sale_profit(settlement: DataFrame, barcodes: DataFrame, items: DataFrame, le
     n = F.col("n")
     overhead = totals.select(F.try_divide(F.col("logistics"), n) + F.try_divide(storage, n)).scalar()
     costs = range_average_cost(ledger, start, end, warehouse, company)
-    out = resolve_items(lines.filter(is_sale), barcodes, items).join(costs, "item_code", "left")
+    out = resolve_items(lines.filter(is_sale), barcodes, items, details=costs)
     cost = F.coalesce(F.col("avg_cost"), F.lit(0.0))
     if corrected:
         cost = cost * F.col("quantity")

@@ -75,7 +75,7 @@ def seasonality(settlement: DataFrame, targets: list, whole_month: bool = True,
                 all_barcodes: bool = True) -> DataFrame:
     """Per non-blank barcode of SALE lines: for each target date ``i``, ``units_a_i`` (units in the
     month 12 months before the target's month), ``units_b_i`` (13 months before) and
-    ``coefficient_i = a / b``, or 1 when either is 0. One scan of the needed months.
+    ``coefficient_i = a / b``, or 1 when either is 0. Only lines of the needed months are de-duplicated.
 
     ``whole_month=False`` reproduces the report's bare end date: on a month's last day only sales at
     00:00:00 count. With ``all_barcodes=False`` only barcodes sold in the needed months appear, and
@@ -88,9 +88,7 @@ def seasonality(settlement: DataFrame, targets: list, whole_month: bool = True,
         end = add_months(m, 1) - dt.timedelta(days=1)
         w = in_range("sale_dt", m, end, whole_last_day=whole_month)
         window = w if window is None else window | w
-    if not all_barcodes:
-        lines = lines.filter(window)
-    lines = distinct_lines(lines, ["barcode", "sale_dt", "quantity"])
+    sold = distinct_lines(lines.filter(window), ["barcode", "sale_dt", "quantity"])
     aggs = []
     for i, t in enumerate(targets):
         a, b = season_months(t)
@@ -98,7 +96,9 @@ def seasonality(settlement: DataFrame, targets: list, whole_month: bool = True,
             end = add_months(m, 1) - dt.timedelta(days=1)
             inside = in_range("sale_dt", m, end, whole_last_day=whole_month)
             aggs.append(F.coalesce(F.sum(F.when(inside, F.col("quantity"))), F.lit(0)).cast("bigint").alias(f"{name}_{i}"))
-    per = lines.groupBy("barcode").agg(*aggs)
+    per = sold.groupBy("barcode").agg(*aggs)
+    if all_barcodes:
+        per = lines.select("barcode").distinct().join(per, "barcode", "left").fillna(0)
     for i in range(len(targets)):
         a, b = F.col(f"units_a_{i}"), F.col(f"units_b_{i}")
         per = per.withColumn(f"coefficient_{i}", F.when((a == 0) | (b == 0), F.lit(1.0)).otherwise(a / b))

@@ -58,7 +58,7 @@ def _dimension(dim: str, doc_type: str, suppliers: DataFrame | None):
             return F.col("project"), [], "project"
         if doc_type in BUYING_TYPES:
             return F.col("l_project"), [], "project"
-        raise ValueError("project-wise data is not available for this document type")
+        raise ValueError(f"{doc_type} documents cannot be grouped by project")
     raise ValueError(f"dimension must be one of {DIMENSIONS}")
 
 

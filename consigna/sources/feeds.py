@@ -24,7 +24,7 @@ from consigna.operators.stock import newest_extracts, with_storage_cost
 from consigna.session import checkpoint_root
 from consigna.sources.marketplace import FEEDS, read_pages
 from consigna.sources.schemas import ORDER_FEED, SALE_FEED, SETTLEMENT_LINES, STOCK_SNAPSHOTS, SUBJECT_TARIFFS
-from consigna.operators.tariffs import tariff_table
+from consigna.operators.tariffs import ambiguous_subjects, tariff_table
 from consigna.session import fresh_folder
 from consigna.sources.sinks import (append_new, empty_partitions, overwrite_partitions, read_stored,
                                     reload_table)
@@ -82,6 +82,14 @@ def load_stock(batch: DataFrame, tariffs: DataFrame, store: str,
     return read_stored(spark, store, STOCK_STORED)
 
 
+def log_ambiguous_subjects(tariffs: DataFrame, store: str) -> DataFrame:
+    """Add the subjects with more than one tariff row, whose stock got the default storage rate, to the list
+    kept beside the stock table ``store``; returns the list: ``subject``, ``n_rows``, ``logged_at``."""
+    path = f"{store.rstrip('/')}-ambiguous-subjects"
+    ambiguous_subjects(tariffs).withColumn("logged_at", F.localtimestamp()).write.mode("append").parquet(path)
+    return tariffs.sparkSession.read.parquet(path)
+
+
 def _merge_latest(batch: DataFrame, store: str, schema: StructType, key: str, order: list[str],
                   day_col: str = "last_change_date") -> DataFrame:
     """Merge a feed batch into a table partitioned by change day, keeping the newest version of each
@@ -142,7 +150,9 @@ def run_load_settlement_lines(spark: SparkSession, root: str, store: str | None
 def run_load_stock_feed(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     batch = read_landed(spark, table_path(root, "stock_snapshots"), STOCK_SNAPSHOTS)
     tariffs = read_landed(spark, table_path(root, "subject_tariffs"), SUBJECT_TARIFFS)
-    stored = load_stock(batch, tariffs, store or fresh_folder(spark, "stock"))
+    store = store or fresh_folder(spark, "stock")
+    stored = load_stock(batch, tariffs, store)
+    log_ambiguous_subjects(tariffs, store)
     return stored.select("last_change_date", "extract_date", "barcode", "warehouse_name", "nm_id", "quantity",
                          "quantity_full", "subject", "cost_storage")
 
