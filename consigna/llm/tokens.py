@@ -114,8 +114,9 @@ class RunEncoder(ABC):
         numbered = words.flatten().dictionary_encode()
         which = numbered.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         ids = self._known([" " + w for w in numbered.dictionary.to_numpy(zero_copy_only=False).tolist()])
-        heads = [self._slow(t) if o else self._known([h])[0] if h else b"" for t, o, h in zip(
-            (t.as_py() if o else "" for t, o in zip(texts, odd)), odd, numbered.dictionary.take(pa.array(which[first])).to_pylist())]
+        openings = numbered.dictionary.take(pa.array(which[first])).to_pylist()
+        plain = iter(self._known([h for h, o in zip(openings, odd) if h and not o]))
+        heads = [self._slow(t.as_py()) if o else next(plain) if h else b"" for t, o, h in zip(texts, odd, openings)]
         which[first] = len(ids) + np.arange(len(heads))
         sizes = np.array([len(x) // 4 for x in chain(ids, heads)], np.int64)
         flat = np.frombuffer(b"".join(chain(ids, heads)), "<u4")
@@ -133,12 +134,21 @@ class LibraryEncoder(RunEncoder):
         super().__init__({t.content: i for i, t in library.get_added_tokens_decoder().items()}, keep)
         self.tokenize = library.model.tokenize
 
+    @staticmethod
+    def _packed(tokens: list) -> bytes:
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
     def encode_runs(self, runs: list[str]) -> list[bytes]:
-        split, pieces = [PIECES.findall(r) for r in runs], {}
-        for p in set(chain.from_iterable(split)):
-            ids = [t.id for t in self.tokenize(p.encode().decode("latin-1").translate(BYTE_LETTERS))]
-            pieces[p] = struct.pack(f"<{len(ids)}I", *ids)
-        return [b"".join(map(pieces.__getitem__, s)) for s in split]
+        space, tokenize, pieces, found = BYTE_LETTERS[0x20], self.tokenize, {}, []
+        for r in runs:
+            if r[0] == " " and r.isascii() and r[1:].isalpha():  # a plain word is one piece and needs no cutting
+                found.append(self._packed(tokenize(space + r[1:])))
+                continue
+            for p in (split := PIECES.findall(r)):
+                if p not in pieces:
+                    pieces[p] = self._packed(tokenize(p.encode().decode("latin-1").translate(BYTE_LETTERS)))
+            found.append(b"".join(map(pieces.__getitem__, split)))
+        return found
 
 
 @lru_cache(maxsize=1)
