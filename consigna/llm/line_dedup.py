@@ -1,15 +1,14 @@
-"""Removes lines that repeat an earlier line exactly or but for one character.
-
-Equal lines are found by hash. Lines that differ by one inserted, lost or changed character are found by
-their deletion neighbourhood: every variant of a line with one character left out becomes a hashed key, and
-lines that share a key are one edit apart. Only lines that share their start or end with another line are
-looked at, and variants are only made inside a block around which two lines agree, since one edit leaves
-the rest intact. Each key is reduced to its earliest lines before anything is joined to it, so a line with
-very many near copies costs no more than a rare one.
+"""Removes lines that repeat an earlier line exactly or but for a few characters.
+
+Equal lines are found by hash. How many characters may differ grows with the length of a line. Lines that
+differ by so few edits have an unchanged piece in common if they are cut into one piece more than that, at
+nearly the same place. Lines that share a piece are compared by letter counts, then by their texts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,59 +23,59 @@ def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
             .select(F.struct("doc_id", "version", "place").alias("at"), "line"))
 
 
-def end_keys(line: Column) -> Column:
-    """Keys of a line's start and end. Two lines one edit apart have one of them in common.
-
-    Start and end are up to half as long as the shorter line. Their length grows in steps of an eighth or
-    less, so most lines need no second pair of keys for the case that they are the longer one.
-    """
-    def size(m: Column) -> Column:
-        step = F.greatest(F.pow(F.lit(2.0), F.floor(F.log2(m / 2)) - 2), F.lit(1.0))
-        return (F.floor(m / 2 / step) * step).cast("int")
-
-    n = F.length(line)
-    return F.array_distinct(F.array(*[F.xxhash64(F.lit(side), part(line, size(m))) for m in (n, n - 1)
-                                      for side, part in ((0, F.left), (1, F.right))]))
-
-
-def gaps(line: Column) -> Column:
-    """All ways to leave out one block: a ``key`` of the rest, and where the block lies.
+def rounded(n: Column) -> Column:
+    """``n`` rounded down in steps of an eighth to a quarter of it. Lines of one rounded length are cut alike."""
+    step = F.greatest(F.pow(F.lit(2.0), F.floor(F.log2(n)) - 2), F.lit(1.0))
+    return (F.floor(n / step) * step).cast("int")
 
-    Two lines one edit apart share the key of the block with the edit. A line takes part with its own
-    length (``same``) and, as the longer line of a pair, with one less. Long lines have more blocks, so that
-    neither the blocks nor their number grow in proportion.
-    """
-    n = F.length(line)
 
-    def ways(m: Column, same: bool) -> Column:
-        size = F.ceil(m / F.greatest(F.lit(8), F.ceil(F.sqrt(m) / 4))).cast("int")
+def allowed_edits(size: Column, edits: int, min_chars: int) -> Column:
+    """How many edits two lines may be apart if the shorter one has the rounded length ``size``: ``edits``, and
+    one more for each doubling beyond ``min_chars``."""
+    return edits + F.floor(F.log2(F.greatest(size / min_chars, F.lit(1.0)))).cast("int")
 
-        def way(j: Column) -> Column:
-            rest = F.greatest(m - size * (j + 1), F.lit(0))
-            return F.struct(F.xxhash64(m, j, F.left(line, size * j), F.right(line, rest)).alias("key"),
-                            (size * j).alias("start"), (n - rest).alias("stop"), F.lit(same).alias("same"))
 
-        return F.transform(F.sequence(F.lit(0), F.ceil(m / size).cast("int") - 1), way)
+def letter_counts(line: Column) -> Column:
+    """How often eight frequent letters occur, up to 255 each, in one number."""
+    counts = [F.shiftleft(F.least(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c))), F.lit(255)).cast("long"), 8 * i)
+              for i, c in enumerate("etaonisr")]
+    return reduce(Column.bitwiseOR, counts)
 
-    return F.concat(ways(n, True), ways(n - 1, False))
 
+def counts_apart(a: Column, b: Column) -> Column:
+    """The sum of the differences of two ``letter_counts``. One edit changes it by at most two."""
+    def count(x: Column, i: int) -> Column:
+        return F.shiftrightunsigned(x, 8 * i).bitwiseAND(F.lit(255))
 
-def variants(line: Column, gap: Column) -> Column:
-    """The deletion neighbourhood of a line inside one block: hashed keys, and whether each is of the
-    ``whole`` line (null where both lines of a pair lose a character at the same place)."""
-    block = F.substring(line, gap["start"] + 1, gap["stop"] - gap["start"])
+    return reduce(Column.__add__, [F.abs(count(a, i) - count(b, i)) for i in range(8)])
 
-    def without(kind: int, whole: bool | None, place: bool) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(block)), lambda i: F.struct(
-            F.xxhash64(F.lit(kind), gap["key"], i if place else F.lit(0), F.concat(F.left(block, i - 1), F.right(block, F.length(block) - i))).alias("key"),
-            F.lit(whole).cast("boolean").alias("whole")))
 
-    itself = F.array(F.struct(F.xxhash64(F.lit(1), gap["key"], F.lit(0), block).alias("key"), F.lit(True).alias("whole")))
-    return F.when(gap["same"], F.concat(without(0, None, True), itself)).otherwise(without(1, False, False))
+def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> DataFrame:
+    """``key`` of pieces of each line, with its other columns and the ``allowed`` edits.
 
-
-def perhaps_among(rows: DataFrame, some: DataFrame, column: str, blocks: int = 4096) -> DataFrame:
-    """Those of ``rows`` whose ``column`` may occur in ``some``; all that do are kept.
+    A line is cut into one piece more than the edits allowed. Of two lines that are close enough, one piece
+    i of the first stands unchanged in the second, with at most i edits before it and the others after it.
+    The first half of the pieces is counted from the start and the rest from the end, so that few places have to
+    be tried: those are the ``moved`` pieces. A line takes part with each rounded length that a shorter
+    partner may have.
+    """
+    n, others = F.length("line"), [c for c in lines.columns if c != "line"]
+    sizes = F.array_distinct(F.transform(F.sequence(F.lit(0), allowed_edits(n, edits, min_chars)), lambda j: rounded(F.greatest(n - j, F.lit(1)))))
+    cut = lines.select(*others, "line", F.explode(sizes).alias("size")).filter(F.col("size") >= rounded(F.lit(min_chars)))
+    cut = cut.select("*", allowed_edits(F.col("size"), edits, min_chars).alias("allowed"))
+    cut = cut.select("*", F.explode(F.sequence(F.lit(0), F.col("allowed"))).alias("i"))
+    after, width = F.col("allowed") - F.col("i"), F.floor(F.col("size") / (F.col("allowed") + 1)).cast("int")
+    start = F.when(F.col("i") <= after, F.col("i") * width).otherwise(n - (after + 1) * width)
+    by = F.lit(0)
+    if moved:
+        reach = F.least("i", after)
+        cut, by = cut.select("*", F.explode(F.sequence(-reach, reach)).alias("by")).filter("by <> 0"), F.col("by")
+    return cut.select(*others, "allowed", F.xxhash64("size", "i", F.substring("line", start + by + 1, width)).alias("key"))
+
+
+def perhaps_among(rows: DataFrame, some: DataFrame, column: str, how: str = "left_semi", blocks: int = 4096) -> DataFrame:
+    """Those of ``rows`` whose ``column`` may occur in ``some``; all that do are kept. With ``how`` left_anti,
+    the others.
 
     Where few do, this saves the others a shuffle. ``some`` becomes a bitmap of at most ``blocks`` rows of
     4 kB, which is broadcast; the fuller it is, the more rows pass.
@@ -86,7 +85,7 @@ def perhaps_among(rows: DataFrame, some: DataFrame, column: str, blocks: int = 4
     place = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     hit = F.getbit(byte, (place % 8).cast("int")) == 1
-    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(slot) == F.col("block")) & hit, "left_semi")
+    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(slot) == F.col("block")) & hit, how)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -101,27 +100,39 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
-    """``at`` of every line that is one edit from an earlier line. ``lines`` holds distinct lines."""
-    cut = stored(lines.select("at", F.explode(gaps(F.col("line"))).alias("gap")).select("at", "gap", "gap.key"))
-    matched = cut.join(shared_keys(cut), "key", "left_semi").groupBy("at").agg(F.collect_list("gap").alias("gaps"))
-    found = stored(lines.join(matched, "at"))
-    keys = (found.select("at", "line", F.explode("gaps").alias("gap"))
-            .select("at", F.explode(variants(F.col("line"), F.col("gap"))).alias("k")).select("at", "k.key", "k.whole"))
-    # Lines that changed one character are alike both ways; shorter and longer lines only with each other.
-    first = keys.groupBy("key").agg(
-        F.min(F.when(F.coalesce("whole", F.lit(True)), F.col("at"))).alias("short"),
-        F.min(F.when(~F.coalesce("whole", F.lit(False)), F.col("at"))).alias("long"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    earliest = F.when(F.col("whole").isNull() | ~F.col("whole"), F.col("short")).otherwise(F.col("long"))
-    pairs = keys.join(first.drop("n"), "key").select("at", earliest.alias("earlier")).filter("earlier < at").distinct()
-    texts = found.select(F.col("at").alias("earlier"), F.col("line").alias("other"))
-    return (pairs.join(found.select("at", "line"), "at").join(texts, "earlier")
-            .filter(F.levenshtein("line", "other", 1) == 1).select("at").distinct())
-
-
-def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+def near_repeats(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """``at`` of every line that is few edits from an earlier line. ``lines`` holds distinct lines with their
+    ``letters``; rows may recur."""
+    slim = lines.select("at", "letters", "line")
+    fixed = piece_keys(slim, edits, min_chars, moved=False)
+    moved = stored(perhaps_among(piece_keys(slim, edits, min_chars, moved=True), fixed, "key"))
+    wanted = shared_keys(fixed).union(moved.select("key"))
+    known = stored(perhaps_among(fixed, wanted, "key").dropDuplicates(["key", "at"]))
+    tried = known.union(moved)
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """Those pairs of lines that are close enough, by their texts."""
+        pairs = stored(pairs.groupBy("at", "earlier").agg(F.max("allowed").alias("allowed")))
+        ends = pairs.select("at").union(pairs.select("earlier")).distinct()
+        texts = stored(perhaps_among(lines.select("at", "line"), ends, "at").join(ends, "at", "left_semi").dropDuplicates(["at"]))
+        other = texts.select(F.col("at").alias("earlier"), F.col("line").alias("other"))
+        return (pairs.join(texts, "at").join(other, "earlier")
+                .filter(F.call_function("levenshtein", F.col("line"), F.col("other"), F.col("allowed")) >= 0).select("at").distinct())
+
+    alike = counts_apart(F.col("letters"), F.col("other_letters")) <= 2 * F.col("allowed")
+    # Most members of a large group of near copies are close to its first line, and need no other partner.
+    first = known.groupBy("key").agg(F.min(F.struct("at", "letters")).alias("first")).select(
+        "key", F.col("first.at").alias("earlier"), F.col("first.letters").alias("other_letters"))
+    settled = stored(close(tried.join(first, "key").filter((F.col("earlier") < F.col("at")) & alike)))
+    other = known.select("key", F.col("at").alias("earlier"), F.col("letters").alias("other_letters"))
+    rest = tried.join(settled, "at", "left_anti")
+    return settled.union(close(rest.join(other, "key").filter((F.col("earlier") < F.col("at")) & alike)))
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = 20, edits: int = 2) -> DataFrame:
     """Where documents repeat earlier lines: doc_id, ``version`` (a hash of the text) and the ascending
-    ``places`` (from 0) of every line that equals an earlier line or is one edit from one.
+    ``places`` (from 0) of every line that equals an earlier line or is few edits from one: ``edits``
+    inserted, lost or changed characters, and one more each time the length doubles beyond ``min_chars``.
 
     Earlier means a smaller doc_id, then a smaller place in the document. A line counts if any earlier line
     is that close, also one that is a repeat itself. Lines under ``min_chars`` characters do not take part.
@@ -130,23 +141,23 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """
     lines = split_lines(docs, min_chars)
     # Two 64-bit hashes tell lines apart at any number of lines.
-    hashed = lines.select("at", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"), end_keys(F.col("line")).alias("ends"))
-    firsts = stored(hashed.groupBy("h", "g").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("ends").alias("ends")))
-    again = hashed.join(firsts.filter("n > 1").select("h", "g", "first"), ["h", "g"]).filter("at <> first").select("at")
-    ends = firsts.select(F.col("first").alias("at"), F.explode("ends").alias("key"))
-    likely = ends.join(shared_keys(ends), "key", "left_semi").select("at").distinct()
-    distinct = stored(perhaps_among(lines, likely, "at").join(likely, "at", "left_semi").dropDuplicates(["at"]))
-    return (again.union(near_repeats(distinct)).groupBy("at.doc_id", "at.version")
+    hashed = lines.select("at", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
+    firsts = hashed.groupBy("h", "g").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    again = stored(hashed.join(firsts, ["h", "g"]).filter("at <> first").select("at"))
+    # Only lines that may be copies are shuffled.
+    distinct = perhaps_among(lines, again, "at", "left_anti").union(perhaps_among(lines, again, "at").join(again, "at", "left_anti"))
+    near = near_repeats(stored(distinct.select("*", letter_counts(F.col("line")).alias("letters"))), edits, min_chars)
+    return (again.union(near).groupBy("at.doc_id", "at.version")
             .agg(F.sort_array(F.collect_set("at.place")).alias("places")))
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, edits: int = 2) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds.
 
     All rows and columns are kept; ``n_removed`` is added (and replaced if present). A document may lose all
     its lines: its text is then empty. Null texts stay null.
     """
-    gone = repeated_lines(docs, min_chars).toDF("gone_doc", "gone_version", "places")
+    gone = repeated_lines(docs, min_chars, edits).toDF("gone_doc", "gone_version", "places")
     places = gone["places"]
     text = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~F.array_contains(places, i)), "\n")
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_doc"]) & (F.xxhash64(docs["text"]) == gone["gone_version"]), "left")

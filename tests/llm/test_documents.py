@@ -22,6 +22,36 @@ def test_repeated_lines_go_also_with_one_character_changed(spark):
     assert rows[6].n_removed == 0 and rows[7].text == "" and rows[6].places == 1
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        last, row = row, [i + 1]
+        for j, y in enumerate(b):
+            row.append(min(last[j] + (x != y), last[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+def test_repeated_lines_go_with_more_changes_the_longer_they_are(spark):
+    # Random letters with random changes, made up for the test.
+    rng = np.random.default_rng(5)
+    lines = []
+    for n in [20, 21, 24, 31, 33, 39, 40, 42, 63, 65, 80, 83, 120, 161] * 3:
+        lines.append("".join(rng.choice(list("abcdeü "), n)))
+        for changes in range(1, 7):
+            line = list(lines[-changes])
+            for _ in range(changes):
+                at = int(rng.integers(len(line)))
+                line[at:at + int(rng.integers(2))] = rng.choice(["", "x", "e"], 1)
+            lines.append("".join(line))
+    lines = [x for x in lines if len(x) >= 20]
+    want = []
+    for i, line in enumerate(lines):
+        allowed = [2 + sum(min(len(line), len(x)) >= 20 * 2 ** d for d in range(1, 5)) for x in lines[:i]]
+        want.append(any(abs(len(line) - len(x)) <= k and edit_distance(line, x) <= k for x, k in zip(lines, allowed)))
+    got = {r.doc_id: r.n_removed for r in line_dedup.drop_repeated_lines(frame(spark, lines)).collect()}
+    assert [bool(got[i]) for i in range(len(lines))] == want and 50 < sum(want) < len(want) - 50
+
+
 def test_near_duplicates_form_groups(spark):
     words = [f"w{i}" for i in range(200)]
     near = [*words[:100], "other", *words[101:]]
