@@ -59,7 +59,9 @@ def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> Dat
     be tried: those are the ``moved`` pieces. A line takes part with each rounded length that a shorter
     partner may have.
     """
-    n, others = F.length("line"), [c for c in lines.columns if c != "line"]
+    others = [c for c in lines.columns if c != "line"]
+    # With four bytes a character, a piece is found without counting characters from the start.
+    lines, n = lines.withColumn("line", F.encode("line", "UTF-32")), (F.octet_length("line") / 4).cast("int")
     sizes = F.array_distinct(F.transform(F.sequence(F.lit(0), allowed_edits(n, edits, min_chars)), lambda j: rounded(F.greatest(n - j, F.lit(1)))))
     cut = lines.select(*others, "line", F.explode(sizes).alias("size")).filter(F.col("size") >= rounded(F.lit(min_chars)))
     cut = cut.select("*", allowed_edits(F.col("size"), edits, min_chars).alias("allowed"))
@@ -70,7 +72,7 @@ def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> Dat
     if moved:
         reach = F.least("i", after)
         cut, by = cut.select("*", F.explode(F.sequence(-reach, reach)).alias("by")).filter("by <> 0"), F.col("by")
-    return cut.select(*others, "allowed", F.xxhash64("size", "i", F.substring("line", start + by + 1, width)).alias("key"))
+    return cut.select(*others, "allowed", F.xxhash64("size", "i", F.substring("line", 4 * (start + by) + 1, 4 * width)).alias("key"))
 
 
 def perhaps_among(rows: DataFrame, some: DataFrame, column: str, how: str = "left_semi", blocks: int = 4096) -> DataFrame:
