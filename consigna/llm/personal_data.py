@@ -94,29 +94,34 @@ def marked_words(texts: list[str]) -> Words:
             start.append(a)
             end.append(a + len(core))
             features.append([f"shape {shape}", f"digits {min(len(digits), 20)}", f"before {before[-1].lower() if before else ''}",
-                             f"sign {text[a - 1:a] if a else ''}", f"at {'@' in core}", f"dots {min(core.count('.'), 4)}"])
+                             f"sign {text[a - 1:a] if a else ''}", f"at {'@' in core}", f"dots {min(core.count('.'), 4)}",
+                             f"check {luhn(digits) if 16 <= len(digits) <= 19 else ''}"])
             # Numbers resemble each other by their last seven digits, so prefixes and spacing do not matter.
             alike.append(digits[-7:] if len(digits) >= 7 and "@" not in core else core.lower())
     return Words(np.array(doc, np.int64), np.array(start, np.int64), np.array(end, np.int64), features, alike)
 
 
 def links(words: Words, near: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Chain links between words at most ``near`` characters apart, and skip links from each word to the
-    next one like it in the same document."""
+    """Chain links between words at most ``near`` characters apart, and skip links from each word that has
+    others like it in its document to a node they share. Shared nodes are numbered after the words."""
     n = len(words.doc)
     follows = (words.doc[1:] == words.doc[:-1]) & (words.start[1:] - words.end[:-1] <= near)
     chain = np.flatnonzero(follows)
-    last: dict[tuple[int, str], int] = {}
-    skip = []
+    groups: dict[tuple[int, str], list[int]] = {}
     for i in range(n):
         if len(words.alike[i]) >= 6:
-            key = (int(words.doc[i]), words.alike[i])
-            if key in last:
-                skip.append((last[key], i))
-            last[key] = i
+            groups.setdefault((int(words.doc[i]), words.alike[i]), []).append(i)
+    skip = [(i, n + g) for g, members in enumerate(m for m in groups.values() if len(m) > 1) for i in members]
     return np.stack([chain, chain + 1], 1), np.array(skip, np.int64).reshape(-1, 2)
 
 
+def shared_labels(labels: np.ndarray, skip: np.ndarray) -> np.ndarray:
+    """``labels`` with those of the shared nodes: the label of a recognised word linked to it, else 0."""
+    nodes = np.zeros(skip[:, 1].max() + 1 - len(labels) if len(skip) else 0, np.int64)
+    np.maximum.at(nodes, skip[:, 1] - len(labels), labels[skip[:, 0]])
+    return np.concatenate([labels, nodes])
+
+
 def known_labels(words: Words, found: list[dict[str, list[Span]]]) -> np.ndarray:
     """0 for words outside all pattern spans, else 1 + the number of the kind they overlap."""
     labels = np.zeros(len(words.doc), np.int64)
@@ -138,13 +143,19 @@ class SkipChainField:
     chain: np.ndarray
     skip: np.ndarray
 
-    def beliefs(self, words: Words, known: np.ndarray, rounds: int = 12) -> np.ndarray:
-        """Label probabilities of each word. Words that patterns found keep their label."""
-        unary = np.stack([self.prior + sum(self.weights.get(f, 0) for f in fs) for fs in words.features])
+    def beliefs(self, words: Words, known: np.ndarray, rounds: int = 1_000) -> np.ndarray:
+        """Label probabilities of each word. Words that patterns found keep their label, and so does the node
+        they share with words like them, however many those are. Messages pass until they settle; ``rounds``
+        ends those that never do."""
+        chain, skip = links(words)
+        known = shared_labels(known, skip)
+        unary = np.zeros((len(known), len(self.prior)))
+        # A word of a shape that no text had in learning, such as a hash, is no entity unless one like it is.
+        strange = np.eye(len(self.prior))[0] * 8
+        unary[:len(words.doc)] = [self.prior + sum(self.weights.get(f, strange if f.startswith("shape ") else 0) for f in fs) for fs in words.features]
         fixed = known > 0
         unary[fixed] = -30
         unary[fixed, known[fixed]] = 0
-        chain, skip = links(words)
         edges = np.concatenate([chain, chain[:, ::-1], skip, skip[:, ::-1]])
         tables = np.exp(np.concatenate([np.repeat(t[None], len(e), 0) for t, e in (
             (self.chain, chain), (self.chain.T, chain), (self.skip, skip), (self.skip.T, skip))]))
@@ -156,9 +167,13 @@ class SkipChainField:
             out = total[edges[:, 0]] - messages[back]
             out = np.exp(out - out.max(1, keepdims=True))
             new = np.log(np.einsum("ei,eij->ej", out, tables))
-            messages = 0.5 * messages + 0.5 * (new - new.max(1, keepdims=True))
+            change = new - new.max(1, keepdims=True) - messages
+            messages = messages + 0.5 * change
             total = unary.copy()
             np.add.at(total, edges[:, 1], messages)
+            if np.abs(change).max() < 1e-3:
+                break
+        total = total[:len(words.doc)]
         chance = np.exp(total - total.max(1, keepdims=True))
         return chance / chance.sum(1, keepdims=True)
 
@@ -169,6 +184,8 @@ def train(texts: list[str], rounds: int = 200) -> SkipChainField:
     found = [find_patterns(t) for t in texts]
     words = marked_words(texts)
     labels, n = known_labels(words, found), len(KINDS) + 1
+    chain, skip = links(words)
+    nodes = shared_labels(labels, skip)
     seen = Counter(f for fs in words.features for f in fs)
     index = {f: i for i, f in enumerate(sorted(f for f, c in seen.items() if c >= 3))}
     rows = np.array([i for i, fs in enumerate(words.features) for f in fs if f in index], np.int64)
@@ -186,10 +203,9 @@ def train(texts: list[str], rounds: int = 200) -> SkipChainField:
     def pair(edges: np.ndarray, agree: float) -> np.ndarray:
         """``agree`` pseudo-counts on equal labels stand for links that the sample may lack."""
         both = np.outer(share, share) + agree * np.diag(share)
-        np.add.at(both, (labels[edges[:, 0]], labels[edges[:, 1]]), 1)
+        np.add.at(both, (nodes[edges[:, 0]], nodes[edges[:, 1]]), 1)
         return np.log(both / both.sum()) - np.log(np.outer(share, share))
 
-    chain, skip = links(words)
     return SkipChainField({f: w[i] for f, i in index.items()}, prior, pair(chain, 1), pair(skip, 20))
 
 

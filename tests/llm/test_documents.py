@@ -80,6 +80,13 @@ def test_patterns_and_repeated_numbers():
     assert len(base["phone"]) == 1 and len(spans["phone"]) == 2
 
 
+def test_bare_repeats_are_found_however_many_and_where_they_are_common():
+    # Made-up numbers, for the test.
+    model = personal_data.train([f"call +1555010{i:04} now or {i} then" for i in range(60)])
+    (_, spans), = personal_data.find_all(["call +15550109999 now" + ", again or later 5550109999 will do" * 100], model)
+    assert len(spans["phone"]) == 101
+
+
 def test_personal_data_on_odd_rows(spark):
     docs = frame(spark, [None, "", "no data"])
     rows = personal_data.find_personal_data(docs, personal_data.fit_field(docs)).orderBy("doc_id").collect()
