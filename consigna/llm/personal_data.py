@@ -180,12 +180,16 @@ class SkipChainField:
 
 def train(texts: list[str], rounds: int = 200) -> SkipChainField:
     """Learn the potentials piece by piece from texts in which the patterns mark the entities: a softmax
-    over the features, and how often linked words carry each two labels beyond chance."""
+    over the features, and how often linked words carry each two labels beyond chance. Words like a marked one in the same text
+    count as marked too."""
     found = [find_patterns(t) for t in texts]
     words = marked_words(texts)
     labels, n = known_labels(words, found), len(KINDS) + 1
     chain, skip = links(words)
     nodes = shared_labels(labels, skip)
+    bare = labels[skip[:, 0]] == 0
+    labels[skip[bare, 0]] = nodes[skip[bare, 1]]
+    nodes[:len(labels)] = labels
     seen = Counter(f for fs in words.features for f in fs)
     index = {f: i for i, f in enumerate(sorted(f for f, c in seen.items() if c >= 3))}
     rows = np.array([i for i, fs in enumerate(words.features) for f in fs if f in index], np.int64)

@@ -82,7 +82,7 @@ def test_patterns_and_repeated_numbers():
 
 def test_bare_repeats_are_found_however_many_and_where_they_are_common():
     # Made-up numbers, for the test.
-    model = personal_data.train([f"call +1555010{i:04} now or {i} then" for i in range(60)])
+    model = personal_data.train([f"call +1555010{i:04} now or {i} then" + f", again 555010{i:04} or so" * 8 for i in range(60)])
     (_, spans), = personal_data.find_all(["call +15550109999 now" + ", again or later 5550109999 will do" * 100], model)
     assert len(spans["phone"]) == 101
 
