@@ -217,14 +217,13 @@ def find_all(texts: list[str], field: SkipChainField, sure: float = 0.9) -> list
     """For each text, the patterns' spans and those spans with the ones that the field adds."""
     base = [find_patterns(t) for t in texts]
     merged = [{k: list(v) for k, v in b.items()} for b in base]
-    some = [i for i, b in enumerate(base) if any(b.values())]  # entities spread from known ones
-    words = marked_words([texts[i] for i in some])
+    words = marked_words(texts)
     if len(words.doc):
-        known = known_labels(words, [base[i] for i in some])
+        known = known_labels(words, base)
         chance = field.beliefs(words, known)
         best = chance.argmax(1)
         for i in np.flatnonzero((known == 0) & (best > 0) & (chance.max(1) >= sure)):
-            merged[some[words.doc[i]]][KINDS[best[i] - 1]].append((int(words.start[i]), int(words.end[i])))
+            merged[words.doc[i]][KINDS[best[i] - 1]].append((int(words.start[i]), int(words.end[i])))
     return [(b, {k: sorted(v) for k, v in m.items()}) for b, m in zip(base, merged)]
 
 

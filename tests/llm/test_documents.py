@@ -87,6 +87,13 @@ def test_bare_repeats_are_found_however_many_and_where_they_are_common():
     assert len(spans["phone"]) == 101
 
 
+def test_local_numbers_are_found_without_a_recognised_one():
+    # Made-up numbers, for the test.
+    model = personal_data.train([f"call +1 (555) 010-{i:04} now or take {i} of item a{i}f{i}" for i in range(200)])
+    (base, spans), (_, clean) = personal_data.find_all(["call (555) 010-9999 now", "take 17 of item a9f17, commit 3f9ac01be77d 90b1c22d"], model)
+    assert not any(base.values()) and spans["phone"] and not any(clean.values())
+
+
 def test_personal_data_on_odd_rows(spark):
     docs = frame(spark, [None, "", "no data"])
     rows = personal_data.find_personal_data(docs, personal_data.fit_field(docs)).orderBy("doc_id").collect()
