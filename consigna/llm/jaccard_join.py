@@ -219,9 +219,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """The documents of ``docs`` that are the smallest of their group; all columns are kept."""
+    """The documents of ``docs`` that are the smallest of their group; all columns are kept.
+
+    Of rows equal in doc_id and text one stays. Rows with a null doc_id are in no group: of those, only
+    equal texts are reduced to one row.
+    """
     extra = near_duplicate_groups(docs, percent).filter("doc_id <> component_id").select(F.col("doc_id").alias("extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti")
+    return docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def run_near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

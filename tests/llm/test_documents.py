@@ -61,6 +61,11 @@ def test_near_duplicates_form_groups(spark):
     assert {r.doc_id: r.n_shingles for r in rows}[0] == 196
 
 
+def test_equal_rows_leave_one_document(spark):
+    docs = spark.createDataFrame([(1, "one text"), (1, "one text"), (None, "other text"), (None, "other text")], "doc_id long, text string")
+    assert sorted(r.text for r in jaccard_join.drop_near_duplicates(docs).collect()) == ["one text", "other text"]
+
+
 def test_rules_measure_and_judge(spark):
     good = " ".join(f"word{i}" for i in range(40))
     rows = {r.doc_id: r for r in host_rules.apply_host_rules(frame(spark, [good, good + " x", good + " y", None, "a b c d e " * 10])).collect()}
