@@ -1,4 +1,4 @@
-"""Choosing labelled documents to learn from."""
+"""Choosing documents to learn from."""
 
 from __future__ import annotations
 
@@ -23,3 +23,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     both = chosen[0].union(chosen[1]).withColumnRenamed("doc_id", "labelled_doc")
     # At most twice ``limit`` ids, so every document is read in place and none is shuffled.
     return docs.join(F.broadcast(both), docs["doc_id"] == both["labelled_doc"]).drop("labelled_doc")
+
+
+def text_sample(docs: DataFrame, limit: int) -> DataFrame:
+    """doc_id and ``text`` of at most ``limit`` documents, chosen by a hash of doc_id.
+
+    Ids are chosen first, so no other text leaves its task. Of rows with one id the smallest text counts;
+    documents without an id are never chosen.
+    """
+    chosen = (docs.select(F.col("doc_id").alias("chosen_doc")).filter("chosen_doc IS NOT NULL")
+              .orderBy(F.xxhash64("chosen_doc"), "chosen_doc").limit(limit))
+    return (docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["chosen_doc"], "left_semi")
+            .groupBy("doc_id").agg(F.min("text").alias("text")))

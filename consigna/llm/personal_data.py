@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from consigna.llm.learning import text_sample
 from consigna.llm.tokens import in_small_slices, with_columns
 from consigna.sources.tables import read_table
 
@@ -233,9 +234,8 @@ def spans_text(spans: dict[str, list[Span]]) -> str:
 
 def fit_field(docs: DataFrame, limit: int = 1_500, longest: int = 20_000) -> SkipChainField:
     """Train on at most ``limit`` documents of up to ``longest`` characters that hold a digit or an @."""
-    rows = (docs.filter((F.length("text") <= longest) & F.col("text").rlike("[0-9@]"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("text").collect())
-    return train([r[0] for r in rows])
+    marked = docs.select("doc_id", "text").filter((F.length("text") <= longest) & F.col("text").rlike("[0-9@]"))
+    return train([r.text for r in text_sample(marked, limit).orderBy(F.xxhash64("doc_id"), "doc_id").collect()])
 
 
 def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:

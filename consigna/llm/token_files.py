@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from consigna.llm.learning import text_sample
 from consigna.llm.tokens import default_tokenizer, encoder, in_small_slices
 from consigna.session import fresh_folder
 from consigna.sources.tables import read_table
@@ -30,11 +31,10 @@ DOCUMENT = "shard int, doc_id long, start_in_shard long, n_tokens long, token_by
 
 def train_dictionary(docs: DataFrame, tokenizer: str, size: int = 65_536, sample: int = 1_000,
                      longest: int = 20_000) -> bytes:
-    """A compression dictionary from the id arrays of at most ``sample`` documents of up to ``longest``
-    characters, chosen by a hash of doc_id. Empty if there is too little text to train on; documents are
+    """A compression dictionary from the id arrays of at most ``sample`` documents, chosen by a hash of
+    doc_id; of these, empty ones and those over ``longest`` characters are passed over. Empty if there is too little text to train on; documents are
     then compressed without one. It affects the size of files, never their content."""
-    rows = (docs.filter(F.length("text").between(1, longest)).orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(sample).select("text").collect())
+    rows = text_sample(docs, sample).filter(F.length("text").between(1, longest)).orderBy("doc_id").select("text").collect()
     ids, starts = encoder(tokenizer).encode(pa.array([r[0] for r in rows], pa.string()))
     arrays = [ids[i:j].tobytes() for i, j in zip(starts, starts[1:])]
     try:

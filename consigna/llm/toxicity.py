@@ -116,9 +116,10 @@ def train(texts: list[str], toxic: np.ndarray, passage: int = 3, size: int = 12,
         model.bias[1] = np.log(rate / (1 - rate))
         return model
     words, distinct, starts = split_words(pa.array(texts, pa.string()))
-    grams, cuts = subwords(distinct)
-    n_grams = np.maximum(np.diff(cuts), 1)
-    owner = np.repeat(np.arange(len(distinct)), np.diff(cuts))
+    parts = [subwords(distinct[i:i + 20_000]) for i in range(0, len(distinct), 20_000)]
+    grams, per = np.concatenate([g.astype(np.int32) for g, _ in parts]), np.concatenate([np.diff(c) for _, c in parts]).astype(np.int32)
+    del parts
+    cuts, owner = np.append(0, np.cumsum(per)), np.repeat(np.arange(len(distinct), dtype=np.int32), per)
     lengths = np.diff(starts)
     weight = np.where(toxic == 1, 0.25 / (toxic == 1).sum(), 0.75 / (toxic == 0).sum())
     target = np.eye(2)[toxic]
@@ -128,22 +129,26 @@ def train(texts: list[str], toxic: np.ndarray, passage: int = 3, size: int = 12,
             count = np.minimum(lengths, 120)
             first = starts[:-1] + rng.integers(0, lengths - count + 1)
         else:
-            logits = np.bincount(owner, model.gram_logits()[grams], len(distinct)) / n_grams
-            first, count = model.worst(logits, words, starts)[1], np.minimum(lengths, passage)
-        doc = np.repeat(np.arange(len(texts)), count)
+            logits = np.bincount(owner, model.gram_logits()[grams], len(distinct)) / np.maximum(per, 1)
+            first = np.concatenate([s[0] + model.worst(logits, words[s[0]:s[-1]], s - s[0])[1]
+                                    for s in (starts[i:i + 501] for i in range(0, len(texts), 500))])
+            count = np.minimum(lengths, passage)
+        doc = np.repeat(np.arange(len(texts), dtype=np.int32), count)
         used = words[np.repeat(first, count) + np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)]
-        # Each n-gram's part in each document's mean, summed over equal words of the document.
-        per = np.diff(cuts)[used]
-        gram = grams[np.repeat(cuts[used], per) + np.arange(per.sum()) - np.repeat(np.cumsum(per) - per, per)]
-        part = np.repeat(1 / (count[doc] * n_grams[used]), per)
-        doc = np.repeat(doc, per)
-        mean = np.stack([np.bincount(doc, part * model.embeddings[gram, k], len(texts)) for k in range(size)], 1)
+        # Equal words share one vector and one gradient, so memory follows the distinct words in use.
+        active, used = np.unique(used, return_inverse=True)
+        n, some = per[active], np.maximum(count, 1)
+        gram = grams[np.repeat((cuts[active] - np.cumsum(n) + n), n) + np.arange(n.sum())]
+        word, n = np.repeat(np.arange(len(active), dtype=np.int32), n), np.maximum(n, 1)
+        vectors = [np.bincount(word, model.embeddings[gram, k], len(active)) / n for k in range(size)]
+        mean = np.stack([np.bincount(doc, v[used], len(texts)) / some for v in vectors], 1)
         out = mean @ model.softmax + model.bias
         chance = np.exp(out - out.max(1, keepdims=True))
         chance /= chance.sum(1, keepdims=True)
         error = (chance - target) * weight[:, None]
-        back = error @ model.softmax.T
-        gradients = (np.stack([np.bincount(gram, part * back[doc, k], BUCKETS) for k in range(size)], 1), mean.T @ error, error.sum(0))
+        back = error @ model.softmax.T / some[:, None]
+        by_word = [np.bincount(used, back[doc, k], len(active)) / n for k in range(size)]
+        gradients = (np.stack([np.bincount(gram, g[word], BUCKETS) for g in by_word], 1), mean.T @ error, error.sum(0))
         for (p, m, v), g in zip(state, gradients):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)

@@ -3,10 +3,16 @@
 Each stage reads what the one before it wrote: toxic documents go, lines seen in earlier documents go, one
 document of each group of near copies stays, personal data is replaced by its kind, and the remaining texts
 are packed.
+
+``documents`` may hold nulls in any column, repeated rows and an empty table. A null text stays in until packing,
+where it is an empty document. Rows equal in doc_id and text leave one row. Further columns are carried along
+unchanged until packing, whatever their names; n_chars follows the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +22,23 @@ from consigna.session import fresh_folder
 from consigna.sources.tables import read_table
 
 
+def on_texts(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` applied to doc_id and text, with the columns of ``docs``. The others are packed away
+    meanwhile, so that columns which ``work`` adds cannot replace them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    done = work(docs.select("doc_id", "text", F.struct(F.lit(True).alias("row"), *others).alias("carried")))
+    return done.select(*[done["carried"][c].alias(c) if c in others else done[c] for c in docs.columns])
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score below 0.5; the model learns from the labelled documents of ``root``."""
     model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels"))
-    return toxicity.score_toxicity(docs, model).filter("score < 0.5").select(*docs.columns)
+    return on_texts(docs, lambda texts: toxicity.score_toxicity(texts, model).filter("score < 0.5"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without the lines that earlier documents hold."""
-    return with_length(line_dedup.drop_repeated_lines(docs).select(*docs.columns))
+    return with_length(on_texts(docs, line_dedup.drop_repeated_lines))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,8 +48,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs))
-    return with_length(found.withColumn("text", F.col("redacted")).select(*docs.columns))
+    field = personal_data.fit_field(docs)
+    return with_length(on_texts(docs, lambda texts: personal_data.find_personal_data(texts, field).withColumn("text", F.col("redacted"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
