@@ -36,8 +36,9 @@ RESULT = "item_id long, rank int, doc_id long, score long"
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct term of each text: the text's number, the term's 64-bit hash and how often it occurs;
     and how many terms each text has, with repeats."""
-    plain = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")), BETWEEN, " ")
-    words = pc.split_pattern(pc.utf8_trim(plain, " "), " ")
+    plain = pc.replace_substring_regex(pc.fill_null(texts.cast(pa.large_string()), ""), BETWEEN, " ")
+    # ascii_lower misreads slices of an array; here it gets a new one.
+    words = pc.split_pattern(pc.ascii_lower(pc.utf8_trim(plain, " ")), " ")
     numbered = words.flatten().dictionary_encode()
     distinct = numbered.dictionary.to_pylist()
     term = numbered.indices.to_numpy(zero_copy_only=False).astype(np.int64)

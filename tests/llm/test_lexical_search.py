@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from consigna.llm.lexical_search import search
+from consigna.llm.lexical_search import search, term_counts
 
 
 def terms(text):
@@ -50,6 +51,12 @@ def test_equals_the_plain_version(spark):
     compare(spark, docs, items, k=3, block_items=7)
 
 
+def test_slices_of_a_column_count_alike():
+    texts = pa.array(["One, twö", "Three", None, "one ONE"] * 3)
+    whole, part = term_counts(texts), term_counts(texts[4:8])
+    assert [x.tolist() for x in part[1:]] == [x.tolist() for x in (whole[1][:4], whole[2][:4], whole[3][:4])]
+
+
 def test_no_documents_and_no_items(spark):
     compare(spark, [], [(1, "a")])
     compare(spark, [(1, "a")], [])
