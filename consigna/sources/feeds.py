@@ -6,7 +6,8 @@ the stored table as it was.
 
 * settlement lines: appended, one row per line id, skipping ids already stored;
 * stock: per snapshot day only the newest extract counts, each row once, with its storage cost; a
-  day is replaced whole, and never by an older extract than the one stored;
+  day is replaced whole, and never by an older extract than the one stored; a stream may bring one extract
+  in several parts, which add up;
 * sales and orders: the newest version of each sale or order line replaces older ones, in a table
   partitioned by change day.
 """
@@ -22,11 +23,11 @@ from consigna.operators.dedupe import latest_version
 from consigna.operators.periods import as_date
 from consigna.operators.stock import newest_extracts, with_storage_cost
 from consigna.session import checkpoint_root
-from consigna.sources.marketplace import FEEDS, read_pages
+from consigna.sources.marketplace import FEEDS, QUARANTINE, read_checked, read_pages
 from consigna.sources.schemas import ORDER_FEED, SALE_FEED, SETTLEMENT_LINES, STOCK_SNAPSHOTS, SUBJECT_TARIFFS
 from consigna.operators.tariffs import ambiguous_subjects, tariff_table
 from consigna.session import fresh_folder
-from consigna.sources.sinks import (append_new, empty_partitions, overwrite_partitions, read_stored,
+from consigna.sources.sinks import (append_new, append_rows, empty_partitions, overwrite_partitions, read_stored,
                                     reload_table)
 from consigna.sources.tables import table_path
 
@@ -66,19 +67,31 @@ def prepare_stock(batch: DataFrame, tariffs: DataFrame, default_rate: float = DE
 
 
 def load_stock(batch: DataFrame, tariffs: DataFrame, store: str,
-               default_rate: float = DEFAULT_STORAGE_RATE) -> DataFrame:
+               default_rate: float = DEFAULT_STORAGE_RATE, in_parts: bool = False) -> DataFrame:
     """Keep the newest extract of each snapshot day of the batch in the stored stock table.
 
-    A newer extract replaces the stored day, an older one changes nothing, and rows of the stored extract
-    join it, so an extract may arrive in any number of parts. Returns the stored table."""
+    A day of the batch replaces the stored day, unless that comes from a newer extract: an older one changes
+    nothing, not even the cost of stored rows. With ``in_parts``, rows of the stored extract are added to its
+    day instead, each once, so an extract may arrive in any number of batches. Returns the stored table."""
     spark = batch.sparkSession
     checkpoint_root(spark)
     # Only the batch's snapshot days (one value per calendar day) are read from the stored table.
     days = [r[0] for r in batch.select("last_change_date").distinct().collect()]
     stored = read_stored(spark, store, STOCK_STORED).filter(F.col("last_change_date").isin(*days))
-    columns = STOCK_SNAPSHOTS.fieldNames()
-    rows = prepare_stock(batch.select(*columns).unionByName(stored.select(*columns)), tariffs, default_rate).checkpoint()
-    overwrite_partitions(rows, store, "last_change_date")
+    known = stored.groupBy("last_change_date").agg(F.max("extract_date").alias("_stored")).checkpoint()
+    rows = newest_extracts(batch.select(*STOCK_SNAPSHOTS.fieldNames()))
+    rows = rows.join(F.broadcast(known), "last_change_date", "left").select(*STOCK_SNAPSHOTS.fieldNames(), "_stored")  # one row per day
+    newer = F.col("_stored").isNull() | (F.col("extract_date") > F.col("_stored"))
+    same = F.col("extract_date") == F.col("_stored")
+
+    def priced(some: DataFrame) -> DataFrame:
+        return with_storage_cost(some, tariffs, default_rate).select(*STOCK_STORED.fieldNames()).checkpoint()
+
+    whole = priced(rows.filter(newer if in_parts else newer | same).drop("_stored"))
+    if in_parts:
+        add = priced(rows.filter(same).drop("_stored").subtract(stored.drop("cost_storage")))
+        append_rows(add, store, "last_change_date")
+    overwrite_partitions(whole, store, "last_change_date")
     return read_stored(spark, store, STOCK_STORED)
 
 
@@ -128,6 +141,45 @@ def load_orders(batch: DataFrame, store: str) -> DataFrame:
     return _merge_latest(batch, store, ORDER_FEED, "odid", ["last_change_date_and_time", "is_cancel"])
 
 
+def load_feed(feed: str, batch: DataFrame, store: str, tariffs: DataFrame | None = None,
+              default_rate: float = DEFAULT_STORAGE_RATE, in_parts: bool = False) -> DataFrame:
+    """Apply typed rows of ``feed`` (stocks, orders, sales or settlement) to its stored table."""
+    if feed == "stocks":
+        return load_stock(batch, tariffs, store, default_rate, in_parts)
+    return {"orders": load_orders, "sales": load_sales, "settlement": load_settlement}[feed](batch, store)
+
+
+def keep_faults(records: DataFrame, feed: str, path: str) -> None:
+    """Add the records with a ``reason`` to the quarantine at ``path``, each once however often it is loaded."""
+    faults = records.filter("reason IS NOT NULL").select(F.lit(feed).alias("feed"), "page", "reason", "record")
+    stored = read_stored(records.sparkSession, path, StructType.fromDDL(QUARANTINE))
+    append_rows(faults.subtract(stored).checkpoint(), path)
+
+
+def load_pages(spark: SparkSession, path: str, feed: str, store: str, quarantine: str, tariffs: DataFrame | None = None,
+               default_rate: float = DEFAULT_STORAGE_RATE) -> DataFrame:
+    """Load the JSON pages of ``feed`` under ``path`` into its stored table, which is returned.
+
+    Pages may have any size and come in any order, and loading them again changes nothing. What cannot be
+    stored goes to ``quarantine`` with its page and a reason: pages that are no complete array of records, and
+    records with an unreadable value or without their id or change time."""
+    checkpoint_root(spark)
+    records = read_checked(spark, path, feed).checkpoint()  # loading reads them several times, pages are parsed once
+    keep_faults(records, feed, quarantine)
+    sound = records.filter("reason IS NULL").select(*FEEDS[feed][1].fieldNames())
+    return load_feed(feed, sound, store, tariffs, default_rate)
+
+
+def daily_totals(feed: str, stored: DataFrame) -> DataFrame:
+    """Rows, units and amount of a stored feed per change day (settlement day for settlement lines): the
+    amount is the storage cost of stocks, the total price of orders and the payout of sales and settlement."""
+    day = "rr_dt" if feed == "settlement" else "last_change_date"
+    amount = {"stocks": "cost_storage", "orders": "total_price"}.get(feed, "for_pay")
+    return stored.groupBy(F.lit(feed).alias("feed"), F.col(day).alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
+        F.coalesce(F.sum(F.col(amount).cast("double")), F.lit(0.0)).alias("amount"))
+
+
 def import_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
     """Bulk import of a reference table (tariffs, subjects, agreements) into its declared schema."""
     return read_landed(spark, path, schema, fmt)

@@ -5,13 +5,17 @@ The marketplace names fields in camel case and irregularly (``SCCode``, ``Price`
 that is missing or misspelt reads as NULL instead of failing the load. Times come as
 ``yyyy-MM-ddTHH:mm:ss`` with optional fractional seconds and no zone; the change time gives both the
 change day and the change timestamp.
+
+Pages are read as text values and cast here, so one odd value spoils only its own record. What cannot be
+stored (a page that is no array of records, a record without its id or change time) comes with a reason
+instead of stopping the load.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import StringType, StructField, StructType
 
 from consigna.sources.schemas import ORDER_FEED, SALE_FEED, SETTLEMENT_LINES, STOCK_SNAPSHOTS
 
@@ -24,7 +28,7 @@ STOCK_KEYS = {
     "quantityNotInOrders": "quantity_not_in_orders", "warehouseName": "warehouse_name",
     "inWayToClient": "in_way_to_client", "inWayFromClient": "in_way_from_client", "nmId": "nm_id",
     "subject": "subject", "category": "category", "daysOnSite": "days_on_site", "brand": "brand",
-    "SCCode": "sc_code", "Price": "price", "Discount": "discount",
+    "SCCode": "sc_code", "Price": "price", "Discount": "discount", "extractDate": "extract_date",
 }
 ORDER_KEYS = {
     "number": "number", "date": "date", "lastChangeDate": "last_change_date_and_time",
@@ -56,72 +60,66 @@ FEEDS = {
     "settlement": (SETTLEMENT_KEYS, SETTLEMENT_LINES),
 }
 
-#: The column without which a page's row cannot be stored; reading such a row fails.
-KEYS = {"stocks": "nm_id", "orders": "odid", "sales": "sale_id", "settlement": "rrd_id"}
+#: The columns without which a record cannot be stored: its id and its change time, and the extract of a stock row.
+REQUIRED = {"stocks": ["nm_id", "last_change_date_and_time", "extract_date"], "orders": ["odid", "last_change_date_and_time"],
+            "sales": ["sale_id", "last_change_date_and_time"], "settlement": ["rrd_id", "rr_dt_and_time"]}
 
+#: Where Spark puts the text of a page that it cannot parse.
+UNPARSED = "_corrupt_record"
 
-def _json_type(target):
-    name = target.typeName()
-    if name in ("date", "timestamp_ntz"):
-        return StringType()
-    if name in ("long", "integer"):
-        return LongType()
-    if name == "boolean":
-        return BooleanType()
-    if name == "decimal":
-        return DoubleType()
-    return StringType()
+QUARANTINE = "feed string, page string, reason string, record string"
 
 
 def page_schema(feed: str) -> StructType:
-    """The declared schema of a feed's JSON pages, keyed by marketplace field names."""
-    keys, target = FEEDS[feed]
-    return StructType([StructField(k, _json_type(target[c].dataType), True) for k, c in keys.items()])
+    """The declared schema of a feed's JSON pages, keyed by marketplace field names; all values are text."""
+    keys, _ = FEEDS[feed]
+    return StructType([StructField(k, StringType(), True) for k in [*keys, UNPARSED]])
 
 
 def _timestamp(c: Column) -> Column:
-    return F.to_timestamp_ntz(F.regexp_replace(c, "Z$", ""))
+    return F.try_to_timestamp(F.regexp_replace(c, "Z$", "")).cast("timestamp_ntz")
 
 
-def parse_pages(pages: DataFrame, feed: str, extract_date=None) -> DataFrame:
-    """Typed feed rows from pages read with ``page_schema(feed)``, in the stored column order.
+def check_records(pages: DataFrame, feed: str, extract_date=None) -> DataFrame:
+    """Typed rows from pages read with ``page_schema(feed)``, in the stored column order, each with its
+    ``page`` (the file), its ``record`` as JSON and a ``reason`` why it cannot be stored (NULL if it can).
 
-    Stock extracts carry no extract date of their own; pass the day the extract was taken.
+    The extract of a stock row is ``extract_date`` if given, else the one its page names, else the first
+    date in the file's path (``.../2022-03-07/page.json``).
     """
     keys, target = FEEDS[feed]
-    by_column = {c: F.col(f"`{k}`") for k, c in keys.items()}
-    cols = []
+    file = F.col("_metadata.file_path")
+    text = {c: F.col(f"`{k}`") for k, c in keys.items()}
+    text["last_change_date"] = text.get("last_change_date_and_time")
+    text["rr_dt"] = text.get("rr_dt_and_time")
+    if feed == "stocks":
+        in_path = F.regexp_substr(file, F.lit(r"\d{4}-\d{2}-\d{2}"))
+        text["extract_date"] = F.coalesce(text["extract_date"], in_path) if extract_date is None else F.lit(str(extract_date))
+    typed, odd = [], []
     for field in target.fields:
-        name, dtype = field.name, field.dataType
-        if name in by_column:
-            src = by_column[name]
-            if dtype.typeName() == "timestamp_ntz":
-                value = _timestamp(src)
-            elif dtype.typeName() == "date":
-                value = F.to_date(_timestamp(src))
-            else:
-                value = src.cast(dtype)
-        elif name == "last_change_date":
-            value = F.to_date(_timestamp(F.col("`lastChangeDate`")))
-        elif name == "rr_dt":
-            value = F.to_date(_timestamp(F.col("rr_dt")))
-        elif name == "extract_date" and extract_date is not None:
-            value = F.lit(extract_date).cast("date")
-        else:
-            value = F.lit(None)
-        value = value.cast(dtype)
-        if name == KEYS.get(feed):
-            value = F.coalesce(value, F.raise_error(F.lit(f"a {feed} page has a row without {name}")).cast(dtype))
-        cols.append(value.alias(name))
-    return pages.select(*cols)
+        value = text[field.name]
+        kind = field.dataType.typeName()
+        cast = _timestamp(value) if kind == "timestamp_ntz" else F.to_date(_timestamp(value)) if kind == "date" else value.try_cast(field.dataType)
+        typed.append(cast.cast(field.dataType).alias(field.name))
+        odd.append(F.when(value.isNotNull() & cast.isNull(), F.lit(f"unreadable {field.name}")))
+    record = F.to_json(F.struct(*[F.col(f"`{k}`") for k in keys]))
+    rows = pages.select(*typed, file.alias("page"), record.alias("record"), F.col(UNPARSED).isNotNull().alias("_broken"), F.coalesce(*odd).alias("_odd"))
+    missing = [F.when(F.col(c).isNull(), F.lit(f"a record without {c}")) for c in REQUIRED[feed]]
+    reason = (F.when(F.col("_broken"), F.lit("not a complete JSON array"))
+              .when(F.col("record") == "{}", F.lit("not a record of this feed")).otherwise(F.coalesce("_odd", *missing)))
+    return rows.withColumn("reason", reason).drop("_broken", "_odd")
 
 
-def read_pages(spark: SparkSession, path: str, feed: str, extract_date=None) -> DataFrame:
-    """Read landed JSON pages (arrays of objects, one page per file) of one feed."""
-    pages = spark.read.schema(page_schema(feed)).option("multiLine", True).json(path)
-    return parse_pages(pages, feed, extract_day() if extract_date is None else extract_date)
+def read_checked(spark: SparkSession, path: str, feed: str, extract_date=None) -> DataFrame:
+    """``check_records`` of all JSON files (arrays of objects, one page per file) under ``path``."""
+    reader = spark.read.schema(page_schema(feed)).option("multiLine", True).option("recursiveFileLookup", True)
+    return check_records(reader.json(path), feed, extract_date)
 
 
-def extract_day() -> Column:
-    """The day on which a landed file was written, which is when its extract was taken."""
-    return F.to_date(F.col("_metadata.file_modification_time"))
+def read_pages(spark: SparkSession, path: str, feed: str, extract_date=None) -> DataFrame:
+    """Typed rows of landed JSON pages of one feed. Fails on anything that cannot be stored; ``load_pages``
+    of ``sources.feeds`` puts it in quarantine instead."""
+    rows = read_checked(spark, path, feed, extract_date)
+    key = REQUIRED[feed][0]
+    fault = F.raise_error(F.concat(F.lit(f"a {feed} page has "), "reason")).cast(rows.schema[key].dataType)
+    return rows.withColumn(key, F.when(F.col("reason").isNull(), F.col(key)).otherwise(fault)).drop("page", "record", "reason")

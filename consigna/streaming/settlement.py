@@ -10,7 +10,7 @@ from consigna.functions.columns import week_start
 from consigna.plans.statements import rebuild_weeks
 from consigna.sources.feeds import SETTLEMENT_PARTITION, SETTLEMENT_STORED, load_settlement
 from consigna.sources.sinks import read_stored
-from consigna.sources.schemas import SETTLEMENT_LINES
+from consigna.streaming.feeds import landed_stream, sound_rows
 
 
 def stream_settlement_statements(spark: SparkSession, landing: str, settlement_store: str,
@@ -21,19 +21,17 @@ def stream_settlement_statements(spark: SparkSession, landing: str, settlement_s
 
     Each micro-batch appends the lines whose ``rrd_id`` is not stored yet, then rebuilds whole every
     week that the batch's lines fall in, from all stored lines of those weeks. A page that arrives
-    twice, or is replayed after a restart, adds no lines and rebuilds the same statements.
+    twice, or is replayed after a restart, adds no lines and rebuilds the same statements. JSON files are the
+    marketplace's own pages; what cannot be stored is kept in ``<settlement_store>-quarantine``.
 
     A week's lines lie in at most two settlement months, so only those month partitions of the
     stored table are read; the month list (two per touched week at most) is the only thing
     brought to the driver.
     """
-    reader = spark.readStream.schema(SETTLEMENT_LINES).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.load(f"{landing.rstrip('/')}/*")
+    pages = landed_stream(spark, "settlement", landing, fmt, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = sound_rows(batch, "settlement", fmt, f"{settlement_store.rstrip('/')}-quarantine").persist()
         weeks = batch.select(week_start("rr_dt").alias("week_start")).distinct()
         load_settlement(batch, settlement_store)
         months = weeks.select(F.explode(F.array(F.trunc("week_start", "month"),

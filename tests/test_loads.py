@@ -8,6 +8,7 @@ from consigna.sources.schemas import SALE_FEED, SETTLEMENT_LINES
 from consigna.sources.sinks import replace_day, restate_window
 from consigna.sources.sql import reference_sql
 from consigna.sources.tables import read_table
+from tests.builders import frame
 from tests.conftest import assert_frames_match, to_pandas
 
 CASES = [
@@ -93,3 +94,29 @@ def test_restate_window_empties_absent_days(spark):
     out = restate_window(fresh, store, days[5], SALE_FEED, days=3)
     got = sorted((r.sale_id, r.last_change_date) for r in out.collect())
     assert got == [("S0", days[0]), ("S1", days[1]), ("S5", days[5]), ("S9", days[3])]
+
+
+def _stock(spark, rows):
+    """Stock rows of one day: extract date, nm_id, quantity."""
+    data = [dict(last_change_date="2022-03-07", last_change_date_and_time="2022-03-07", extract_date=e, nm_id=n, quantity=q, quantity_full=q,
+                 barcode=f"b{n}", warehouse_name="w", subject="Shirts") for e, n, q in rows]
+    return frame(spark, "stock_snapshots", data)
+
+
+def test_a_corrected_extract_replaces_its_day_and_an_older_one_changes_nothing(spark):
+    store = fresh_folder(spark, "test-stock")
+    old_rate, new_rate = (frame(spark, "subject_tariffs", [dict(subject="Shirts", cost=1, wb_percentage_remuneration=1, cost_storage=r)]) for r in (1, 5))
+
+    def load(rows, tariffs=old_rate, **kw):
+        stored = feeds.load_stock(_stock(spark, rows), tariffs, store, **kw)
+        return sorted((str(r.extract_date)[-2:], r.nm_id, r.quantity, r.cost_storage) for r in stored.collect())
+
+    assert load([("2022-03-08", 1, 10), ("2022-03-08", 2, 4)]) == [("08", 1, 10, 10.0), ("08", 2, 4, 4.0)]
+    assert load([("2022-03-08", 1, 7)]) == [("08", 1, 7, 7.0)]
+    assert load([("2022-03-07", 1, 99)], new_rate) == [("08", 1, 7, 7.0)]
+    # Parts of one extract add up in a stream, and stored rows keep their cost.
+    parts = [("08", 1, 7, 7.0), ("08", 3, 2, 10.0)]
+    assert load([("2022-03-08", 3, 2), ("2022-03-08", 1, 7)], new_rate, in_parts=True) == parts
+    assert load([("2022-03-08", 3, 2)], old_rate, in_parts=True) == parts
+    assert load([("2022-03-07", 4, 1)], new_rate, in_parts=True) == parts
+    assert load([("2022-03-09", 4, 1)], new_rate, in_parts=True) == [("09", 4, 1, 5.0)]
