@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,3 +207,30 @@ def in_range(time_col: str, start, end, whole_last_day: bool = False) -> Column:
 def window_filter(time_col: str, periods: list[Period], whole_last_day: bool = False) -> Column:
     """A range predicate covering all periods, pushed to the scan ahead of the calendar join."""
     return in_range(time_col, periods[0].start, periods[-1].end, whole_last_day)
+
+
+def period_calendar(days: DataFrame, day: str) -> DataFrame:
+    """All reporting periods from the earliest to the latest ``day`` of ``days``: ``grain``, ``period_start``,
+    ``period_end`` (its last day) and ``label``.
+
+    Weeks start on Mondays, months and quarters on the first of the range's first month, years on 1 January.
+    Periods follow each other without gaps and the last one ends with the range; labels name the end. Spark
+    expands the periods, so their number has no limit. No days give no rows.
+    """
+    span = days.agg(F.min(F.to_date(day)).alias("first"), F.max(F.to_date(day)).alias("last"))
+    grains = ((F.lit("weekly"), F.trunc("first", "week"), F.make_ym_interval(F.lit(0), F.lit(0)), 7),
+              (F.lit("monthly"), F.trunc("first", "month"), F.make_ym_interval(F.lit(0), F.lit(1)), 0),
+              (F.lit("quarterly"), F.trunc("first", "month"), F.make_ym_interval(F.lit(0), F.lit(3)), 0),
+              (F.lit("yearly"), F.trunc("first", "year"), F.make_ym_interval(F.lit(1), F.lit(0)), 0))
+    listed = []
+    for grain, start, months, n_days in grains:
+        step = F.make_dt_interval(F.lit(n_days)) if n_days else months
+        after = F.date_add("period_start", n_days) if n_days else (F.col("period_start") + months).cast("date")
+        rows = span.select(grain.alias("grain"), "last", F.explode(F.sequence(start, F.col("last"), step)).alias("period_start"))
+        listed.append(rows.select("grain", "period_start", F.least(F.date_sub(after, 1), F.col("last")).alias("period_end")))
+    end = F.col("period_end")
+    label = (F.when(F.col("grain") == "weekly", F.concat_ws(" ", F.lit("Week"), F.weekofyear(end), F.extract(F.lit("YEAROFWEEK"), end)))
+             .when(F.col("grain") == "monthly", F.concat_ws(" ", F.monthname(end), F.year(end)))
+             .when(F.col("grain") == "quarterly", F.concat_ws(" ", F.lit("Quarter"), F.quarter(end), F.year(end)))
+             .otherwise(F.year(end).cast("string")))
+    return reduce(DataFrame.union, listed).withColumn("label", label)

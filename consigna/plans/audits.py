@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consigna.functions.columns import is_blank
-from consigna.functions.constants import COMMISSION, SALES_INVOICE, STATEMENT
+from consigna.functions.constants import COMMISSION, DELIVERY_NOTE, SALES_INVOICE, STATEMENT
 from consigna.sources.tables import Tables
 
 MISMATCH_FIELDS = ("customer", "company", "project", "currency")
@@ -133,6 +133,41 @@ def project_mismatches(statements: DataFrame, projects: DataFrame) -> DataFrame:
     return out.select("statement", "customer", "project", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def invoice_delivery_audit(headers: DataFrame, lines: DataFrame, fields=MISMATCH_FIELDS) -> DataFrame:
+    """Every difference between a non-commission sales invoice and the delivery notes that its lines name:
+    ``invoice``, ``delivery_note``, ``item_code`` ('' for the header) and ``field``, one row however many lines show it.
+
+    Headers are compared in ``fields``. An invoiced item that the note lacks differs in ``item_code``; otherwise
+    its ``uom`` and ``conversion_factor`` must occur among the note's lines of the item. NULL equals only NULL.
+    Lines are reduced to their distinct values before they meet.
+    """
+    noted = headers.filter(F.col("doc_type") == DELIVERY_NOTE).select(F.col("name").alias("delivery_note"), *[F.col(f).alias(f"_{f}") for f in fields])
+    billed = _non_commission_invoices(headers).select(F.col("name").alias("invoice"), *fields)
+    values = ["item_code", "uom", "conversion_factor"]
+    invoiced = lines.filter(F.col("delivery_note").isNotNull()).select(F.col("parent").alias("invoice"), "delivery_note", *values).distinct()
+    invoiced = invoiced.join(billed.select("invoice"), "invoice", "left_semi").join(noted.select("delivery_note"), "delivery_note", "left_semi")
+    pairs = invoiced.select("invoice", "delivery_note").distinct().join(billed, "invoice").join(noted, "delivery_note")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f).eqNullSafe(F.col(f"_{f}")), F.lit(f)) for f in fields]))
+    top = pairs.select("invoice", "delivery_note", F.lit("").alias("item_code"), F.explode(differing).alias("field"))
+
+    delivered = lines.select(F.col("parent").alias("_note"), *[F.col(v).alias(f"_{v}") for v in values]).distinct()
+
+    def lacking(rows: DataFrame, on: list[str]) -> DataFrame:
+        """Rows whose values ``on`` no line of their note has, under the name of the last of them."""
+        known = delivered.select("_note", *[f"_{v}" for v in on]).distinct()
+        same = [F.col("delivery_note") == F.col("_note"), *[F.col(v).eqNullSafe(F.col(f"_{v}")) for v in on]]
+        return rows.join(known, same, "left_anti").select("invoice", "delivery_note", "item_code", F.lit(on[-1]).alias("field")).distinct()
+
+    absent = lacking(invoiced, ["item_code"])
+    present = invoiced.join(absent, ["invoice", "delivery_note", "item_code"], "left_anti")
+    return top.union(absent).union(lacking(present, ["item_code", "uom"])).union(lacking(present, ["item_code", "conversion_factor"]))
+
+
+def run_invoice_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return invoice_delivery_audit(t.trade_headers, t.trade_lines)
+
+
 def run_missing_predecessors(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return missing_predecessors(t.trade_headers, t.trade_lines)

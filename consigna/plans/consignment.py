@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from consigna.functions.constants import COMMISSION, DELIVERY_NOTE, SALES_ORDER, STATEMENT
 from consigna.operators.periods import as_date
+from consigna.operators.items import barcode_items
+from consigna.operators.stock import latest_stock_position
 from consigna.sources.tables import Tables
 
 STATUSES = ("Any", "Greater than zero", "Zero")
@@ -32,7 +34,7 @@ def _document_lines(headers: DataFrame, lines: DataFrame, doc_type: str, on_date
     if extra is not None:
         h = h.filter(extra)
     h = h.select(F.col("name").alias("_doc"), F.col("customer").alias("_customer"))
-    lines = lines.select("parent", "item_code", "item_name", "item_group", "stock_uom", "qty", "amount", "award")
+    lines = lines.select("parent", "item_code", "item_name", "item_group", "uom", "qty", "amount", "award")
     if item_group is not None:
         lines = lines.filter(F.col("item_group") == item_group)
     if item_code is not None:
@@ -48,8 +50,8 @@ def consignment_balance(headers: DataFrame, lines: DataFrame, on_date=None, stat
     the agent's award), ``return_qty``, ``remainder_qty = handed - sales - return`` and
     ``corrected_remainder`` (returns counted by absolute value).
 
-    The report groups by item only, so ``customer``, ``item_name`` and ``stock_uom`` are the smallest
-    values among the item's order lines, and the customer filter narrows only the orders. Status
+    The report groups by item only, so ``customer``, ``item_name`` and ``stock_uom`` (the unit on the line) are
+    the smallest values among the item's order lines, and the customer filter narrows only the orders. Status
     ``"Greater than zero"`` keeps every non-zero remainder, negatives included, as the report does;
     ``corrected=True`` keeps only positive remainders, and groups the balance by customer and item.
     """
@@ -65,7 +67,7 @@ def consignment_balance(headers: DataFrame, lines: DataFrame, on_date=None, stat
     keys = ["item_code", "_customer"] if corrected else ["item_code"]
     handed = orders.groupBy(*keys).agg(
         *([] if corrected else [F.min("_customer").alias("_customer")]),
-        F.min("item_name").alias("item_name"), F.min("stock_uom").alias("stock_uom"),
+        F.min("item_name").alias("item_name"), F.min("uom").alias("stock_uom"),
         F.sum("qty").alias("handed_qty"))
     sold = reported.groupBy(*keys).agg(
         F.sum("qty").alias("sales_qty"),
@@ -95,3 +97,26 @@ def consignment_balance(headers: DataFrame, lines: DataFrame, on_date=None, stat
 def run_consignment_balance(spark: SparkSession, root: str, on_date="2023-06-30", status: str = "Any") -> DataFrame:
     t = Tables(spark, root)
     return consignment_balance(t.trade_headers, t.trade_lines, on_date, status)
+
+
+def consignment_stock_check(balance: DataFrame, position: DataFrame, barcodes: DataFrame) -> DataFrame:
+    """Goods the agent should still hold against the stock the marketplace reports, per item: ``book_qty`` (the
+    ``corrected_remainder`` of ``consignment_balance``), ``market_qty`` (units of ``latest_stock_position``) and
+    their ``difference``.
+
+    Items found on one side only count 0 on the other. Stock under barcodes without an item is kept under item
+    ``'0'``, so the market total is that of the stock position.
+    """
+    book = balance.groupBy("item_code").agg(F.sum("corrected_remainder").alias("book_qty"))
+    units = position.groupBy("barcode").agg(F.sum("quantity_full").alias("quantity_full"))
+    market = (units.join(barcode_items(barcodes), "barcode", "left")
+              .groupBy(F.coalesce("item_code", F.lit("0")).alias("item_code")).agg(F.sum("quantity_full").alias("market_qty")))
+    book_qty, market_qty = F.coalesce("book_qty", F.lit(0.0)), F.coalesce("market_qty", F.lit(0)).cast("bigint")
+    return book.join(market, "item_code", "full").select(
+        "item_code", book_qty.alias("book_qty"), market_qty.alias("market_qty"), (market_qty - book_qty).alias("difference"))
+
+
+def run_consignment_stock_check(spark: SparkSession, root: str, on_date="2023-12-31") -> DataFrame:
+    t = Tables(spark, root)
+    balance = consignment_balance(t.trade_headers, t.trade_lines, on_date)
+    return consignment_stock_check(balance, latest_stock_position(t.stock_snapshots), t.item_barcodes)

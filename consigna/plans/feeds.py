@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from consigna.functions.columns import article_of, is_blank, normalize_brand, week_start
 from consigna.functions.constants import RETURN, SALE
 from consigna.operators.dedupe import distinct_lines, latest_version
-from consigna.operators.periods import as_date, in_range
+from consigna.operators.periods import as_date, in_range, period_calendar
 from consigna.operators.stock import latest_stock_position
 from consigna.sources.tables import Tables
 
@@ -125,6 +125,34 @@ def order_cancellation_rate(orders: DataFrame) -> DataFrame:
                       (F.col("cancelled") / F.col("orders")).alias("rate"))
 
 
+def order_outcomes(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """What became of every order line: ``outcome`` (returned, sold, cancelled or open), ``order_time``,
+    ``first_sale_time`` and ``payout`` (returns included).
+
+    Both feeds send versions; the latest state of each order line and sale counts. Sales whose latest state is a
+    reversal have no effect, however late it comes. Sales without an order line in the feed keep a row of their own.
+    Each side is reduced to one row per order line before they meet.
+    """
+    lines = latest_orders(orders, ["date", "is_cancel"]).select("odid", F.col("date").alias("order_time"), "is_cancel")
+    counted = latest_sales(sales.filter(F.col("sale_id").isNotNull()), ["odid", "date", "for_pay"]).filter((F.col("is_storno") != 1) & F.col("odid").isNotNull())
+    back = F.col("sale_id").startswith("R")
+    sold = counted.groupBy("odid").agg(F.bool_or(back).alias("returned"), F.min(F.when(~back, F.col("date"))).alias("first_sale_time"),
+                                       F.sum("for_pay").alias("payout"))
+    outcome = (F.when(F.col("returned"), "returned").when(F.col("returned").isNotNull(), "sold")
+               .when(F.col("is_cancel"), "cancelled").otherwise("open"))
+    return lines.join(sold, "odid", "full").select("odid", outcome.alias("outcome"), "order_time", "first_sale_time",
+                                                   F.coalesce(F.col("payout").cast("double"), F.lit(0.0)).alias("payout"))
+
+
+def run_order_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return order_outcomes(t.order_feed, t.sale_feed)
+
+
+def run_period_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return period_calendar(Tables(spark, root).settlement_lines, "sale_dt")
+
+
 def run_sale_settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sale_settlement_reconciliation(t.sale_feed, t.settlement_lines)

@@ -71,14 +71,14 @@ def season_months(target) -> tuple[dt.date, dt.date]:
     return add_months(m, -12), add_months(m, -13)
 
 
-def seasonality(settlement: DataFrame, targets: list, whole_month: bool = True,
+def seasonality(settlement: DataFrame, targets: list, whole_month: bool = False,
                 all_barcodes: bool = True) -> DataFrame:
     """Per non-blank barcode of SALE lines: for each target date ``i``, ``units_a_i`` (units in the
     month 12 months before the target's month), ``units_b_i`` (13 months before) and
     ``coefficient_i = a / b``, or 1 when either is 0. Only lines of the needed months are de-duplicated.
 
-    ``whole_month=False`` reproduces the report's bare end date: on a month's last day only sales at
-    00:00:00 count. With ``all_barcodes=False`` only barcodes sold in the needed months appear, and
+    As in the profit report, only sales at 00:00:00 count on a month's last day, unless ``whole_month``
+    is set. With ``all_barcodes=False`` only barcodes sold in the needed months appear, and
     only those months are read.
     """
     months = sorted({m for t in targets for m in season_months(t)})

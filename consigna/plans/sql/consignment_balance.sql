@@ -3,7 +3,7 @@ WITH h AS (
   SELECT * FROM trade_headers
   WHERE docstatus = 1 AND agreement_type = 'Commission' AND transaction_date <= DATE '2023-06-30'
 ), so AS (
-  SELECT l.item_code, MIN(h.customer) AS customer, MIN(l.item_name) AS item_name, MIN(l.stock_uom) AS stock_uom,
+  SELECT l.item_code, MIN(h.customer) AS customer, MIN(l.item_name) AS item_name, MIN(l.uom) AS stock_uom,
          SUM(l.qty) AS handed_qty
   FROM h JOIN trade_lines l ON l.parent = h.name WHERE h.doc_type = 'Sales Order' GROUP BY l.item_code
 ), car AS (

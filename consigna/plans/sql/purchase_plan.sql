@@ -23,9 +23,9 @@ WITH latest AS (
   SELECT DISTINCT ON (rrd_id) * FROM settlement_lines WHERE supplier_oper_name = 'Продажа'
 ), m AS (
   SELECT barcode,
-    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-08-01' AND sale_dt < TIMESTAMP '2022-09-01'), 0) AS a1,
-    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-07-01' AND sale_dt < TIMESTAMP '2022-08-01'), 0) AS b1,
-    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-09-01' AND sale_dt < TIMESTAMP '2022-10-01'), 0) AS a2
+    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-08-01' AND sale_dt <= TIMESTAMP '2022-08-31'), 0) AS a1,
+    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-07-01' AND sale_dt <= TIMESTAMP '2022-07-31'), 0) AS b1,
+    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-09-01' AND sale_dt <= TIMESTAMP '2022-09-30'), 0) AS a2
   FROM lines GROUP BY barcode
 ), k AS (
   SELECT d.*, CASE WHEN COALESCE(m.a1, 0) = 0 OR COALESCE(m.b1, 0) = 0 THEN 1.0 ELSE m.a1 / m.b1 END AS k1,

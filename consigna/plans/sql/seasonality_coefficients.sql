@@ -4,8 +4,8 @@ WITH lines AS (
   WHERE supplier_oper_name = 'Продажа' AND barcode IS NOT NULL AND trim(barcode) <> ''
 ), u AS (
   SELECT barcode,
-    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-08-01' AND sale_dt < TIMESTAMP '2022-09-01'), 0)::BIGINT AS units_a,
-    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-07-01' AND sale_dt < TIMESTAMP '2022-08-01'), 0)::BIGINT AS units_b
+    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-08-01' AND sale_dt <= TIMESTAMP '2022-08-31'), 0)::BIGINT AS units_a,
+    COALESCE(SUM(quantity) FILTER (WHERE sale_dt >= TIMESTAMP '2022-07-01' AND sale_dt <= TIMESTAMP '2022-07-31'), 0)::BIGINT AS units_b
   FROM lines GROUP BY barcode
 )
 SELECT barcode, units_a, units_b,

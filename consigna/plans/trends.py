@@ -217,6 +217,31 @@ def order_type_rollup(headers: DataFrame, start, end, company: str | None = None
 COMPANY = "ТК Северная Торговля"
 
 
+def fiscal_year_comparison(headers: DataFrame, lines: DataFrame, first_month: int = 4) -> DataFrame:
+    """Sales per company, item group and fiscal quarter, with the amount of the same quarter one fiscal year before
+    (NULL if it had no line).
+
+    ``fiscal_year`` is the calendar year in which the fiscal year starts, with ``first_month``. Lines of submitted
+    sales invoices count by posting date, returns as stored; lines without an item group are a group of their own.
+    """
+    invoices = headers.filter((F.col("doc_type") == SALES_INVOICE) & (F.col("docstatus") == 1) & F.col("posting_date").isNotNull())
+    shifted = F.add_months("posting_date", 1 - first_month)
+    invoices = invoices.select(F.col("name").alias("parent"), "company", F.year(shifted).alias("fiscal_year"), F.quarter(shifted).alias("quarter"))
+    keys = ["company", "item_group", "fiscal_year", "quarter"]
+    sums = lines.select("parent", "item_group", "stock_qty", "base_net_amount").join(invoices, "parent").groupBy(*keys).agg(
+        F.coalesce(F.sum("stock_qty"), F.lit(0)).cast("double").alias("qty"), F.coalesce(F.sum("base_net_amount"), F.lit(0)).cast("double").alias("amount"))
+    # A quarter's amount, offered to the year after it.
+    earlier = sums.select(*[F.col(k).alias(f"_{k}") for k in ("company", "item_group", "quarter")],
+                          (F.col("fiscal_year") + 1).alias("_fiscal_year"), F.col("amount").alias("previous_amount"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return sums.join(earlier, same, "left").select(*keys, "qty", "amount", "previous_amount")
+
+
+def run_fiscal_year_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fiscal_year_comparison(t.trade_headers, t.trade_lines)
+
+
 def run_trend_pivot(spark: SparkSession, root: str, start="2022-01-01", end="2022-12-31") -> DataFrame:
     t = Tables(spark, root)
     periods = period_ranges(start, end, "quarter")

@@ -103,42 +103,65 @@ def log_ambiguous_subjects(tariffs: DataFrame, store: str) -> DataFrame:
     return tariffs.sparkSession.read.parquet(path)
 
 
-def _merge_latest(batch: DataFrame, store: str, schema: StructType, key: str, order: list[str],
-                  day_col: str = "last_change_date") -> DataFrame:
-    """Merge a feed batch into a table partitioned by change day, keeping the newest version of each
-    key. Only days that gain or lose a row are rewritten."""
+def merge_versions(batch: DataFrame, store: str, schema: StructType, key: str, order: list[str],
+                   day_col: str = "last_change_date") -> DataFrame:
+    """Merge a feed batch into a table partitioned by change day, keeping the newest version of each key.
+
+    Where the batch's keys are stored is found from the key column alone; whole rows are read only from the
+    days that hold them, and only days whose rows change are rewritten. Merging a batch again, or in parts in
+    any order, gives the same table. Returns the days that gain or lose a key: ``day_col``, ``rows_before`` and
+    ``rows_after``.
+    """
     spark = batch.sparkSession
     checkpoint_root(spark)
-    batch = batch.select(*schema.fieldNames())
-    stored = read_stored(spark, store, schema)
-    keys = batch.select(key).distinct()
-    touched_stored = stored.join(keys, key, "left_semi").checkpoint()
-    merged = latest_version(touched_stored.unionByName(batch), key, order).checkpoint()
-    old_days = touched_stored.select(day_col).distinct()
-    # The change days a batch touches are few (one value per calendar day); listing them lets the
-    # scan of the stored table skip every other day.
-    days = [r[0] for r in merged.select(day_col).union(old_days).distinct().collect()]
-    # Rows of touched days that the batch does not change stay as they are.
-    kept = stored.filter(F.col(day_col).isin(*days)).join(keys, key, "left_anti")
-    out = kept.unionByName(merged).checkpoint()
-    emptied = [r[0] for r in old_days.join(out.select(day_col).distinct(), day_col, "left_anti").collect()]
+    batch = latest_version(batch.select(*schema.fieldNames()), key, order).checkpoint()
+    stored, keys = read_stored(spark, store, schema), batch.select(key)
+    # Change days are few (one value per calendar day); listing them lets scans skip every other day.
+    held = [r[0] for r in stored.select(key, day_col).join(keys, key, "left_semi").select(day_col).distinct().collect()]
+    old = stored.filter(F.col(day_col).isin(*held)).join(keys, key, "left_semi")
+    content = F.xxhash64(*schema.fieldNames())
+    was = old.select(F.col(key).alias("_key"), F.col(day_col).alias("_day"), content.alias("_content"))
+    # Stored first, so that the filter below meets plain columns; Spark would try all ways to write the hash of many.
+    merged = latest_version(old.unionByName(batch), key, order).withColumn("_now", content).checkpoint()
+    changed = merged.join(was, merged[key] == was["_key"], "left").filter(F.col("_content").isNull() | (F.col("_content") != F.col("_now"))).checkpoint()
+    moves = changed.filter(F.col("_day").isNull() | (F.col("_day") != F.col(day_col)))
+    moved = moves.select(day_col).union(moves.select("_day")).filter(F.col(day_col).isNotNull()).distinct()
+    days = {r[0] for r in changed.select(day_col).union(changed.select("_day")).distinct().collect()} - {None}
+    before = stored.filter(F.col(day_col).isin(*days))
+    out = before.join(changed.select(key), key, "left_anti").unionByName(changed.select(*schema.fieldNames())).checkpoint()
+    counts = [rows.groupBy(day_col).agg(F.count(F.lit(1)).alias(name)) for rows, name in ((before.select(day_col), "rows_before"), (out, "rows_after"))]
+    changes = moved.join(counts[0], day_col, "left").join(counts[1], day_col, "left").fillna(0, ["rows_before", "rows_after"]).checkpoint()
+    left = {r[0] for r in out.select(day_col).distinct().collect()}
     overwrite_partitions(out, store, day_col)
-    if emptied:
-        empty_partitions(spark, store, day_col, emptied, schema)
-    return read_stored(spark, store, schema)
+    if days - left:
+        empty_partitions(spark, store, day_col, days - left, schema)
+    return changes
+
+
+def merge_sales(batch: DataFrame, store: str) -> DataFrame:
+    """Merge sales into their stored table (greatest change time; a reversal wins a tie); returns the days that
+    gain or lose a sale."""
+    return merge_versions(batch, store, SALE_FEED, "sale_id", ["last_change_date_and_time", "is_storno", "last_change_date"])
+
+
+def merge_orders(batch: DataFrame, store: str) -> DataFrame:
+    """Merge order lines into their stored table (greatest change time; a cancellation wins a tie); returns the
+    days that gain or lose an order line."""
+    batch = batch.withColumn("cancel_dt", F.when(F.col("is_cancel"), F.col("cancel_dt")))
+    return merge_versions(batch, store, ORDER_FEED, "odid", ["last_change_date_and_time", "is_cancel", "last_change_date"])
 
 
 def load_sales(batch: DataFrame, store: str) -> DataFrame:
-    """Newest version of every sale (greatest change time; a reversal wins a tie) in a table
-    partitioned by change day. Returns, reversals and rows without barcode are kept."""
-    return _merge_latest(batch, store, SALE_FEED, "sale_id", ["last_change_date_and_time", "is_storno"])
+    """Newest version of every sale in a table partitioned by change day, which is returned. Returns, reversals
+    and rows without barcode are kept."""
+    merge_sales(batch, store)
+    return read_stored(batch.sparkSession, store, SALE_FEED)
 
 
 def load_orders(batch: DataFrame, store: str) -> DataFrame:
-    """Latest state of every order line (greatest change time; a cancellation wins a tie) in a table
-    partitioned by change day."""
-    batch = batch.withColumn("cancel_dt", F.when(F.col("is_cancel"), F.col("cancel_dt")))
-    return _merge_latest(batch, store, ORDER_FEED, "odid", ["last_change_date_and_time", "is_cancel"])
+    """Latest state of every order line in a table partitioned by change day, which is returned."""
+    merge_orders(batch, store)
+    return read_stored(batch.sparkSession, store, ORDER_FEED)
 
 
 def load_feed(feed: str, batch: DataFrame, store: str, tariffs: DataFrame | None = None,

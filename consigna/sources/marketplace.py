@@ -6,7 +6,7 @@ that is missing or misspelt reads as NULL instead of failing the load. Times com
 ``yyyy-MM-ddTHH:mm:ss`` with optional fractional seconds and no zone; the change time gives both the
 change day and the change timestamp.
 
-Pages are read as text values and cast here, so one odd value spoils only its own record. What cannot be
+Pages are cut into records before these are parsed, so one odd value spoils only its own record. What cannot be
 stored (a page that is no array of records, a record without its id or change time) comes with a reason
 instead of stopping the load.
 """
@@ -64,16 +64,18 @@ FEEDS = {
 REQUIRED = {"stocks": ["nm_id", "last_change_date_and_time", "extract_date"], "orders": ["odid", "last_change_date_and_time"],
             "sales": ["sale_id", "last_change_date_and_time"], "settlement": ["rrd_id", "rr_dt_and_time"]}
 
-#: Where Spark puts the text of a page that it cannot parse.
+#: Where Spark puts the text of a record that it cannot parse.
 UNPARSED = "_corrupt_record"
 
 QUARANTINE = "feed string, page string, reason string, record string"
 
 
-def page_schema(feed: str) -> StructType:
-    """The declared schema of a feed's JSON pages, keyed by marketplace field names; all values are text."""
-    keys, _ = FEEDS[feed]
-    return StructType([StructField(k, StringType(), True) for k in [*keys, UNPARSED]])
+def record_schema(feed: str) -> StructType:
+    """The declared schema of a feed's records, keyed by marketplace field names; times are text."""
+    keys, target = FEEDS[feed]
+    kinds = {k: target[c].dataType for k, c in keys.items()}
+    text = [StructField(k, StringType() if t.typeName() in ("date", "timestamp_ntz") else t, True) for k, t in kinds.items()]
+    return StructType([*text, StructField(UNPARSED, StringType(), True)])
 
 
 def _timestamp(c: Column) -> Column:
@@ -81,39 +83,44 @@ def _timestamp(c: Column) -> Column:
 
 
 def check_records(pages: DataFrame, feed: str, extract_date=None) -> DataFrame:
-    """Typed rows from pages read with ``page_schema(feed)``, in the stored column order, each with its
+    """Typed rows from the texts of pages (``value``, one page per row), in the stored column order, each with its
     ``page`` (the file), its ``record`` as JSON and a ``reason`` why it cannot be stored (NULL if it can).
 
     The extract of a stock row is ``extract_date`` if given, else the one its page names, else the first
     date in the file's path (``.../2022-03-07/page.json``).
     """
     keys, target = FEEDS[feed]
-    file = F.col("_metadata.file_path")
-    text = {c: F.col(f"`{k}`") for k, c in keys.items()}
+    pages = pages.select("value", F.col("_metadata.file_path").alias("page"))
+    array = F.when(F.ltrim("value").startswith("["), F.from_json("value", "array<string>"))
+    # A page that is no complete array gives one row without a record.
+    rows = pages.select("page", F.explode(F.coalesce(array, F.array(F.lit(None).cast("string")))).alias("record"))
+    rows = rows.select("page", "record", F.from_json("record", record_schema(feed)).alias("r"))
+    text = {c: F.col("r").getField(k) for k, c in keys.items()}
     text["last_change_date"] = text.get("last_change_date_and_time")
     text["rr_dt"] = text.get("rr_dt_and_time")
     if feed == "stocks":
-        in_path = F.regexp_substr(file, F.lit(r"\d{4}-\d{2}-\d{2}"))
+        in_path = F.regexp_substr("page", F.lit(r"\d{4}-\d{2}-\d{2}"))
         text["extract_date"] = F.coalesce(text["extract_date"], in_path) if extract_date is None else F.lit(str(extract_date))
-    typed, odd = [], []
+    typed, given = [], {}
     for field in target.fields:
-        value = text[field.name]
-        kind = field.dataType.typeName()
-        cast = _timestamp(value) if kind == "timestamp_ntz" else F.to_date(_timestamp(value)) if kind == "date" else value.try_cast(field.dataType)
-        typed.append(cast.cast(field.dataType).alias(field.name))
-        odd.append(F.when(value.isNotNull() & cast.isNull(), F.lit(f"unreadable {field.name}")))
-    record = F.to_json(F.struct(*[F.col(f"`{k}`") for k in keys]))
-    rows = pages.select(*typed, file.alias("page"), record.alias("record"), F.col(UNPARSED).isNotNull().alias("_broken"), F.coalesce(*odd).alias("_odd"))
+        value, kind = text[field.name], field.dataType.typeName()
+        if kind in ("date", "timestamp_ntz"):
+            given[field.name] = value.isNotNull()
+            value = F.to_date(_timestamp(value)) if kind == "date" else _timestamp(value)
+        typed.append(value.cast(field.dataType).alias(field.name))
+    known = F.exists(F.array(*[F.col("r").getField(k).isNotNull() for k in keys]), lambda x: x)
+    rows = rows.select(*typed, "page", "record", known.alias("_known"), F.col("r").getField(UNPARSED).isNotNull().alias("_odd"),
+                       *[g.alias(f"_{c}") for c, g in given.items()])
+    times = [F.when(F.col(f"_{c}") & F.col(c).isNull(), F.lit(f"a record with an unreadable {c}")) for c in given]
     missing = [F.when(F.col(c).isNull(), F.lit(f"a record without {c}")) for c in REQUIRED[feed]]
-    reason = (F.when(F.col("_broken"), F.lit("not a complete JSON array"))
-              .when(F.col("record") == "{}", F.lit("not a record of this feed")).otherwise(F.coalesce("_odd", *missing)))
-    return rows.withColumn("reason", reason).drop("_broken", "_odd")
+    reason = (F.when(F.col("record").isNull(), "not a complete array of records").when(~F.col("_known"), "not a record of this feed")
+              .when(F.col("_odd"), "a record with a value of the wrong type").otherwise(F.coalesce(*times, *missing)))
+    return rows.select(*target.fieldNames(), "page", "record", reason.alias("reason"))
 
 
 def read_checked(spark: SparkSession, path: str, feed: str, extract_date=None) -> DataFrame:
     """``check_records`` of all JSON files (arrays of objects, one page per file) under ``path``."""
-    reader = spark.read.schema(page_schema(feed)).option("multiLine", True).option("recursiveFileLookup", True)
-    return check_records(reader.json(path), feed, extract_date)
+    return check_records(spark.read.option("recursiveFileLookup", True).text(path, wholetext=True), feed, extract_date)
 
 
 def read_pages(spark: SparkSession, path: str, feed: str, extract_date=None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from consigna.functions.constants import DEFAULT_STORAGE_RATE
 from consigna.session import checkpoint_root
 from consigna.sources.feeds import keep_faults, load_feed
-from consigna.sources.marketplace import FEEDS, check_records, page_schema
+from consigna.sources.marketplace import FEEDS, check_records
 
 
 def landed_stream(spark: SparkSession, feed: str, landing: str, fmt: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -16,10 +16,8 @@ def landed_stream(spark: SparkSession, feed: str, landing: str, fmt: str, max_fi
     ``check_records`` adds."""
     if feed not in FEEDS:
         raise ValueError(f"feed must be one of {sorted(FEEDS)}")
-    reader = spark.readStream.schema(page_schema(feed) if fmt == "json" else FEEDS[feed][1]).format(fmt)
-    reader = reader.option("recursiveFileLookup", True)
-    if fmt == "json":
-        reader = reader.option("multiLine", True)
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = reader.format("text").option("wholetext", True) if fmt == "json" else reader.schema(FEEDS[feed][1]).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing)

@@ -40,8 +40,10 @@ def test_barcodes_without_recent_sales_have_no_season(spark):
              sale(3, "b2", "2021-01-01", 4)]
     table = frame(spark, "settlement_lines", lines)
     target = dt.date(2023, 8, 16)
-    assert rows_of(seasonality(table, [target])) == [("b1", 6, 3, 2.0), ("b2", 0, 0, 1.0)]
-    assert rows_of(seasonality(table, [target], all_barcodes=False)) == [("b1", 6, 3, 2.0)]
+    assert rows_of(seasonality(table, [target], whole_month=True)) == [("b1", 6, 3, 2.0), ("b2", 0, 0, 1.0)]
+    assert rows_of(seasonality(table, [target], whole_month=True, all_barcodes=False)) == [("b1", 6, 3, 2.0)]
+    # Otherwise only midnight counts on a month's last day.
+    assert rows_of(seasonality(table, [target])) == [("b1", 0, 3, 1.0), ("b2", 0, 0, 1.0)]
 
 
 def test_invoice_that_differs_from_its_delivery_note(spark):

@@ -65,16 +65,17 @@ def _order(odid, **values):
 def test_what_cannot_be_stored_goes_to_quarantine_once(spark, tmp_path):
     # Made-up order pages, some of them deliberately broken, for the test.
     _files(tmp_path / "in", {"1.json": [_order(1), _order(2, quantity="many")], "2.json": "[]", "3.json": '[{"odid": 3, "lastCh', "4.json": {"errors": ["busy"]},
-                             "5.json": "Too many requests", "6.json": [_order(None), _order(6, lastChangeDate=None), _order(7)]})
+                             "5.json": "Too many requests", "7.json": [{"odId": 8}], "6.json": [_order(None), _order(6, lastChangeDate=None), _order(7)]})
     store, bad = str(tmp_path / "orders"), str(tmp_path / "quarantine")
     for _ in range(2):
         stored = load_pages(spark, str(tmp_path / "in"), "orders", store, bad)
         assert sorted((r.odid, r.total_price) for r in stored.collect()) == [(1, Decimal("10.10")), (7, Decimal("10.10"))]
         kept = spark.read.parquet(bad).collect()
         assert sorted((os.path.basename(r.page), r.reason) for r in kept) == [
-            ("1.json", "unreadable quantity"), ("3.json", "not a complete JSON array"), ("4.json", "not a record of this feed"),
-            ("5.json", "not a complete JSON array"), ("6.json", "a record without last_change_date_and_time"), ("6.json", "a record without odid")]
-    assert json.loads(next(r.record for r in kept if r.reason == "unreadable quantity"))["quantity"] == "many"
+            ("1.json", "a record with a value of the wrong type"), ("3.json", "not a complete array of records"), ("4.json", "not a complete array of records"),
+            ("5.json", "not a complete array of records"), ("6.json", "a record without last_change_date_and_time"), ("6.json", "a record without odid"),
+            ("7.json", "not a record of this feed")]
+    assert json.loads(next(r.record for r in kept if r.reason == "a record with a value of the wrong type"))["quantity"] == "many"
 
 
 def test_stock_pages_name_their_extract_or_lie_in_its_folder(spark, tmp_path):
