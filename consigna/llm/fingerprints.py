@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from consigna.llm.host_rules import let
 from consigna.llm.tokens import in_small_slices, with_columns
 
 WINDOW = 7
@@ -107,10 +108,14 @@ def likeness(a: Column, b: Column, run: int = 4) -> Column:
     def grams(x: Column, n: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.greatest(F.length(x) - n + 1, F.lit(1))), lambda i: F.substr(x, i, n))
 
+    def compare(p: Column) -> Column:
+        x, y = p["x"], p["y"]
+        shorter = F.least(F.length(x), F.length(y))
+        alike = let(F.greatest(F.least(F.lit(run), F.floor(shorter / 2).cast("int")), F.lit(1)), lambda n: F.arrays_overlap(grams(x, n), grams(y, n)))
+        return F.when(alike, 1 - F.levenshtein(x, y) / F.greatest(F.length(x), F.length(y), F.lit(1))).otherwise(0.0)
+
     size_a, size_b = part(a, 1).cast("int"), part(b, 1).cast("int")
-    x = F.when(size_a >= size_b, part(a, 2)).otherwise(part(a, 3))
-    y = F.when(size_b >= size_a, part(b, 2)).otherwise(part(b, 3))
-    shared = F.greatest(F.least(F.lit(run), F.floor(F.least(F.length(x), F.length(y)) / 2).cast("int")), F.lit(1))
-    near = 1 - F.levenshtein(x, y) / F.greatest(F.length(x), F.length(y), F.lit(1))
-    return (F.when(a == b, 1.0).when((F.abs(size_a - size_b) <= 1) & F.arrays_overlap(grams(x, shared), grams(y, shared)), near)
+    letters = F.struct(F.when(size_a >= size_b, part(a, 2)).otherwise(part(a, 3)).alias("x"),
+                       F.when(size_b >= size_a, part(b, 2)).otherwise(part(b, 3)).alias("y"))
+    return (F.when(a == b, 1.0).when(F.abs(size_a - size_b) <= 1, let(letters, compare))
             .when(a.isNotNull() & b.isNotNull(), 0.0))
