@@ -173,8 +173,9 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     small = SubwordModel(np.zeros((0, 0)), np.zeros((0, 2)), model.bias, model.passage)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_small_slices(batches, "text"):
+        for part in in_small_slices(batches, "text", 1_000_000):
             yield from with_columns(part, {"score": pa.array(small.score(part["text"], logits), pa.float64())})
+        pa.default_memory_pool().release_unused()  # the worker stays alive beside the next stage
 
     kept = [f for f in docs.schema.fields if f.name != "score"]
     return docs.mapInArrow(run, T.StructType([*kept, T.StructField("score", T.DoubleType())]))
