@@ -75,14 +75,14 @@ def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> Dat
     return cut.select(*others, "allowed", F.xxhash64("size", "i", F.substring("line", 4 * (start + by) + 1, 4 * width)).alias("key"))
 
 
-def perhaps_among(rows: DataFrame, some: DataFrame, column: str, how: str = "left_semi", blocks: int = 4096) -> DataFrame:
+def perhaps_among(rows: DataFrame, some: DataFrame, column: str, how: str = "left_semi", blocks: int = 4096, seed: int = 0) -> DataFrame:
     """Those of ``rows`` whose ``column`` may occur in ``some``; all that do are kept. With ``how`` left_anti,
     the others.
 
     Where few do, this saves the others a shuffle. ``some`` becomes a bitmap of at most ``blocks`` rows of
-    4 kB, which is broadcast; the fuller it is, the more rows pass.
+    4 kB, which is broadcast; the fuller it is, the more rows pass. Another ``seed`` lets others pass.
     """
-    slot = F.pmod(F.xxhash64(column), F.lit(blocks * 32_768)) + 1
+    slot = F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(blocks * 32_768)) + 1
     bits = some.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     place = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
@@ -107,7 +107,9 @@ def near_repeats(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     ``letters``; rows may recur."""
     slim = lines.select("at", "letters", "line")
     fixed = piece_keys(slim, edits, min_chars, moved=False)
-    moved = stored(perhaps_among(piece_keys(slim, edits, min_chars, moved=True), fixed, "key"))
+    # There are many moved pieces; what passes one bitmap by chance hardly passes a second one.
+    moved = perhaps_among(piece_keys(slim, edits, min_chars, moved=True), fixed, "key")
+    moved = stored(perhaps_among(moved, fixed, "key", seed=1))
     wanted = shared_keys(fixed).union(moved.select("key"))
     known = stored(perhaps_among(fixed, wanted, "key").dropDuplicates(["key", "at"]))
     tried = known.union(moved)
