@@ -6,11 +6,13 @@ one document. Document links are checked with joins on the link keys; nothing is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from consigna.functions.columns import is_blank
-from consigna.functions.constants import COMMISSION, DELIVERY_NOTE, SALES_INVOICE, STATEMENT
+from consigna.functions.constants import COMMISSION, DELIVERY_NOTE, LOGISTICS, SALE, SALES_INVOICE, STATEMENT
+from consigna.operators.dedupe import distinct_lines
+from consigna.operators.tariffs import tariff_table
 from consigna.sources.tables import Tables
 
 MISMATCH_FIELDS = ("customer", "company", "project", "currency")
@@ -168,6 +170,38 @@ def run_invoice_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     return invoice_delivery_audit(t.trade_headers, t.trade_lines)
 
 
+def tariff_charge_audit(settlement: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """What the marketplace charged per settlement report and subject against what the tariffs lead to expect.
+
+    ``commission_charged`` comes from sale lines and ``delivery_charged`` from logistics lines. Expected are the
+    subject's percentage of the discounted sale prices, and delivery there and back for every unit sold. Subjects
+    without exactly one tariff row have NULL expectations and ``overcharge``. Lines are summed before the lookup.
+    """
+    wanted = settlement.filter(F.col("supplier_oper_name").isin(SALE, LOGISTICS))
+    lines = distinct_lines(wanted, ["realizationreport_id", "subject_name", "supplier_oper_name", "quantity", "retail_commission",
+                                    "retail_price_withdisc_rub", "delivery_rub"])
+    is_sale = F.col("supplier_oper_name") == SALE
+
+    def total(of: Column, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(of, F.col(column))), F.lit(0))
+
+    sums = lines.groupBy("realizationreport_id", "subject_name").agg(
+        total(is_sale, "quantity").cast("bigint").alias("units"), total(is_sale, "retail_commission").cast("double").alias("commission_charged"),
+        total(is_sale, "retail_price_withdisc_rub").cast("double").alias("_price"), total(~is_sale, "delivery_rub").cast("double").alias("delivery_charged"))
+    rates = tariff_table(tariffs).filter("valid").select(F.col("subject").alias("subject_name"), F.col("wb_percentage_remuneration").cast("double").alias("_fee"),
+                                                         F.col("cost").cast("double").alias("_cost"))
+    out = sums.join(rates, "subject_name", "left").withColumns(
+        {"commission_expected": F.col("_price") * F.col("_fee") / 100, "delivery_expected": 2 * F.col("_cost") * F.col("units")})
+    over = F.col("commission_charged") + F.col("delivery_charged") - F.col("commission_expected") - F.col("delivery_expected")
+    return out.select("realizationreport_id", "subject_name", "units", "commission_charged", "commission_expected", "delivery_charged",
+                      "delivery_expected", over.alias("overcharge"))
+
+
+def run_tariff_charge_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tariff_charge_audit(t.settlement_lines, t.subject_tariffs)
+
+
 def run_missing_predecessors(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return missing_predecessors(t.trade_headers, t.trade_lines)
