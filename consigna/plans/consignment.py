@@ -7,7 +7,7 @@ aggregation per item; the three per-item results are joined on the item code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consigna.functions.constants import COMMISSION, DELIVERY_NOTE, SALES_ORDER, STATEMENT
@@ -120,3 +120,34 @@ def run_consignment_stock_check(spark: SparkSession, root: str, on_date="2023-12
     t = Tables(spark, root)
     balance = consignment_balance(t.trade_headers, t.trade_lines, on_date)
     return consignment_stock_check(balance, latest_stock_position(t.stock_snapshots), t.item_barcodes)
+
+
+def consignment_ageing(headers: DataFrame, lines: DataFrame, on_date) -> DataFrame:
+    """Which goods handed to commission agents are unsold, per order line: ``remaining_qty``, its value and the
+    days since the order.
+
+    An item's used units (sold, returned, or taken back by negative order lines) come off its oldest lots first:
+    by order date, order, line number and line name. Used-up lots keep their row with 0.
+    """
+    day = F.lit(as_date(on_date))
+    documents = headers.filter((F.col("docstatus") == 1) & (F.col("agreement_type") == COMMISSION) & (F.col("transaction_date") <= day))
+    documents = documents.select(F.col("name").alias("parent"), "doc_type", "is_return", "customer", "transaction_date")
+    handled = lines.select("name", "parent", "idx", "item_code", "qty", "base_amount").join(documents, "parent")
+    kind, qty = F.col("doc_type"), F.col("qty")
+
+    def total(of: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of, qty)), F.lit(0))
+
+    used = handled.groupBy("item_code").agg(F.greatest(
+        total(kind == STATEMENT) + F.abs(total((kind == DELIVERY_NOTE) & F.col("is_return"))) - total((kind == SALES_ORDER) & (qty < 0)), F.lit(0)).alias("_used"))
+    older = Window.partitionBy("item_code").orderBy("transaction_date", "parent", "idx", "name").rowsBetween(Window.unboundedPreceding, -1)
+    lots = handled.filter((kind == SALES_ORDER) & (qty > 0)).withColumn("_older", F.coalesce(F.sum("qty").over(older), F.lit(0))).join(used, "item_code")
+    left = (qty - F.least(F.greatest(F.col("_used") - F.col("_older"), F.lit(0)), qty)).cast("double")
+    return lots.select(F.col("name").alias("line"), F.col("parent").alias("sales_order"), "item_code", "customer", qty.cast("double").alias("qty"),
+                       left.alias("remaining_qty"), (F.col("base_amount").cast("double") * left / qty.cast("double")).alias("remaining_value"),
+                       F.date_diff(day, "transaction_date").alias("age_days"))
+
+
+def run_consignment_ageing(spark: SparkSession, root: str, on_date="2023-12-31") -> DataFrame:
+    t = Tables(spark, root)
+    return consignment_ageing(t.trade_headers, t.trade_lines, on_date)

@@ -17,6 +17,7 @@ CASES = [
     ("stock_value_history", stock_value.run_stock_value_history, "last_change_date"),
     ("order_outcomes", feeds.run_order_outcomes, "odid"),
     ("invoice_delivery_audit", audits.run_invoice_delivery_audit, ["invoice", "delivery_note", "item_code", "field"]),
+    ("consignment_ageing", consignment.run_consignment_ageing, "line"),
     ("tariff_charge_audit", audits.run_tariff_charge_audit, ["realizationreport_id", "subject_name"]),
     ("fiscal_year_comparison", trends.run_fiscal_year_comparison, ["company", "item_group", "fiscal_year", "quarter"]),
     ("consignment_stock_check", consignment.run_consignment_stock_check, "item_code"),
