@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from consigna.functions.columns import is_blank, or_else, zero_if_null
 from consigna.functions.constants import COMPANY_CURRENCY, SALES_INVOICE, SALES_ORDER, STATEMENT
+from consigna.sources.sinks import reload_table
 from consigna.sources.tables import Tables
 
 
@@ -60,6 +61,45 @@ def invoice_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
                      F.col("award").cast("double").alias("award"))
 
 
+def cost_centres(register: DataFrame, key: str) -> DataFrame:
+    """One ``cost_center`` per ``key`` of a register: the smallest if several, none for NULL or empty ones."""
+    return register.filter("cost_center <> ''").groupBy(key).agg(F.min("cost_center").alias("cost_center"))
+
+
+def item_cost_centres(items: DataFrame, item_register: DataFrame, group_register: DataFrame) -> DataFrame:
+    """The cost centre of every item that has one: its own, else that of its item group in the catalogue."""
+    own = cost_centres(item_register, "item_code").withColumnRenamed("cost_center", "_own")
+    grouped = items.select("item_code", "item_group").join(cost_centres(group_register, "item_group"), "item_group")
+    return own.join(cost_centres(grouped, "item_code"), "item_code", "full").select(
+        "item_code", F.coalesce("_own", "cost_center").alias("cost_center"))
+
+
+def bill_statements(headers: DataFrame, lines: DataFrame, items: DataFrame, item_register: DataFrame, group_register: DataFrame,
+                    project_register: DataFrame, folder: str) -> DataFrame:
+    """Draft one invoice per submitted statement that has unbilled lines, and return what each books to which
+    cost centre: ``line_count`` and the sums of ``qty``, ``amount``, ``base_amount`` and ``award``.
+
+    Writes ``lines`` (those of ``invoice_lines`` with their ``cost_center``) and ``invoices`` (one per statement, with
+    its parties and totals) under ``folder``. A line's cost centre is its item's, else that of the item's group, else that
+    of the statement's project, else NULL. The registers hold ``item_code``, ``item_group`` or ``project`` and a
+    ``cost_center``. Each run replaces all drafts, so a stopped run is simply repeated.
+    """
+    spark = headers.sparkSession
+    by_item = item_cost_centres(items, item_register, group_register)
+    by_project = cost_centres(project_register, "project").withColumnRenamed("cost_center", "_of_project")
+    parties = statements_of(headers).select(F.col("name").alias("statement"), "company", "customer", "currency", "project")
+    drafts = (invoice_lines(headers, lines).join(by_item, "item_code", "left")
+              .join(parties.join(by_project, "project").select("statement", "_of_project"), "statement", "left")
+              .withColumn("cost_center", F.coalesce("cost_center", "_of_project")).drop("_of_project"))
+    reload_table(drafts, f"{folder}/lines")
+    drafts = spark.read.schema(drafts.schema).parquet(f"{folder}/lines")
+    sums = [F.sum(F.coalesce(c, F.lit(0.0))).alias(c) for c in ("qty", "amount", "base_amount", "award")]
+    booked = drafts.groupBy("statement", "cost_center").agg(F.count(F.lit(1)).alias("line_count"), *sums)
+    totals = booked.groupBy("statement").agg(F.sum("line_count").alias("line_count"), *sums)
+    reload_table(totals.join(parties.drop("project"), "statement"), f"{folder}/invoices")
+    return booked
+
+
 def payment_drafts(headers: DataFrame, company_currency_account: bool = True,
                    party_amount=None, bank_amount=None,
                    company_currency: str = COMPANY_CURRENCY) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Replenishment: how many units of each item to buy.
+"""Replenishment: how many units of each item to buy, and where to ship them.
 
 Velocity comes from the sales feed over a lookback window; seasonality from last year's settlement
 lines; stock from the snapshot on the first day of the window. Per item, all inputs are aggregates
@@ -18,14 +18,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consigna.functions.columns import is_blank
-from consigna.functions.constants import SALE
+from consigna.functions.constants import DEFAULT_COMPANY, DEFAULT_WAREHOUSE, SALE
 from consigna.operators.dedupe import distinct_lines, latest_version
 from consigna.operators.periods import add_months, as_date, in_range
-from consigna.operators.stock import current_stock_rows, newest_extracts
+from consigna.operators.stock import current_stock_rows, latest_stock_position, newest_extracts
+from consigna.plans.feeds import latest_sales
 from consigna.sources.tables import Tables
 
 
@@ -129,6 +130,41 @@ def purchase_plan(demand: DataFrame, settlement: DataFrame, as_of, lookback: int
 AS_OF, LOOKBACK, CYCLE, LEAD = "2023-07-03", 30, 30, 14
 
 
+def shipment_plan(sales: DataFrame, stocks: DataFrame, barcodes: DataFrame, ledger: DataFrame, start, end, cover_days: int = 44,
+                  warehouse: str = DEFAULT_WAREHOUSE, company: str = DEFAULT_COMPANY) -> DataFrame:
+    """Units of each item to ship from the seller's ``warehouse`` to each marketplace warehouse.
+
+    ``need_qty`` is what ``cover_days`` of sales take beyond the current stock there, at the pace of the sales from
+    ``start`` until before ``end``. If an item is short, the warehouse whose stock lasts least is served first, then the
+    next (ties: by name); ``ship_qty`` is what each gets. Only pairs with sales and a need have a row.
+
+    Sales and stock are summed per barcode and warehouse before the lookup of items, so the running sum sees
+    one row per warehouse of an item.
+    """
+    start, end = as_date(start), as_date(end)
+    days, pair = (end - start).days, ["item_code", "warehouse_name"]
+    sold = (latest_sales(sales, ["barcode", "date", "quantity", "warehouse_name"])
+            .filter(F.col("sale_id").startswith("S") & (F.col("is_storno") == 0) & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+            .groupBy("barcode", "warehouse_name").agg(F.sum("quantity").alias("sold"), F.lit(0).cast("bigint").alias("held")))
+    held = latest_stock_position(stocks).select("barcode", "warehouse_name", F.lit(0).cast("bigint").alias("sold"), F.col("quantity").alias("held"))
+    items = barcodes.groupBy("barcode").agg(F.min("parent").alias("item_code"))
+    need = F.ceil((F.col("sold_qty") * cover_days - F.col("stock_qty") * days) / days)
+    wanted = (sold.union(held).filter("warehouse_name IS NOT NULL").join(items.filter("item_code IS NOT NULL"), "barcode")
+              .groupBy(*pair).agg(F.coalesce(F.sum("sold"), F.lit(0)).alias("sold_qty"), F.coalesce(F.sum("held"), F.lit(0)).alias("stock_qty"))
+              .withColumn("need_qty", need).filter("sold_qty > 0 AND need_qty > 0"))
+    own = (ledger.filter(~F.col("is_cancelled") & (F.col("warehouse") == warehouse) & (F.col("company") == company))
+           .groupBy("item_code").agg(F.floor(F.sum("actual_qty")).cast("bigint").alias("available")))
+    before = Window.partitionBy("item_code").orderBy(F.col("stock_qty") / F.col("sold_qty"), "warehouse_name").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.coalesce("available", F.lit(0)) - F.coalesce(F.sum("need_qty").over(before), F.lit(0))
+    return wanted.join(own, "item_code", "left").select(
+        *pair, "sold_qty", "stock_qty", "need_qty", F.greatest(F.least("need_qty", left), F.lit(0)).cast("bigint").alias("ship_qty"))
+
+
+def run_shipment_plan(spark: SparkSession, root: str, start="2023-12-02", end="2024-01-01") -> DataFrame:
+    t = Tables(spark, root)
+    return shipment_plan(t.sale_feed, t.stock_snapshots, t.item_barcodes, t.valuation_ledger, start, end)
+
+
 def run_demand_base(spark: SparkSession, root: str, as_of=AS_OF, lookback: int = LOOKBACK) -> DataFrame:
     t = Tables(spark, root)
     return demand_base(t.catalog_items, t.item_barcodes, t.sale_feed, t.stock_snapshots, as_of, lookback)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from consigna.operators.periods import period_calendar
-from consigna.plans import audits, closing, consignment, feeds, forecast, stock_value, trends
+from consigna.plans import accrual, audits, billing, closing, consignment, feeds, forecast, replenish, stock_value, trends
 from consigna.plans.sql import reference_sql
 from consigna.session import fresh_folder
 from consigna.sources import feeds as loads
@@ -21,6 +21,7 @@ CASES = [
     ("tariff_charge_audit", audits.run_tariff_charge_audit, ["realizationreport_id", "subject_name"]),
     ("fiscal_year_comparison", trends.run_fiscal_year_comparison, ["company", "item_group", "fiscal_year", "quarter"]),
     ("consignment_stock_check", consignment.run_consignment_stock_check, "item_code"),
+    ("shipment_plan", replenish.run_shipment_plan, ["item_code", "warehouse_name"]),
     ("close_settled_weeks", closing.run_close_settled_weeks, ["week_start", "item_code"]),
 ]
 
@@ -94,3 +95,60 @@ def test_calendar_of_no_days_is_empty(spark):
     assert period_calendar(spark.createDataFrame([], "d timestamp_ntz"), "d").collect() == []
     one = period_calendar(spark.createDataFrame([(dt.date(2021, 1, 2),)], "d date"), "d").collect()
     assert sorted(r.label for r in one) == ["2021", "Jan 2021", "Quarter 1 2021", "Week 53 2020"]
+
+
+def test_scarce_goods_go_to_the_emptiest_warehouse_first(spark):
+    sales = frame(spark, "sale_feed", [dict(sale_id=f"S{w}", barcode="b", date="2023-12-05", last_change_date_and_time="2023-12-05", is_storno=0,
+                                            quantity=30, warehouse_name=w) for w in ("a", "b", "c", None)])
+    stocks = frame(spark, "stock_snapshots", [dict(barcode="b", warehouse_name=w, last_change_date="2023-12-01", extract_date="2023-12-01", quantity=q)
+                                              for w, q in [("a", 20), ("c", 44), ("d", 5)]])
+    barcodes = frame(spark, "item_barcodes", [dict(barcode="b", parent=p) for p in ("i2", "i1")])
+
+    def ship(*moves):
+        ledger = frame(spark, "valuation_ledger", [dict(item_code="i1", warehouse="w", company="c", is_cancelled=gone, actual_qty=q) for q, gone in moves])
+        rows = replenish.shipment_plan(sales, stocks, barcodes, ledger, "2023-12-02", "2024-01-01", 44, "w", "c").collect()
+        return sorted((r.item_code, r.warehouse_name, r.need_qty, r.ship_qty) for r in rows)
+
+    assert ship((50.5, False), (None, False), (100, True)) == [("i1", "a", 24, 6), ("i1", "b", 44, 44)]
+    assert ship((-3, False)) == ship() == [("i1", "a", 24, 0), ("i1", "b", 44, 0)]
+
+
+def test_accrual_learns_only_from_what_was_settled_by_then(spark, root):
+    lines = loads.read_landed(spark, f"{root}/settlement_lines.parquet", loads.SETTLEMENT_LINES)
+    full = to_pandas(accrual.payout_accrual(lines, "2022-01-01", "2023-12-31"))
+    error = {c: ((full[c] - full.final_payout) ** 2).sum() for c in ("estimated_payout", "settled_payout")}
+    assert len(full) == 24 and error["estimated_payout"] <= error["settled_payout"] / 2
+    cut = to_pandas(accrual.payout_accrual(lines.filter("rr_dt <= '2022-06-30'"), "2022-01-01", "2023-12-31"))
+    early = [c[c.month <= dt.date(2022, 6, 1)][["month", "settled_payout", "estimated_payout"]] for c in (full, cut)]
+    assert len(early[0]) == 6
+    assert_frames_match(*early, "month")
+
+
+def test_accrual_by_hand(spark):
+    def line(i, sold, settled, pay):
+        return dict(rrd_id=i, supplier_oper_name="Продажа", sale_dt=sold, rr_dt=settled, for_pay=pay)
+
+    rows = [line(1, "2022-01-31T23:00:00", "2022-01-31", 80), line(2, "2022-01-31", "2022-02-01", 20), line(2, "2022-01-31", "2022-02-01", 20),
+            line(3, "2022-02-10", "2022-02-11", 40), line(4, "2022-02-28", "2022-04-02", 60)]
+    got = accrual.payout_accrual(frame(spark, "settlement_lines", rows), "2022-01-01", "2022-03-31").orderBy("month").collect()
+    assert [(r.month.month, r.settled_payout, round(r.estimated_payout, 6), r.final_payout) for r in got] == [(1, 80, 80, 100), (2, 40, 50, 100), (3, 0, 0, 0)]
+
+
+def test_billing_books_each_line_once_and_again_the_same(spark):
+    headers = frame(spark, "trade_headers", [dict(name=n, doc_type="Commission Agent Report", docstatus=s, conversion_rate=2, project=p, company="c")
+                                             for n, s, p in [("s1", 1, "p"), ("s2", 1, None), ("draft", 0, "p")]])
+    lines = frame(spark, "trade_lines", [dict(name=f"{s}{i}", parent=s, item_code=i, qty=1, rate=10, amount=10, base_amount=20, award=a)
+                                         for s in ("s1", "s2", "draft") for i, a in [("own", 1), ("group", None), ("none", 3), ("gone", 4)]])
+    items = frame(spark, "catalog_items", [dict(item_code=i, item_group=g) for i, g in [("own", "g"), ("group", "g"), ("none", "h")]])
+
+    def register(key, *rows):
+        return spark.createDataFrame(rows, f"{key} string, cost_center string")
+
+    registers = [register("item_code", ("own", "A"), ("none", "")), register("item_group", ("g", "B"), ("g", "B"), ("h", None)), register("project", ("p", "P"))]
+    folder = fresh_folder(spark, "t")
+    for _ in range(2):
+        rows = billing.bill_statements(headers, lines, items, *registers, folder).collect()
+        assert {(r.statement, r.cost_center): (r.line_count, r.amount, r.base_amount, r.award) for r in rows} == {
+            ("s1", "A"): (1, 10, 20, 1), ("s1", "B"): (1, 10, 20, 0), ("s1", "P"): (2, 20, 40, 7),
+            ("s2", "A"): (1, 10, 20, 1), ("s2", "B"): (1, 10, 20, 0), ("s2", None): (2, 20, 40, 7)}
+        assert sorted((r.statement, r.line_count, r.amount) for r in spark.read.parquet(f"{folder}/invoices").collect()) == [("s1", 4, 40), ("s2", 4, 40)]
