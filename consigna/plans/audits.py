@@ -91,35 +91,31 @@ def constraint_violations(headers: DataFrame, lines: DataFrame, whole_uoms=("Ш
     agreement, start and end date; ``docstatus`` is 0, 1 or 2; every line's parent exists; a
     statement period does not start after it ends (a warning); quantities in whole-number units have
     no fraction."""
-    h = headers
-    dup = (h.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-           .select(F.lit("trade_headers").alias("table"), F.col("name").alias("key"), F.lit("unique").alias("rule"),
-                   F.concat(F.lit("name appears "), F.col("n").cast("string"), F.lit(" times")).alias("detail")))
-    needed = ["customer", "agreement", "start_date", "end_date"]
-    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull() | (F.trim(F.col(c).cast("string")) == ""), F.lit(c))
-                                        for c in needed]))
-    req = (h.filter(F.col("doc_type") == STATEMENT).select("name", missing.alias("m"))
-           .filter(F.size("m") > 0)
-           .select(F.lit("trade_headers").alias("table"), F.col("name").alias("key"), F.lit("required").alias("rule"),
-                   F.concat(F.lit("missing "), F.array_join("m", ", ")).alias("detail")))
-    enum = (h.filter(~F.coalesce(F.col("docstatus").isin(0, 1, 2), F.lit(False)))
-            .select(F.lit("trade_headers").alias("table"), F.col("name").alias("key"), F.lit("enum").alias("rule"),
-                    F.concat(F.lit("docstatus "), F.coalesce(F.col("docstatus").cast("string"), F.lit("NULL"))).alias("detail")))
-    period = (h.filter(F.col("start_date") > F.col("end_date"))
-              .select(F.lit("trade_headers").alias("table"), F.col("name").alias("key"), F.lit("period").alias("rule"),
-                      F.concat(F.lit("warning: start "), F.col("start_date").cast("string"), F.lit(" after end "),
-                               F.col("end_date").cast("string")).alias("detail")))
-    parents = h.select(F.col("name").alias("_p")).distinct()
-    link = (lines.join(parents, lines["parent"] == parents["_p"], "left_anti")
-            .select(F.lit("trade_lines").alias("table"), F.col("name").alias("key"), F.lit("link").alias("rule"),
-                    F.concat(F.lit("parent "), F.coalesce(F.col("parent"), F.lit("NULL")), F.lit(" does not exist")).alias("detail")))
-    whole = (lines.filter(F.col("uom").isin(*whole_uoms) & (F.col("qty") != F.floor("qty")))
-             .select(F.lit("trade_lines").alias("table"), F.col("name").alias("key"), F.lit("whole").alias("rule"),
-                     F.concat(F.lit("qty "), F.col("qty").cast("string"), F.lit(" in "), F.col("uom")).alias("detail")))
-    out = dup
-    for part in (req, enum, period, link, whole):
-        out = out.unionByName(part)
-    return out
+    def text(*parts) -> Column:
+        return F.concat(*[F.coalesce(p.cast("string"), F.lit("NULL")) if isinstance(p, Column) else F.lit(p) for p in parts])
+
+    def faults(rows: DataFrame, table: str, **rules: Column) -> DataFrame:
+        """One row per ``name`` and rule whose detail is not NULL."""
+        found = F.array(*[F.struct(F.lit(rule).alias("rule"), detail.alias("detail")) for rule, detail in rules.items()])
+        return (rows.select(F.col("name").alias("key"), F.explode(found).alias("f")).filter("f.detail IS NOT NULL")
+                .select(F.lit(table).alias("table"), "key", "f.rule", "f.detail"))
+
+    missing = F.array_compact(F.array(*[F.when(is_blank(F.col(c).cast("string")), F.lit(c)) for c in ("customer", "agreement", "start_date", "end_date")]))
+    status, start, end = F.col("docstatus"), F.col("start_date"), F.col("end_date")
+    # Rows that share a name have one row per rule together.
+    by_name = headers.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when((F.col("doc_type") == STATEMENT) & (F.size(missing) > 0), text("missing ", F.array_join(missing, ", ")))).alias("required"),
+        F.min(F.when(~F.coalesce(status.isin(0, 1, 2), F.lit(False)), text("docstatus ", status))).alias("enum"),
+        F.min(F.when(start > end, text("warning: start ", start, " after end ", end))).alias("period"))
+    of_headers = faults(by_name, "trade_headers", unique=F.when(F.col("n") > 1, text("name appears ", F.col("n"), " times")),
+                        required=F.col("required"), enum=F.col("enum"), period=F.col("period"))
+    parents = headers.select(F.col("name").alias("_parent")).distinct()
+    uom, qty = F.col("uom"), F.col("qty")
+    of_lines = faults(lines.join(parents, F.col("parent") == F.col("_parent"), "left"), "trade_lines",
+                      link=F.when(F.col("_parent").isNull(), text("parent ", F.col("parent"), " does not exist")),
+                      whole=F.when(uom.isin(*whole_uoms) & (qty != F.floor(qty)), text("qty ", qty, " in ", uom)))
+    return of_headers.union(of_lines)
 
 
 def project_mismatches(statements: DataFrame, projects: DataFrame) -> DataFrame:

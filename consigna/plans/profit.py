@@ -18,7 +18,7 @@ Known distortions of the report, kept by default and switched off by ``corrected
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consigna.functions.columns import normalize_brand, ratio, safe_ratio
@@ -42,6 +42,11 @@ PNL_METRICS = ["sales_amount", "amount_commission_wb", "commission_percent_wb",
                "net_profit_percent", "calculated_net_profit", "calculated_net_profit_percent",
                "total_qty"]
 
+#: Ratios and the amounts that they divide by the sales amount.
+RATIO_AMOUNTS = {"commission_percent_wb": "amount_commission_wb", "logistics_percent_wb": "amount_logistics",
+                 "storage_percent_wb": "cost_storage", "purchase_percent": "amount_purchases", "net_profit_percent": "net_profit",
+                 "calculated_net_profit_percent": "calculated_net_profit"}
+
 
 def _filters(df: DataFrame, brand_col: str, subject_col: str, brand=None, subject=None) -> DataFrame:
     if brand is not None:
@@ -265,7 +270,7 @@ def pnl_matrix(pnl: DataFrame, periods: list[Period], metrics: list[str] = PNL_M
     """One row per metric, one column per period, then ``total``.
 
     The total adds the period values, ratios included, as the report does; with ``corrected=True``
-    ratio rows are left NULL in the total instead.
+    a ratio's total is the ratio of the totals (NULL without sales, or if ``metrics`` lacks its amounts).
     """
     names = column_names or [_scrub(p.label) for p in periods]
     starts = [p.start for p in periods]
@@ -274,10 +279,13 @@ def pnl_matrix(pnl: DataFrame, periods: list[Period], metrics: list[str] = PNL_M
     wide = long.groupBy("metric").pivot("period_start", starts).agg(F.first("value"))
     wide = wide.select("metric", *[F.col(f"`{s.isoformat()}`").alias(n) for s, n in zip(starts, names)])
     total = sum((F.coalesce(F.col(n), F.lit(0.0)) for n in names[1:]), F.coalesce(F.col(names[0]), F.lit(0.0)))
-    if corrected:
-        total = F.when(F.col("metric").endswith("_percent") | F.col("metric").endswith("_percent_wb"),
-                       F.lit(None).cast("double")).otherwise(total)
-    return wide.withColumn("total", total)
+    wide = wide.withColumn("total", total)
+    if not corrected:
+        return wide
+    # One row per metric, so a single window holds them all.
+    totals = F.map_from_entries(F.collect_list(F.struct("metric", "total")).over(Window.partitionBy(F.lit(0))))
+    amount = F.create_map(*[F.lit(x) for pair in RATIO_AMOUNTS.items() for x in pair])[F.col("metric")]
+    return wide.withColumn("total", F.when(amount.isNull(), F.col("total")).otherwise(safe_ratio(totals[amount], totals[F.lit("sales_amount")])))
 
 
 def _scrub(label: str) -> str:

@@ -86,7 +86,8 @@ def trend_pivot(headers: DataFrame, lines: DataFrame, doc_type: str, based_on: s
                 suppliers: DataFrame | None = None, names: list[str] | None = None) -> DataFrame:
     """Quantity (``stock_qty``) and amount (``base_net_amount``) per period by one dimension, then
     ``total_qty`` and ``total_amount``. A period without lines is NULL. Columns are ``qty_<name>``
-    and ``amt_<name>`` with period names from ``names`` or the labels."""
+    and ``amt_<name>`` with period names from ``names`` or the labels. ``periods`` come from ``period_ranges`` or, for
+    the slices of a fiscal year, from ``fiscal_periods``."""
     facts = trend_facts(headers, lines, doc_type, company, periods[0].start, periods[-1].end, date_col, suppliers)
     if based_on == "customer" and doc_type == QUOTATION:
         facts = facts.filter(F.col("quotation_to") == "Customer")

@@ -2,6 +2,7 @@ import pytest
 
 from consigna.plans import audits, warehouse
 from consigna.plans.sql import reference_sql
+from tests.builders import frame
 from tests.conftest import assert_frames_match, to_pandas
 
 CASES = [
@@ -34,3 +35,16 @@ def test_constraint_violations_rules(spark, root, duck):
                             "(customer IS NULL OR agreement IS NULL OR start_date IS NULL OR end_date IS NULL "
                             "OR trim(customer) = '' OR trim(agreement) = '')").fetchone()[0]
     assert (got["rule"] == "required").sum() == want_req
+
+
+def test_each_rule_gives_one_row_per_name(spark):
+    good = dict(doc_type="Commission Agent Report", docstatus=1, customer="c", agreement="a", start_date="2022-01-03", end_date="2022-01-09")
+    headers = frame(spark, "trade_headers", [dict(good, name="good"), dict(good, name="twice", customer=" "), dict(good, name="twice", agreement=None),
+                                             dict(good, name="odd", docstatus=3), dict(good, name="none", docstatus=None),
+                                             dict(good, name="late", start_date="2022-02-01"), dict(name="other", doc_type="Sales Order", docstatus=0)])
+    lines = frame(spark, "trade_lines", [dict(name="l1", parent="good", uom="Шт", qty=2), dict(name="l2", parent="gone", uom="Шт", qty=1.5),
+                                         dict(name="l3", parent=None, uom="kg", qty=1.5)])
+    got = {(r.key, r.rule): r.detail for r in audits.constraint_violations(headers, lines).collect()}
+    assert got == {("twice", "unique"): "name appears 2 times", ("twice", "required"): "missing agreement", ("odd", "enum"): "docstatus 3",
+                   ("none", "enum"): "docstatus NULL", ("late", "period"): "warning: start 2022-02-01 after end 2022-01-09",
+                   ("l2", "link"): "parent gone does not exist", ("l2", "whole"): "qty 1.500000 in Шт", ("l3", "link"): "parent NULL does not exist"}

@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from consigna.operators.periods import period_ranges
 from consigna.plans import audits, billing, profit, warehouse
 from consigna.plans.profit import PNL_METRICS
 from tests.builders import frame
@@ -22,6 +23,15 @@ def test_matrix_is_the_report_transposed(spark, root):
         assert row.total == pytest.approx(sum(values), rel=1e-9, abs=1e-6), metric
 
 
+def test_corrected_matrix_totals_are_ratios_of_totals(spark):
+    periods = period_ranges("2022-01-01", "2022-02-28", "month")
+    pnl = spark.createDataFrame([(periods[0].start, 100.0, 10.0, 0.1), (periods[1].start, 300.0, 90.0, 0.3)],
+                                "period_start date, sales_amount double, net_profit double, net_profit_percent double")
+    metrics = ["sales_amount", "net_profit", "net_profit_percent"]
+    got = {r.metric: r.total for r in profit.pnl_matrix(pnl, periods, metrics, corrected=True).collect()}
+    assert got == {"sales_amount": 400, "net_profit": 100, "net_profit_percent": 0.25}
+
+
 def test_total_row_sums_the_columns(spark, root):
     rows = profit.run_report_total_row(spark, root).collect()
     body = [r for r in rows if r.label != "Total"]
