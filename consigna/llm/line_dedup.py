@@ -18,15 +18,21 @@ from consigna.sources.tables import read_table
 
 def split_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row per line of at least ``min_chars`` characters: ``at`` (document and place) and ``line``."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    # The hash comes first, so that no line carries its whole text along.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
+    lines = texts.select("doc_id", "version", F.posexplode("lines").alias("place", "line"))
     return (lines.filter(F.length("line") >= min_chars)
             .select(F.struct("doc_id", "version", "place").alias("at"), "line"))
 
 
+def length_step(n: Column) -> Column:
+    """The steps in which ``rounded`` lengths near ``n`` lie: an eighth to a quarter of it."""
+    return F.greatest(F.pow(F.lit(2.0), F.floor(F.log2(n)) - 2), F.lit(1.0)).cast("int")
+
+
 def rounded(n: Column) -> Column:
-    """``n`` rounded down in steps of an eighth to a quarter of it. Lines of one rounded length are cut alike."""
-    step = F.greatest(F.pow(F.lit(2.0), F.floor(F.log2(n)) - 2), F.lit(1.0))
-    return (F.floor(n / step) * step).cast("int")
+    """``n`` rounded down to its ``length_step``. Lines of one rounded length are cut alike."""
+    return (F.floor(n / length_step(n)) * length_step(n)).cast("int")
 
 
 def allowed_edits(size: Column, edits: int, min_chars: int) -> Column:
@@ -51,7 +57,7 @@ def counts_apart(a: Column, b: Column) -> Column:
 
 
 def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> DataFrame:
-    """``key`` of pieces of each line, with its other columns and the ``allowed`` edits.
+    """``key`` of pieces of each line, with its columns and the ``allowed`` edits.
 
     A line is cut into one piece more than the edits allowed. Of two lines that are close enough, one piece
     i of the first stands unchanged in the second, with at most i edits before it and the others after it.
@@ -59,11 +65,11 @@ def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> Dat
     be tried: those are the ``moved`` pieces. A line takes part with each rounded length that a shorter
     partner may have.
     """
-    others = [c for c in lines.columns if c != "line"]
+    others = lines.columns
     # With four bytes a character, a piece is found without counting characters from the start.
-    lines, n = lines.withColumn("line", F.encode("line", "UTF-32")), (F.octet_length("line") / 4).cast("int")
-    sizes = F.array_distinct(F.transform(F.sequence(F.lit(0), allowed_edits(n, edits, min_chars)), lambda j: rounded(F.greatest(n - j, F.lit(1)))))
-    cut = lines.select(*others, "line", F.explode(sizes).alias("size")).filter(F.col("size") >= rounded(F.lit(min_chars)))
+    lines, n = lines.withColumn("wide", F.encode("line", "UTF-32")), (F.octet_length("wide") / 4).cast("int")
+    shortest = F.greatest(n - allowed_edits(n, edits, min_chars), F.lit(1))
+    cut = lines.select("*", F.explode(F.sequence(rounded(shortest), rounded(n), length_step(shortest))).alias("size")).filter(F.col("size") >= rounded(F.lit(min_chars)))
     cut = cut.select("*", allowed_edits(F.col("size"), edits, min_chars).alias("allowed"))
     cut = cut.select("*", F.explode(F.sequence(F.lit(0), F.col("allowed"))).alias("i"))
     after, width = F.col("allowed") - F.col("i"), F.floor(F.col("size") / (F.col("allowed") + 1)).cast("int")
@@ -72,7 +78,7 @@ def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> Dat
     if moved:
         reach = F.least("i", after)
         cut, by = cut.select("*", F.explode(F.sequence(-reach, reach)).alias("by")).filter("by <> 0"), F.col("by")
-    return cut.select(*others, "allowed", F.xxhash64("size", "i", F.substring("line", 4 * (start + by) + 1, 4 * width)).alias("key"))
+    return cut.select(*others, "allowed", F.xxhash64("size", "i", F.substring("wide", 4 * (start + by) + 1, 4 * width)).alias("key"))
 
 
 def perhaps_among(rows: DataFrame, some: DataFrame, column: str, how: str = "left_semi", blocks: int = 4096, seed: int = 0) -> DataFrame:
@@ -103,15 +109,19 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 
 
 def near_repeats(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``at`` of every line that is few edits from an earlier line. ``lines`` holds distinct lines with their
-    ``letters``; rows may recur."""
-    slim = lines.select("at", "letters", "line")
-    fixed = piece_keys(slim, edits, min_chars, moved=False)
+    """``at`` of every line that is few edits from an earlier line. ``lines`` holds ``at`` and ``line`` of distinct
+    lines; rows may recur."""
+    def counted(pieces: DataFrame) -> DataFrame:
+        """Letters are counted only where a piece may have a partner."""
+        return pieces.select("at", "allowed", "key", letter_counts(F.col("line")).alias("letters"))
+
+    fixed = piece_keys(lines, edits, min_chars, moved=False)
+    keys = stored(fixed.select("key"))
     # There are many moved pieces; what passes one bitmap by chance hardly passes a second one.
-    moved = perhaps_among(piece_keys(slim, edits, min_chars, moved=True), fixed, "key")
-    moved = stored(perhaps_among(moved, fixed, "key", seed=1))
-    wanted = shared_keys(fixed).union(moved.select("key"))
-    known = stored(perhaps_among(fixed, wanted, "key").dropDuplicates(["key", "at"]))
+    moved = perhaps_among(piece_keys(lines, edits, min_chars, moved=True), keys, "key")
+    moved = stored(counted(perhaps_among(moved, keys, "key", seed=1)))
+    wanted = shared_keys(keys).union(moved.select("key"))
+    known = stored(counted(perhaps_among(fixed, wanted, "key")).distinct())
     tried = known.union(moved)
 
     def close(pairs: DataFrame) -> DataFrame:
@@ -150,7 +160,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, edits: int = 2) -> Data
     again = stored(hashed.join(firsts, ["h", "g"]).filter("at <> first").select("at"))
     # Only lines that may be copies are shuffled.
     distinct = perhaps_among(lines, again, "at", "left_anti").union(perhaps_among(lines, again, "at").join(again, "at", "left_anti"))
-    near = near_repeats(stored(distinct.select("*", letter_counts(F.col("line")).alias("letters"))), edits, min_chars)
+    near = near_repeats(stored(distinct), edits, min_chars)
     return (again.union(near).groupBy("at.doc_id", "at.version")
             .agg(F.sort_array(F.collect_set("at.place")).alias("places")))
 
