@@ -2,7 +2,8 @@
 
 Equal lines are found by hash. How many characters may differ grows with the length of a line. Lines that
 differ by so few edits have an unchanged piece in common if they are cut into one piece more than that, at
-nearly the same place. Lines that share a piece are compared by letter counts, then by their texts.
+nearly the same place. Lines that share a piece are compared by the letters before and after it, then by their
+texts.
 """
 
 from __future__ import annotations
@@ -41,23 +42,38 @@ def allowed_edits(size: Column, edits: int, min_chars: int) -> Column:
     return edits + F.floor(F.log2(F.greatest(size / min_chars, F.lit(1.0)))).cast("int")
 
 
-def letter_counts(line: Column) -> Column:
-    """How often eight frequent letters occur, up to 255 each, in one number."""
-    counts = [F.shiftleft(F.least(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c))), F.lit(255)).cast("long"), 8 * i)
-              for i, c in enumerate("etaonisr")]
-    return reduce(Column.bitwiseOR, counts)
+def letter_counts(text: Column) -> Column:
+    """How often seven frequent letters and all other characters occur, up to 255 each, in one number."""
+    letters = [F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c))) for c in "etaonis"]
+    counts = [*letters, F.length(text) - reduce(Column.__add__, letters)]
+    return reduce(Column.bitwiseOR, [F.shiftleft(F.least(n, F.lit(255)).cast("long"), 8 * i) for i, n in enumerate(counts)])
 
 
 def counts_apart(a: Column, b: Column) -> Column:
-    """The sum of the differences of two ``letter_counts``. One edit changes it by at most two."""
+    """The sum of the differences of two ``letter_counts``. A changed character adds at most two to it, an
+    inserted or lost one at most one."""
     def count(x: Column, i: int) -> Column:
         return F.shiftrightunsigned(x, 8 * i).bitwiseAND(F.lit(255))
 
     return reduce(Column.__add__, [F.abs(count(a, i) - count(b, i)) for i in range(8)])
 
 
+def sides(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with what stands before and after each: its length and its ``letter_counts``."""
+    before, after = F.expr("substring(line, 1, start)"), F.expr("substring(line, start + width + 1)")
+    return pieces.select("at", "i", "allowed", "key", F.struct(F.length(before).alias("n"), letter_counts(before).alias("letters")).alias("before"),
+                         F.struct(F.length(after).alias("n"), letter_counts(after).alias("letters")).alias("after"))
+
+
+def sides_apart(side: str) -> Column:
+    """At most twice the edits between the texts on one ``side`` of a piece that two lines share."""
+    a, b = F.col(side), F.col(f"other_{side}")
+    return counts_apart(a["letters"], b["letters"]) + F.abs(a["n"] - b["n"])
+
+
 def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> DataFrame:
-    """``key`` of pieces of each line, with its columns and the ``allowed`` edits.
+    """``key`` of pieces of each line, with its columns, the ``allowed`` edits and the piece: its number ``i``, ``start``
+    and ``width``.
 
     A line is cut into one piece more than the edits allowed. Of two lines that are close enough, one piece
     i of the first stands unchanged in the second, with at most i edits before it and the others after it.
@@ -78,7 +94,8 @@ def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> Dat
     if moved:
         reach = F.least("i", after)
         cut, by = cut.select("*", F.explode(F.sequence(-reach, reach)).alias("by")).filter("by <> 0"), F.col("by")
-    return cut.select(*others, "allowed", F.xxhash64("size", "i", F.substring("wide", 4 * (start + by) + 1, 4 * width)).alias("key"))
+    return cut.select(*others, "allowed", "i", (start + by).cast("int").alias("start"), width.alias("width"),
+                      F.xxhash64("size", "i", F.substring("wide", 4 * (start + by) + 1, 4 * width)).alias("key"))
 
 
 def perhaps_among(rows: DataFrame, some: DataFrame, column: str, how: str = "left_semi", blocks: int = 4096, seed: int = 0) -> DataFrame:
@@ -111,36 +128,38 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 def near_repeats(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """``at`` of every line that is few edits from an earlier line. ``lines`` holds ``at`` and ``line`` of distinct
     lines; rows may recur."""
-    def counted(pieces: DataFrame) -> DataFrame:
-        """Letters are counted only where a piece may have a partner."""
-        return pieces.select("at", "allowed", "key", letter_counts(F.col("line")).alias("letters"))
-
     fixed = piece_keys(lines, edits, min_chars, moved=False)
     keys = stored(fixed.select("key"))
+    # The bitmaps grow with the keys, or nearly all pieces of a large corpus would pass them.
+    blocks = max(4096, keys.count() // 8192)
     # There are many moved pieces; what passes one bitmap by chance hardly passes a second one.
-    moved = perhaps_among(piece_keys(lines, edits, min_chars, moved=True), keys, "key")
-    moved = stored(counted(perhaps_among(moved, keys, "key", seed=1)))
+    moved = perhaps_among(piece_keys(lines, edits, min_chars, moved=True), keys, "key", blocks=blocks)
+    moved = stored(sides(perhaps_among(moved, keys, "key", blocks=blocks, seed=1)))
     wanted = shared_keys(keys).union(moved.select("key"))
-    known = stored(counted(perhaps_among(fixed, wanted, "key")).distinct())
+    known = stored(sides(perhaps_among(fixed, wanted, "key")).distinct())
     tried = known.union(moved)
 
     def close(pairs: DataFrame) -> DataFrame:
-        """Those pairs of lines that are close enough, by their texts."""
-        pairs = stored(pairs.groupBy("at", "earlier").agg(F.max("allowed").alias("allowed")))
+        """``at`` of those pairs of lines that are close enough, by their texts."""
+        pairs = stored(pairs)
         ends = pairs.select("at").union(pairs.select("earlier")).distinct()
         texts = stored(perhaps_among(lines.select("at", "line"), ends, "at").join(ends, "at", "left_semi").dropDuplicates(["at"]))
         other = texts.select(F.col("at").alias("earlier"), F.col("line").alias("other"))
         return (pairs.join(texts, "at").join(other, "earlier")
                 .filter(F.call_function("levenshtein", F.col("line"), F.col("other"), F.col("allowed")) >= 0).select("at").distinct())
 
-    alike = counts_apart(F.col("letters"), F.col("other_letters")) <= 2 * F.col("allowed")
-    # Most members of a large group of near copies are close to its first line, and need no other partner.
-    first = known.groupBy("key").agg(F.min(F.struct("at", "letters")).alias("first")).select(
-        "key", F.col("first.at").alias("earlier"), F.col("first.letters").alias("other_letters"))
-    settled = stored(close(tried.join(first, "key").filter((F.col("earlier") < F.col("at")) & alike)))
-    other = known.select("key", F.col("at").alias("earlier"), F.col("letters").alias("other_letters"))
-    rest = tried.join(settled, "at", "left_anti")
-    return settled.union(close(rest.join(other, "key").filter((F.col("earlier") < F.col("at")) & alike)))
+    # Some shared piece i has at most i edits before it and the others after it.
+    alike = ((F.col("earlier") < F.col("at")) & (sides_apart("before") <= 2 * F.col("i"))
+             & (sides_apart("after") <= 2 * (F.col("allowed") - F.col("i"))))
+    other = known.select("key", F.col("at").alias("earlier"), F.col("before").alias("other_before"), F.col("after").alias("other_after"))
+    # Most members of a large group of near copies are close to the first line with some piece. The likeliest one is
+    # tried, and only lines that are not close to it need other partners.
+    first = other.groupBy("key").agg(F.min(F.struct("earlier", "other_before", "other_after")).alias("first")).select("key", "first.*")
+    likeliest = F.min(F.struct((sides_apart("before") + sides_apart("after")).alias("apart"), "earlier", "allowed"))
+    settled = stored(close(tried.join(first, "key").filter(alike).groupBy("at").agg(likeliest.alias("best"))
+                           .select("at", "best.earlier", "best.allowed")))
+    rest = tried.join(settled, "at", "left_anti").join(other, "key").filter(alike)
+    return settled.union(close(rest.groupBy("at", "earlier").agg(F.max("allowed").alias("allowed"))))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 20, edits: int = 2) -> DataFrame:

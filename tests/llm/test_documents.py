@@ -52,6 +52,13 @@ def test_repeated_lines_go_with_more_changes_the_longer_they_are(spark):
     assert [bool(got[i]) for i in range(len(lines))] == want and 50 < sum(want) < len(want) - 50
 
 
+def test_lines_with_other_letters_beside_a_shared_piece_are_told_apart(spark):
+    a, b = F.lit("the same letters"), F.lit("letters the same")
+    sides = spark.range(1).select(*[F.struct(F.length(x).alias("n"), line_dedup.letter_counts(x).alias("letters")).alias(name)
+                                    for x, name in ((a, "before"), (b, "other_before"), (F.lit("quick"), "after"), (F.lit("jumpy"), "other_after"))])
+    assert sides.select(line_dedup.sides_apart("before"), line_dedup.sides_apart("after")).first()[:] == (0, 2)
+
+
 def test_near_duplicates_form_groups(spark):
     words = [f"w{i}" for i in range(200)]
     near = [*words[:100], "other", *words[101:]]
