@@ -28,7 +28,7 @@ from consigna.sources.schemas import ORDER_FEED, SALE_FEED, SETTLEMENT_LINES, ST
 from consigna.operators.tariffs import ambiguous_subjects, tariff_table
 from consigna.session import fresh_folder
 from consigna.sources.sinks import (append_new, append_rows, empty_partitions, overwrite_partitions, read_stored,
-                                    reload_table)
+                                    reload_table, staged)
 from consigna.sources.tables import table_path
 
 STOCK_STORED = StructType(STOCK_SNAPSHOTS.fields + [StructField("cost_storage", DoubleType(), True)])
@@ -114,7 +114,7 @@ def merge_versions(batch: DataFrame, store: str, schema: StructType, key: str, o
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
-    batch = latest_version(batch.select(*schema.fieldNames()), key, order).checkpoint()
+    batch = staged(latest_version(batch.select(*schema.fieldNames()), key, order))
     stored, keys = read_stored(spark, store, schema), batch.select(key)
     # Change days are few (one value per calendar day); listing them lets scans skip every other day.
     held = [r[0] for r in stored.select(key, day_col).join(keys, key, "left_semi").select(day_col).distinct().collect()]
@@ -122,13 +122,13 @@ def merge_versions(batch: DataFrame, store: str, schema: StructType, key: str, o
     content = F.xxhash64(*schema.fieldNames())
     was = old.select(F.col(key).alias("_key"), F.col(day_col).alias("_day"), content.alias("_content"))
     # Stored first, so that the filter below meets plain columns; Spark would try all ways to write the hash of many.
-    merged = latest_version(old.unionByName(batch), key, order).withColumn("_now", content).checkpoint()
-    changed = merged.join(was, merged[key] == was["_key"], "left").filter(F.col("_content").isNull() | (F.col("_content") != F.col("_now"))).checkpoint()
+    merged = staged(latest_version(old.unionByName(batch), key, order).withColumn("_now", content))
+    changed = staged(merged.join(was, merged[key] == was["_key"], "left").filter(F.col("_content").isNull() | (F.col("_content") != F.col("_now"))))
     moves = changed.filter(F.col("_day").isNull() | (F.col("_day") != F.col(day_col)))
     moved = moves.select(day_col).union(moves.select("_day")).filter(F.col(day_col).isNotNull()).distinct()
     days = {r[0] for r in changed.select(day_col).union(changed.select("_day")).distinct().collect()} - {None}
     before = stored.filter(F.col(day_col).isin(*days))
-    out = before.join(changed.select(key), key, "left_anti").unionByName(changed.select(*schema.fieldNames())).checkpoint()
+    out = staged(before.join(changed.select(key), key, "left_anti").unionByName(changed.select(*schema.fieldNames())))
     counts = [rows.groupBy(day_col).agg(F.count(F.lit(1)).alias(name)) for rows, name in ((before.select(day_col), "rows_before"), (out, "rows_after"))]
     changes = moved.join(counts[0], day_col, "left").join(counts[1], day_col, "left").fillna(0, ["rows_before", "rows_after"]).checkpoint()
     left = {r[0] for r in out.select(day_col).distinct().collect()}
@@ -187,7 +187,9 @@ def load_pages(spark: SparkSession, path: str, feed: str, store: str, quarantine
     stored goes to ``quarantine`` with its page and a reason: pages that are no complete array of records, and
     records with an unreadable value or without their id or change time."""
     checkpoint_root(spark)
-    records = read_checked(spark, path, feed).checkpoint()  # loading reads them several times, pages are parsed once
+    # Loading reads the records several times, but pages are parsed once. Only faults keep their page and text.
+    records, fault = read_checked(spark, path, feed), F.col("reason").isNotNull()
+    records = staged(records.withColumns({c: F.when(fault, F.col(c)) for c in ("page", "record")}))
     keep_faults(records, feed, quarantine)
     sound = records.filter("reason IS NULL").select(*FEEDS[feed][1].fieldNames())
     return load_feed(feed, sound, store, tariffs, default_rate)
