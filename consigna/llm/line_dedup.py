@@ -2,15 +2,15 @@
 
 Equal lines are found by hash. How many characters may differ grows with the length of a line. Lines that
 differ by so few edits have an unchanged piece in common if they are cut into one piece more than that, at
-nearly the same place. Lines that share a piece are compared by the letters before and after it, then by their
-texts.
+nearly the same place. Lines that share a piece are compared by their letters, then by their texts.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from consigna.session import fresh_folder
@@ -42,13 +42,26 @@ def allowed_edits(size: Column, edits: int, min_chars: int) -> Column:
     return edits + F.floor(F.log2(F.greatest(size / min_chars, F.lit(1.0)))).cast("int")
 
 
-def letter_counts(text: Column) -> Column:
-    """How often seven frequent letters and all other characters occur, up to 255 each, in one number."""
-    letters = [F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c))) for c in "etaonis"]
-    counts = [*letters, F.length(text) - reduce(Column.__add__, letters)]
+def letter_counts(text: Column, letters: str = "etaonis", others: str = "") -> Column:
+    """How often seven ``letters`` and all characters but those and the ``others`` occur, up to 255 each, in one number. With
+    eight letters, only these."""
+    counts = [letter_count(text, c) for c in letters]
+    if len(letters) < 8:
+        counts.append(F.length(text) - reduce(Column.__add__, counts + [letter_count(text, c) for c in others]))
     return reduce(Column.bitwiseOR, [F.shiftleft(F.least(n, F.lit(255)).cast("long"), 8 * i) for i, n in enumerate(counts)])
 
 
+def letter_count(text: Column, letter: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(letter)))
+
+
+def letters_of(text: Column) -> list[Column]:
+    """``whole``, the length and ``letter_counts`` of a text, and the counts of 16 more letters."""
+    more = ["rhdlucmf", "ywgpbvkz"]
+    whole = F.struct(F.length(text).alias("n"), letter_counts(text, others="".join(more)).alias("letters"))
+    return [whole.alias("whole"), *[letter_counts(text, some).alias(f"letters{i}") for i, some in enumerate(more)]]
+
+
 def counts_apart(a: Column, b: Column) -> Column:
     """The sum of the differences of two ``letter_counts``. A changed character adds at most two to it, an
     inserted or lost one at most one."""
@@ -58,44 +71,65 @@ def counts_apart(a: Column, b: Column) -> Column:
     return reduce(Column.__add__, [F.abs(count(a, i) - count(b, i)) for i in range(8)])
 
 
-def sides(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with what stands before and after each: its length and its ``letter_counts``."""
-    before, after = F.expr("substring(line, 1, start)"), F.expr("substring(line, start + width + 1)")
-    return pieces.select("at", "i", "allowed", "key", F.struct(F.length(before).alias("n"), letter_counts(before).alias("letters")).alias("before"),
-                         F.struct(F.length(after).alias("n"), letter_counts(after).alias("letters")).alias("after"))
-
-
 def sides_apart(side: str) -> Column:
-    """At most twice the edits between the texts on one ``side`` of a piece that two lines share."""
+    """At most twice the edits between the texts whose length and ``letter_counts`` are in ``side`` and ``other_<side>``."""
     a, b = F.col(side), F.col(f"other_{side}")
     return counts_apart(a["letters"], b["letters"]) + F.abs(a["n"] - b["n"])
 
 
-def piece_keys(lines: DataFrame, edits: int, min_chars: int, moved: bool) -> DataFrame:
-    """``key`` of pieces of each line, with its columns, the ``allowed`` edits and the piece: its number ``i``, ``start``
-    and ``width``.
+def marks(reach: int) -> list[int]:
+    """Places from 0 on, few of them, with every distance up to ``reach`` between some two."""
+    known = next((m for m in ([0], [0, 1], [0, 1, 2], [0, 1, 3], [0, 1, 4, 6], [0, 1, 2, 6, 9]) if m[-1] >= reach), None)
+    step = math.isqrt(reach) + 1
+    return known or [*range(step), *range(step, reach + step, step)]
+
 
-    A line is cut into one piece more than the edits allowed. Of two lines that are close enough, one piece
-    i of the first stands unchanged in the second, with at most i edits before it and the others after it.
-    The first half of the pieces is counted from the start and the rest from the end, so that few places have to
-    be tried: those are the ``moved`` pieces. A line takes part with each rounded length that a shorter
-    partner may have.
+def cuts(allowed: int) -> list[tuple[int, ...]]:
+    """Where lines with so many edits ``allowed`` are cut: per key ``allowed``, the piece ``i``, and its start as
+    ``lengths`` lines + ``widths`` pieces + ``chars``; ``spare`` characters of a line are left over by the pieces.
+
+    Of two lines that are close enough, one piece i of the first stands unchanged in the second, with at most i edits
+    before it and the others after it. The first half of the pieces is counted from the start and the rest from the end,
+    so it has moved by few places. Both lines look at it from several ``marks``, two of which lie that far apart.
     """
-    others = lines.columns
+    places = [marks(min(i, allowed - i)) for i in range(allowed + 1)]
+    spare = [m[-1] for m in places]
+    return [(allowed, i, 0, i, sum(spare[:i]) + m, sum(spare)) if 2 * i <= allowed else
+            (allowed, i, 1, i - allowed - 1, m - sum(spare[i:]), sum(spare)) for i, some in enumerate(places) for m in some]
+
+
+def piece_keys(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """The columns of ``lines`` with the ``key`` of each of several pieces of ``line``. Lines that are close enough have
+    a key in common.
+
+    A line is cut into one piece more than the edits allowed, as ``cuts`` says. It takes part with each rounded length
+    that a shorter partner may have.
+    """
+    if min_chars <= edits + cuts(edits)[0][-1]:
+        raise ValueError(f"lines of {min_chars} characters are too short to be compared with {edits} edits")
     # With four bytes a character, a piece is found without counting characters from the start.
-    lines, n = lines.withColumn("wide", F.encode("line", "UTF-32")), (F.octet_length("wide") / 4).cast("int")
-    shortest = F.greatest(n - allowed_edits(n, edits, min_chars), F.lit(1))
-    cut = lines.select("*", F.explode(F.sequence(rounded(shortest), rounded(n), length_step(shortest))).alias("size")).filter(F.col("size") >= rounded(F.lit(min_chars)))
-    cut = cut.select("*", allowed_edits(F.col("size"), edits, min_chars).alias("allowed"))
-    cut = cut.select("*", F.explode(F.sequence(F.lit(0), F.col("allowed"))).alias("i"))
-    after, width = F.col("allowed") - F.col("i"), F.floor(F.col("size") / (F.col("allowed") + 1)).cast("int")
-    start = F.when(F.col("i") <= after, F.col("i") * width).otherwise(n - (after + 1) * width)
-    by = F.lit(0)
-    if moved:
-        reach = F.least("i", after)
-        cut, by = cut.select("*", F.explode(F.sequence(-reach, reach)).alias("by")).filter("by <> 0"), F.col("by")
-    return cut.select(*others, "allowed", "i", (start + by).cast("int").alias("start"), width.alias("width"),
-                      F.xxhash64("size", "i", F.substring("wide", 4 * (start + by) + 1, 4 * width)).alias("key"))
+    sized = lines.withColumn("wide", F.encode("line", "UTF-32")).withColumn("n", (F.octet_length("wide") / 4).cast("int"))
+    n, size = F.col("n"), F.col("size")
+    shortest = F.greatest(n - allowed_edits(n, edits, min_chars), F.lit(min_chars))
+    sized = sized.select("*", F.explode(F.sequence(rounded(shortest), rounded(n), length_step(shortest))).alias("size"))
+    sized = sized.select("*", allowed_edits(size, edits, min_chars).alias("allowed"))
+    most = edits + int(math.log2(2 ** 31 / min_chars))
+    plan = lines.sparkSession.createDataFrame([c for k in range(edits, most + 1) for c in cuts(k)],
+                                              "allowed int, i int, lengths int, widths int, chars int, spare int")
+    width = F.floor((size - F.col("spare")) / (F.col("allowed") + 1)).cast("int")
+    cut = sized.join(F.broadcast(plan), "allowed").select("*", width.alias("width"))
+    start = F.col("lengths") * n + F.col("widths") * F.col("width") + F.col("chars")
+    return cut.select(*lines.columns, F.xxhash64("size", "i", F.substring("wide", 4 * start + 1, 4 * F.col("width"))).alias("key"))
+
+
+def in_groups(keyed: DataFrame) -> DataFrame:
+    """Those rows (``key`` and ``id``) whose key another id has too, each once."""
+    # Neighbours in the order of keys are compared. Runs of keys are short enough to be held in memory.
+    run = Window.partitionBy(F.shiftright("key", 44)).orderBy("key", "id")
+    beside = keyed.select("key", "id", *[f("key").over(run).alias(f"{name}_key") for name, f in (("last", F.lag), ("next", F.lead))],
+                          *[f("id").over(run).alias(f"{name}_id") for name, f in (("last", F.lag), ("next", F.lead))])
+    shared = [(F.col(f"{x}_key") == F.col("key")) & (F.col(f"{x}_id") != F.col("id")) for x in ("last", "next")]
+    return beside.filter(shared[0] | shared[1]).select("key", "id").distinct()
 
 
 def perhaps_among(rows: DataFrame, some: DataFrame, column: str, how: str = "left_semi", blocks: int = 4096, seed: int = 0) -> DataFrame:
@@ -120,46 +154,38 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def shared_keys(keyed: DataFrame) -> DataFrame:
-    """The keys that occur more than once."""
-    return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-
-
 def near_repeats(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``at`` of every line that is few edits from an earlier line. ``lines`` holds ``at`` and ``line`` of distinct
-    lines; rows may recur."""
-    fixed = piece_keys(lines, edits, min_chars, moved=False)
-    keys = stored(fixed.select("key"))
-    # The bitmaps grow with the keys, or nearly all pieces of a large corpus would pass them.
-    blocks = max(4096, keys.count() // 8192)
-    # There are many moved pieces; what passes one bitmap by chance hardly passes a second one.
-    moved = perhaps_among(piece_keys(lines, edits, min_chars, moved=True), keys, "key", blocks=blocks)
-    moved = stored(sides(perhaps_among(moved, keys, "key", blocks=blocks, seed=1)))
-    wanted = shared_keys(keys).union(moved.select("key"))
-    known = stored(sides(perhaps_among(fixed, wanted, "key")).distinct())
-    tried = known.union(moved)
+    """``at`` of every line that is few edits from an earlier line, for the first line with each text. ``lines`` holds
+    ``at`` and ``line``."""
+    lines = lines.select("at", "line", F.xxhash64("line").alias("id"))
+    shared = stored(in_groups(piece_keys(lines.select("id", "line"), edits, min_chars)))
+    # Few lines share a piece with another one. Only their texts are shuffled.
+    few = perhaps_among(lines, shared.select("id").distinct(), "id")
+    texts = stored(few.groupBy("id").agg(F.min(F.struct("at", "line")).alias("first"))
+                   .select("id", "first.*", *letters_of(F.col("first.line")),
+                           allowed_edits(rounded(F.length("first.line")), edits, min_chars).alias("allowed")))
+    more = [c for c in texts.columns if c.startswith("letters")]
 
     def close(pairs: DataFrame) -> DataFrame:
-        """``at`` of those pairs of lines that are close enough, by their texts."""
-        pairs = stored(pairs)
-        ends = pairs.select("at").union(pairs.select("earlier")).distinct()
-        texts = stored(perhaps_among(lines.select("at", "line"), ends, "at").join(ends, "at", "left_semi").dropDuplicates(["at"]))
-        other = texts.select(F.col("at").alias("earlier"), F.col("line").alias("other"))
-        return (pairs.join(texts, "at").join(other, "earlier")
-                .filter(F.call_function("levenshtein", F.col("line"), F.col("other"), F.col("allowed")) >= 0).select("at").distinct())
-
-    # Some shared piece i has at most i edits before it and the others after it.
-    alike = ((F.col("earlier") < F.col("at")) & (sides_apart("before") <= 2 * F.col("i"))
-             & (sides_apart("after") <= 2 * (F.col("allowed") - F.col("i"))))
-    other = known.select("key", F.col("at").alias("earlier"), F.col("before").alias("other_before"), F.col("after").alias("other_after"))
+        """``id`` of those pairs of lines that are close enough, by their texts."""
+        some = texts.select("id", "line", "allowed")
+        both = pairs.join(some, "id").join(some.toDF("other_id", "other_line", "other_allowed"), "other_id")
+        near = F.call_function("levenshtein", F.col("line"), F.col("other_line"), F.least("allowed", "other_allowed")) >= 0
+        return both.filter(near).select("id").distinct()
+
+    def other(rows: DataFrame) -> DataFrame:
+        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "key"])
+
+    apart = reduce(Column.__add__, [counts_apart(F.col(c), F.col(f"other_{c}")) for c in more], sides_apart("whole"))
+    alike = (F.col("other_at") < F.col("at")) & (apart <= 2 * F.least("allowed", "other_allowed"))
+    members = shared.join(texts.drop("line"), "id")
     # Most members of a large group of near copies are close to the first line with some piece. The likeliest one is
     # tried, and only lines that are not close to it need other partners.
-    first = other.groupBy("key").agg(F.min(F.struct("earlier", "other_before", "other_after")).alias("first")).select("key", "first.*")
-    likeliest = F.min(F.struct((sides_apart("before") + sides_apart("after")).alias("apart"), "earlier", "allowed"))
-    settled = stored(close(tried.join(first, "key").filter(alike).groupBy("at").agg(likeliest.alias("best"))
-                           .select("at", "best.earlier", "best.allowed")))
-    rest = tried.join(settled, "at", "left_anti").join(other, "key").filter(alike)
-    return settled.union(close(rest.groupBy("at", "earlier").agg(F.max("allowed").alias("allowed"))))
+    first = members.groupBy("key").agg(F.min(F.struct("at", "id", "whole", "allowed", *more)).alias("first")).select("key", "first.*")
+    best = F.min(F.struct(apart.alias("apart"), "other_id")).alias("best")
+    settled = stored(close(members.join(other(first), "key").filter(alike).groupBy("id").agg(best).select("id", "best.other_id")))
+    rest = members.join(settled, "id", "left_anti").join(other(members), "key").filter(alike).select("id", "other_id").distinct()
+    return texts.join(settled.union(close(stored(rest))), "id", "left_semi").select("at")
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 20, edits: int = 2) -> DataFrame:
@@ -177,9 +203,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, edits: int = 2) -> Data
     hashed = lines.select("at", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
     firsts = hashed.groupBy("h", "g").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     again = stored(hashed.join(firsts, ["h", "g"]).filter("at <> first").select("at"))
-    # Only lines that may be copies are shuffled.
-    distinct = perhaps_among(lines, again, "at", "left_anti").union(perhaps_among(lines, again, "at").join(again, "at", "left_anti"))
-    near = near_repeats(stored(distinct), edits, min_chars)
+    near = near_repeats(lines, edits, min_chars)
     return (again.union(near).groupBy("at.doc_id", "at.version")
             .agg(F.sort_array(F.collect_set("at.place")).alias("places")))
 

@@ -59,6 +59,18 @@ def test_lines_with_other_letters_beside_a_shared_piece_are_told_apart(spark):
     assert sides.select(line_dedup.sides_apart("before"), line_dedup.sides_apart("after")).first()[:] == (0, 2)
 
 
+def test_moved_pieces_are_looked_for_at_few_places():
+    for reach in range(40):
+        places = line_dedup.marks(reach)
+        assert {abs(a - b) for a in places for b in places} >= set(range(reach + 1)) and len(places) <= 2 * reach ** 0.5 + 2
+    assert len(line_dedup.cuts(6)) == 15
+
+
+def test_only_pieces_of_different_lines_form_groups(spark):
+    keyed = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (2, 6), (2, 7), (3, 8), (-1, 8), (-1, 9)], "key long, id long")
+    assert sorted(map(tuple, line_dedup.in_groups(keyed).collect())) == [(-1, 8), (-1, 9), (2, 5), (2, 6), (2, 7)]
+
+
 def test_near_duplicates_form_groups(spark):
     words = [f"w{i}" for i in range(200)]
     near = [*words[:100], "other", *words[101:]]
